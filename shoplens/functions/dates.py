@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.text import strip_space
@@ -15,57 +15,50 @@ DAY_FIRST_DATE = r"\A(\d{1,2})-(\d{1,2})-(\d{4})\z"
 YEAR_FIRST_DATE = r"\A(\d{4})-(\d{1,2})-(\d{1,2})\z"
 
 
-def _part(text: Column, pattern: str, group: int) -> Column:
-    return F.regexp_extract(text, pattern, group).try_cast("int")
+def _timestamp(parts: Column, year: int, month: int, day: int,
+               hour: int | None = None, minute: int | None = None, second: int | None = None) -> Column:
+    """A real date and time from numeric text fields of ``parts`` (1-based), else NULL."""
+    def field(i):
+        return F.element_at(parts, i).try_cast("int") if i else F.lit(0)
+    h, mi, se = field(hour), field(minute), field(second)
+    valid_clock = (h <= 23) & (mi <= 59) & (se <= 59)
+    return F.when(valid_clock, F.try_make_timestamp_ntz(field(year), field(month), field(day), h, mi, se))
 
 
-def _timestamp(year, month, day, hour, minute, second) -> Column:
-    valid_clock = (hour <= 23) & (minute <= 59) & (second <= 59)
-    return F.when(valid_clock, F.try_make_timestamp_ntz(year, month, day, hour, minute, second))
+def with_parsed_order_date(df: DataFrame, raw: str = "order_date", out: str = "order_date",
+                           fixed: str | None = "date_fixed") -> DataFrame:
+    """Add ``out`` (TIMESTAMP_NTZ) and ``fixed`` parsed from the raw text column ``raw``.
 
-
-def parse_year_first_timestamp(text: Column) -> Column:
-    """``yyyy-M-d H:m:s`` as TIMESTAMP_NTZ, NULL unless a real date and time."""
-    p = YEAR_FIRST_TIMESTAMP
-    return F.when(
-        text.rlike(p),
-        _timestamp(_part(text, p, 1), _part(text, p, 2), _part(text, p, 3),
-                   _part(text, p, 4), _part(text, p, 5), _part(text, p, 6)),
-    )
-
-
-def parse_day_first_date(text: Column) -> Column:
-    """``d-M-yyyy`` at midnight as TIMESTAMP_NTZ, NULL unless a real date."""
-    p = DAY_FIRST_DATE
-    zero = F.lit(0)
-    return F.when(
-        text.rlike(p),
-        _timestamp(_part(text, p, 3), _part(text, p, 2), _part(text, p, 1), zero, zero, zero),
-    )
-
-
-def parse_order_date(raw: Column | str) -> tuple[Column, Column]:
-    """Parse raw order-date text; return ``(order_date, date_fixed)``.
-
-    The text is trimmed of Unicode white space, read year-first with a time,
-    else day-first without a time (midnight, ``date_fixed`` true), else NULL.
+    The text is trimmed of Unicode white space and read year-first with a time,
+    else day-first at midnight (``fixed`` true), else NULL.  The trimmed text and
+    its numeric fields are separate projections so every regex runs once per row.
     """
-    text = strip_space(F.col(raw) if isinstance(raw, str) else raw)
-    year_first = parse_year_first_timestamp(text)
-    day_first = parse_day_first_date(text)
-    parsed = F.coalesce(year_first, day_first)
-    fixed = year_first.isNull() & day_first.isNotNull()
-    return parsed, fixed
+    text, parts = "_date_text", "_date_parts"
+    df = df.withColumn(text, strip_space(raw))
+    df = df.withColumn(parts, F.split(F.col(text), "[- :]"))
+    t, p = F.col(text), F.col(parts)
+    year_first = F.when(t.rlike(YEAR_FIRST_TIMESTAMP), _timestamp(p, 1, 2, 3, 4, 5, 6))
+    day_first = F.when(t.rlike(DAY_FIRST_DATE), _timestamp(p, 3, 2, 1))
+    df = df.withColumn("_year_first", year_first).withColumn("_day_first", day_first)
+    df = df.withColumn(out, F.coalesce(F.col("_year_first"), F.col("_day_first")))
+    if fixed:
+        df = df.withColumn(fixed, F.col("_year_first").isNull() & F.col("_day_first").isNotNull())
+    return df.drop(text, parts, "_year_first", "_day_first")
+
+
+def with_typed_date(df: DataFrame, raw: str, out: str) -> DataFrame:
+    """Add ``out``: the trimmed ``yyyy-M-d`` text of ``raw`` as DATE, NULL unless a real day."""
+    text = f"_{out}_text"
+    df = df.withColumn(text, strip_space(raw))
+    t = F.col(text)
+    day = F.when(t.rlike(YEAR_FIRST_DATE), _timestamp(F.split(t, "-"), 1, 2, 3)).cast("date")
+    return df.withColumn(out, day).drop(text)
 
 
 def parse_typed_date(raw: Column | str) -> Column:
     """A trimmed ``yyyy-M-d`` text as DATE, NULL unless a real calendar day."""
     text = strip_space(F.col(raw) if isinstance(raw, str) else raw)
-    p = YEAR_FIRST_DATE
-    zero = F.lit(0)
-    ts = F.when(text.rlike(p), _timestamp(_part(text, p, 1), _part(text, p, 2), _part(text, p, 3),
-                                          zero, zero, zero))
-    return ts.cast("date")
+    return F.when(text.rlike(YEAR_FIRST_DATE), _timestamp(F.split(text, "-"), 1, 2, 3)).cast("date")
 
 
 def month_key(ts: Column | str) -> Column:

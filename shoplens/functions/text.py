@@ -14,7 +14,10 @@ WHITE_SPACE_CLASS = (
     r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 )
 
-_EDGE_SPACE = rf"\A{WHITE_SPACE_CLASS}+|{WHITE_SPACE_CLASS}+\z"
+#: The same characters as a plain set, for Spark's character-set trim.
+WHITE_SPACE_CHARS = ("\t\n\x0b\x0c\r \x85\xa0\u1680"
+                     + "".join(chr(c) for c in range(0x2000, 0x200B))
+                     + "\u2028\u2029\u202f\u205f\u3000")
 
 
 def _col(c: Column | str) -> Column:
@@ -23,7 +26,7 @@ def _col(c: Column | str) -> Column:
 
 def strip_space(text: Column | str) -> Column:
     """Remove leading and trailing Unicode white space; inner space stays."""
-    return F.regexp_replace(_col(text), _EDGE_SPACE, "")
+    return F.trim(_col(text), F.lit(WHITE_SPACE_CHARS))
 
 
 def is_blank(text: Column | str) -> Column:

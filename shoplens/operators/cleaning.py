@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions import (clean_product_name, email_is_valid, is_blank,
-                                parse_order_date)
+                                with_parsed_order_date)
 from shoplens.schemas import UNKNOWN_CUSTOMER
 
 
@@ -20,13 +20,8 @@ def normalize_order_dates(orders: DataFrame) -> DataFrame:
     The text is trimmed of Unicode white space and read year-first with a time,
     else day-first at midnight (``date_fixed``), else NULL.
     """
-    parsed, fixed = parse_order_date("order_date")
-    return orders.select(
-        "order_id",
-        F.col("order_date").alias("raw_order_date"),
-        parsed.alias("order_date"),
-        fixed.alias("date_fixed"),
-    )
+    raw = orders.select("order_id", F.col("order_date").alias("raw_order_date"))
+    return with_parsed_order_date(raw, "raw_order_date", "order_date", "date_fixed")
 
 
 def fill_missing_customers(orders: DataFrame) -> DataFrame:
@@ -51,17 +46,18 @@ def normalize_product_names(products: DataFrame) -> DataFrame:
 
 def clean_orders(orders: DataFrame) -> DataFrame:
     """Raw orders with parsed dates and filled customers, plus the two repair flags."""
-    parsed, fixed = parse_order_date("order_date")
     missing = is_blank("customer_id")
-    return orders.select(
+    filled = orders.select(
         "order_id",
         F.when(missing, F.lit(UNKNOWN_CUSTOMER)).otherwise(F.col("customer_id")).alias("customer_id"),
-        parsed.alias("order_date"),
+        F.col("order_date").alias("raw_order_date"),
         "status",
         "region_code",
-        fixed.alias("date_fixed"),
         missing.alias("customer_filled"),
     )
+    parsed = with_parsed_order_date(filled, "raw_order_date", "order_date", "date_fixed")
+    return parsed.select("order_id", "customer_id", "order_date", "status", "region_code",
+                         "date_fixed", "customer_filled")
 
 
 def clean_products(products: DataFrame) -> DataFrame:

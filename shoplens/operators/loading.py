@@ -1,10 +1,10 @@
 """The load: dedupe exact copies, set aside rows that break table rules, keep the rest.
 
-One shuffle per table does both the dedupe and the key-conflict check: rows are
-grouped by key and the smallest and largest whole-row structs are kept.  Equal
-structs mean the key carries one distinct row (copies collapse); different ones
-mean the key arrived with conflicting contents.  min/max aggregate partially, so a
-key holding a third of the rows is reduced map-side before it is shuffled.
+Exact copies collapse with a hash ``distinct`` (partial aggregation merges copies
+map-side, so a row sent many times is reduced before it is shuffled).  Keys that
+still occur on two distinct rows conflict; they are found with a per-key count
+over the distinct rows and marked with a join that adaptive execution broadcasts
+while the set of conflicting keys is small.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.functions import clean_product_name, is_blank, parse_order_date
+from shoplens.functions import clean_product_name, is_blank, with_parsed_order_date
 from shoplens.schemas import (CUSTOMER_TYPES, LOADED_TABLES, ORDER_STATUSES, TABLE_KEYS,
                               UNKNOWN_CUSTOMER)
 from shoplens.tables import ShopTables
@@ -22,18 +22,12 @@ ORDER_QUARANTINED = "order_quarantined"
 
 
 def distinct_by_key(df: DataFrame, key: str) -> DataFrame:
-    """One row per key: its single distinct row, and whether the key conflicts.
-
-    Returns the table's columns plus ``key_conflict`` (true when the key carried two
-    or more different rows; the columns then hold the smallest of them).
-    """
-    cols = df.columns
-    row = F.struct(*[F.col(c) for c in cols])
-    agg = df.groupBy(key).agg(F.min(row).alias("_lo"), F.max(row).alias("_hi"))
-    return agg.select(
-        *[F.col(f"_lo.{c}").alias(c) for c in cols],
-        (~F.col("_lo").eqNullSafe(F.col("_hi"))).alias("key_conflict"),
-    )
+    """The distinct rows of ``df`` plus ``key_conflict``: the key carries two or more of them."""
+    rows = df.distinct()
+    conflicts = (rows.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+                 .filter(F.col("_n") > 1).select(key, F.lit(True).alias("key_conflict")))
+    return (rows.join(conflicts, key, "left")
+            .select(*df.columns, F.coalesce(F.col("key_conflict"), F.lit(False)).alias("key_conflict")))
 
 
 def _first_rule(*checks: tuple[F.Column, str]) -> F.Column:
@@ -44,13 +38,15 @@ def _first_rule(*checks: tuple[F.Column, str]) -> F.Column:
 
 
 def order_rules(raw_orders: DataFrame) -> DataFrame:
-    """One row per raw order id: the cleaned order and the first rule it breaks (or NULL)."""
+    """Distinct raw orders, cleaned, with the first rule each breaks (or NULL).
+
+    A conflicting order id keeps one row per distinct raw row, all marked
+    ``duplicate_key``.
+    """
     orders = distinct_by_key(raw_orders, "order_id")
-    parsed, _ = parse_order_date("order_date")
     customer = F.when(is_blank("customer_id"), F.lit(UNKNOWN_CUSTOMER)).otherwise(F.col("customer_id"))
-    cleaned = orders.select(
-        "order_id", customer.alias("customer_id"), parsed.alias("order_date"),
-        "status", "region_code", "key_conflict")
+    cleaned = with_parsed_order_date(
+        orders.withColumn("customer_id", customer), "order_date", "order_date", None)
     rule = _first_rule(
         (F.col("key_conflict"), DUPLICATE_KEY),
         (F.col("order_date").isNull(), "unparseable_date"),
@@ -88,13 +84,14 @@ def item_rules(raw_items: DataFrame, orders_with_rules: DataFrame) -> DataFrame:
     here (the inner join), never quarantined.
     """
     items = distinct_by_key(raw_items, "item_id")
-    order_state = orders_with_rules.select("order_id", F.col("rule").alias("_order_rule"))
+    order_state = (orders_with_rules.groupBy("order_id")
+                   .agg(F.max(F.col("rule").isNotNull()).alias("_order_quarantined")))
     joined = items.join(order_state, "order_id", "inner")
     rule = _first_rule(
         (F.col("key_conflict"), DUPLICATE_KEY),
-        (F.col("_order_rule").isNotNull(), ORDER_QUARANTINED),
+        (F.col("_order_quarantined"), ORDER_QUARANTINED),
     )
-    return joined.withColumn("rule", rule).drop("key_conflict", "_order_rule")
+    return joined.withColumn("rule", rule).drop("key_conflict", "_order_quarantined")
 
 
 def checked_tables(raw: ShopTables) -> dict[str, DataFrame]:
@@ -123,6 +120,7 @@ def load_quarantine(raw: ShopTables) -> DataFrame:
     parts = [
         df.filter(F.col("rule").isNotNull())
           .select(F.lit(name).alias("table_name"), F.col(TABLE_KEYS[name]).alias("row_key"), "rule")
+          .distinct()
         for name, df in checked.items()
     ]
     out = parts[0]
@@ -144,6 +142,5 @@ def deduplicate_raw_orders(raw_orders: DataFrame) -> tuple[DataFrame, DataFrame]
     """
     per_key = distinct_by_key(raw_orders, "order_id")
     kept = per_key.filter(~F.col("key_conflict")).drop("key_conflict")
-    conflicting_ids = per_key.filter(F.col("key_conflict")).select("order_id")
-    conflicting = raw_orders.join(conflicting_ids, "order_id", "left_semi").distinct()
+    conflicting = per_key.filter(F.col("key_conflict")).drop("key_conflict")
     return kept, conflicting

@@ -4,6 +4,9 @@ Every function here takes ``(spark, raw_dir)``: it reads the raw tables from
 ``raw_dir``, runs the load's cleaning and rules as a lazy plan, and returns the
 job's result as a DataFrame.  Jobs that must store tables write them below the
 session's shared checkpoint folder.
+
+The storing jobs (load, clean, refresh, dedupe, CSV export) live in
+:mod:`shoplens.plans.jobs` and are re-exported here under their job names.
 """
 
 from __future__ import annotations
@@ -11,8 +14,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.operators import analyses as A
+from shoplens.operators import cleaning as C
+from shoplens.operators import loading as L
+from shoplens.operators import quality as QC
 from shoplens.operators.loading import loaded_tables
-from shoplens.sources.raw import read_raw_tables
+from shoplens.plans.jobs import (clean_raw_shop_data, deduplicate_raw_orders,
+                                 export_csv_roundtrip, load_shop_tables, refresh_shop_analytics,
+                                 table_row_counts)
+from shoplens.sources.raw import read_raw_table, read_raw_tables
 from shoplens.tables import ShopTables
 
 
@@ -87,3 +96,61 @@ def cohort_retention(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def bought_together(spark: SparkSession, raw_dir: str) -> DataFrame:
     return A.bought_together(loaded(spark, raw_dir))
+
+
+# ---------------------------------------------------------------- cleaning and checks
+
+def normalize_order_dates(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return C.normalize_order_dates(read_raw_table(spark, raw_dir, "orders"))
+
+
+def fill_missing_customers(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return C.fill_missing_customers(read_raw_table(spark, raw_dir, "orders"))
+
+
+def normalize_product_names(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return C.normalize_product_names(read_raw_table(spark, raw_dir, "products"))
+
+
+def invalid_emails(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return C.invalid_emails(read_raw_table(spark, raw_dir, "customers"))
+
+
+def orphan_items(spark: SparkSession, raw_dir: str) -> DataFrame:
+    raw = read_raw_tables(spark, raw_dir)
+    return C.orphan_items(raw.orders, raw.order_items)
+
+
+def drop_orphan_items(spark: SparkSession, raw_dir: str) -> DataFrame:
+    raw = read_raw_tables(spark, raw_dir)
+    return C.drop_orphan_items(raw.orders, raw.order_items)
+
+
+def constraint_violations(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return QC.constraint_violations(read_raw_tables(spark, raw_dir))
+
+
+def flag_excess_discounts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return QC.flag_excess_discounts(read_raw_table(spark, raw_dir, "order_items"))
+
+
+def clip_excess_discounts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return QC.clip_excess_discounts(read_raw_table(spark, raw_dir, "order_items"))
+
+
+def future_orders(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return QC.future_orders(read_raw_table(spark, raw_dir, "orders"))
+
+
+def edge_case_checks(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return QC.edge_case_checks(read_raw_tables(spark, raw_dir))
+
+
+def load_quarantine(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return L.load_quarantine(read_raw_tables(spark, raw_dir))
+
+
+__all__ = [name for name in dir() if not name.startswith("_")] + [
+    "clean_raw_shop_data", "deduplicate_raw_orders", "export_csv_roundtrip",
+    "load_shop_tables", "refresh_shop_analytics", "table_row_counts",
+]
