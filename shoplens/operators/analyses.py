@@ -151,6 +151,22 @@ def product_rank_in_category(t: ShopTables) -> DataFrame:
                          F.col("dense_rank").cast("int").alias("rank_in_category"))
 
 
+def customer_risk_flags(t: ShopTables, days: int = 30) -> DataFrame:
+    """``customer_id, risk_flag`` for known customers with two or more orders.
+
+    The mean of a customer's consecutive gaps telescopes to (last - first) / (n - 1),
+    so the flag is one partial aggregate compared exactly in whole seconds.
+    """
+    span = (known_orders(t).groupBy("customer_id")
+            .agg(F.count(F.lit(1)).alias("n"),
+                 F.min("order_date").alias("first"), F.max("order_date").alias("last"))
+            .filter(F.col("n") >= 2))
+    seconds = F.timestamp_diff("SECOND", F.col("first"), F.col("last"))
+    return span.select("customer_id",
+                       F.when(seconds > F.lit(days * 86400) * (F.col("n") - 1), F.lit("At Risk"))
+                        .otherwise(F.lit("Active")).alias("risk_flag"))
+
+
 def order_gap_risk(t: ShopTables, days: int = 30) -> DataFrame:
     """Gaps between each known customer's consecutive orders and the customer's risk flag.
 
@@ -159,14 +175,7 @@ def order_gap_risk(t: ShopTables, days: int = 30) -> DataFrame:
     distributed ordering, which splits even an account holding a third of all orders.
     """
     orders = known_orders(t).select("customer_id", "order_id", "order_date")
-    span = (orders.groupBy("customer_id")
-            .agg(F.count(F.lit(1)).alias("n"),
-                 F.min("order_date").alias("first"), F.max("order_date").alias("last"))
-            .filter(F.col("n") >= 2))
-    seconds = F.timestamp_diff("SECOND", F.col("first"), F.col("last"))
-    flags = span.select("customer_id",
-                        F.when(seconds > F.lit(days * 86400) * (F.col("n") - 1), F.lit("At Risk"))
-                         .otherwise(F.lit("Active")).alias("risk_flag"))
+    flags = customer_risk_flags(t, days)
     multi = orders.join(flags, "customer_id", "left_semi")
     ranked = ordered_positions(multi, [F.col("order_date").asc(), F.col("order_id").asc()],
                                ["customer_id"], previous=["order_date"])
@@ -190,14 +199,19 @@ def monthly_spend_bands(t: ShopTables, high: int = 10000, medium: int = 5000) ->
             .agg(F.count(F.lit(1)).alias("customer_count")))
 
 
-def customer_value_quartiles(t: ShopTables) -> DataFrame:
-    """Known customers in four equal tiles by lifetime revenue, highest first."""
+def customer_quartiles(t: ShopTables) -> DataFrame:
+    """``customer_id, value, quartile, quartile_label`` with the exact lifetime revenue."""
     ranked = ordered_positions(customer_values(t),
                                [F.col("value").desc(), F.col("customer_id").asc()])
     tile = tile_of(F.col("position"), F.col("group_size"), 4)
     label = F.element_at(F.array(*[F.lit(x) for x in QUARTILE_LABELS]), tile)
-    return ranked.select("customer_id", money("value").alias("total_value"),
-                         tile.alias("quartile"), label.alias("quartile_label"))
+    return ranked.select("customer_id", "value", tile.alias("quartile"), label.alias("quartile_label"))
+
+
+def customer_value_quartiles(t: ShopTables) -> DataFrame:
+    """Known customers in four equal tiles by lifetime revenue, highest first."""
+    return customer_quartiles(t).select("customer_id", money("value").alias("total_value"),
+                                        "quartile", "quartile_label")
 
 
 def monthly_revenue(t: ShopTables) -> DataFrame:

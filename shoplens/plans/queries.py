@@ -12,16 +12,23 @@ The storing jobs (load, clean, refresh, dedupe, CSV export) live in
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoplens.operators import analyses as A
+from shoplens.operators import approx as X
 from shoplens.operators import cleaning as C
+from shoplens.operators import defects as D
 from shoplens.operators import loading as L
+from shoplens.operators import profiles as P
 from shoplens.operators import quality as QC
+from shoplens.operators import reports as R
 from shoplens.operators.loading import loaded_tables
 from shoplens.plans.jobs import (clean_raw_shop_data, deduplicate_raw_orders,
                                  export_csv_roundtrip, load_shop_tables, refresh_shop_analytics,
                                  table_row_counts)
-from shoplens.sources.raw import read_raw_table, read_raw_tables
+from shoplens.session import job_folder
+from shoplens.sources.raw import read_raw_table, read_raw_tables, read_report_requests
+from shoplens.sources.store import read_table, write_table
 from shoplens.tables import ShopTables
 
 
@@ -154,3 +161,96 @@ __all__ = [name for name in dir() if not name.startswith("_")] + [
     "clean_raw_shop_data", "deduplicate_raw_orders", "export_csv_roundtrip",
     "load_shop_tables", "refresh_shop_analytics", "table_row_counts",
 ]
+
+
+# ---------------------------------------------------------------- period reports
+
+#: Default range of the single-period reports (March 2025, both days included).
+REPORT_START, REPORT_END = "2025-03-01", "2025-03-31"
+#: Default range of the bucketed series (first half of 2025, Monday weeks).
+SERIES_GRAIN, SERIES_START, SERIES_END = "weekly", "2025-01-01", "2025-06-30"
+
+
+def period_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return R.period_summary(loaded(spark, raw_dir), REPORT_START, REPORT_END)
+
+
+def period_top_products(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return R.period_top_products(loaded(spark, raw_dir), REPORT_START, REPORT_END)
+
+
+def period_comparison(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return R.period_comparison(loaded(spark, raw_dir), REPORT_START, REPORT_END)
+
+
+def period_report(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return R.period_report(loaded(spark, raw_dir), "monthly", REPORT_START, REPORT_END)
+
+
+def period_reports(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return R.period_reports(loaded(spark, raw_dir), SERIES_GRAIN, SERIES_START, SERIES_END)
+
+
+def answer_report_requests(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Answer every typed report request; rejected requests are also stored with their reason."""
+    answers = R.answer_report_requests(loaded(spark, raw_dir), read_report_requests(spark, raw_dir))
+    folder = job_folder(spark, "answer_report_requests", raw_dir)
+    write_table(answers, f"{folder}/answers")
+    stored = read_table(spark, f"{folder}/answers")
+    write_table(stored.filter(F.col("status") == "rejected")
+                .select("request_id", "reason", "report_type", "start_date", "end_date"),
+                f"{folder}/rejected_requests")
+    return stored
+
+
+# ---------------------------------------------------------------- combined views
+
+def customer_profile(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Customer profiles; the profile table is stored, replacing the earlier one."""
+    folder = job_folder(spark, "customer_profile", raw_dir)
+    write_table(P.customer_profile(loaded(spark, raw_dir)), f"{folder}/customer_profile")
+    return read_table(spark, f"{folder}/customer_profile")
+
+
+def category_scorecard(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return P.category_scorecard(loaded(spark, raw_dir))
+
+
+def monthly_kpis(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return P.monthly_kpis(loaded(spark, raw_dir))
+
+
+def customer_risk_by_quartile(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return P.customer_risk_by_quartile(loaded(spark, raw_dir))
+
+
+# ---------------------------------------------------------------- test-data defects
+
+def corrupt_emails(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return D.corrupt_emails(read_raw_table(spark, raw_dir, "customers"))
+
+
+def corrupt_product_names(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return D.corrupt_product_names(read_raw_table(spark, raw_dir, "products"))
+
+
+def corrupt_orders(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return D.corrupt_orders(read_raw_table(spark, raw_dir, "orders"))
+
+
+def corrupt_order_items(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return D.corrupt_order_items(read_raw_table(spark, raw_dir, "order_items"))
+
+
+# ---------------------------------------------------------------- sketches
+
+def approx_monthly_unique_customers(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return X.approx_monthly_unique_customers(loaded(spark, raw_dir))
+
+
+def approx_customer_value_quantiles(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return X.approx_customer_value_quantiles(loaded(spark, raw_dir))
+
+
+def approx_product_heavy_hitters(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return X.approx_product_heavy_hitters(loaded(spark, raw_dir))
