@@ -18,6 +18,7 @@ from shoplens.operators import analyses as A
 from shoplens.operators import approx as X
 from shoplens.operators import cleaning as C
 from shoplens.operators import defects as D
+from shoplens.operators import mining as M
 from shoplens.operators import loading as L
 from shoplens.operators import profiles as P
 from shoplens.operators import quality as QC
@@ -29,6 +30,7 @@ from shoplens.plans.jobs import (clean_raw_shop_data, deduplicate_raw_orders,
 from shoplens.session import job_folder
 from shoplens.sources.raw import read_raw_table, read_raw_tables, read_report_requests
 from shoplens.sources.store import read_table, write_table
+from shoplens.streaming import jobs as S
 from shoplens.tables import ShopTables
 
 
@@ -254,3 +256,43 @@ def approx_customer_value_quantiles(spark: SparkSession, raw_dir: str) -> DataFr
 
 def approx_product_heavy_hitters(spark: SparkSession, raw_dir: str) -> DataFrame:
     return X.approx_product_heavy_hitters(loaded(spark, raw_dir))
+
+
+# ---------------------------------------------------------------- basket mining
+
+def frequent_itemsets(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return M.frequent_itemsets(loaded(spark, raw_dir))
+
+
+def product_affinity_clusters(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return M.product_affinity_clusters(loaded(spark, raw_dir))
+
+
+# ---------------------------------------------------------------- streaming jobs
+
+def stream_clean_orders(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return S.stream_clean_orders(spark, raw_dir)
+
+
+def stream_future_order_alerts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return S.stream_future_order_alerts(spark, raw_dir)
+
+
+def stream_hourly_order_counts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return S.stream_hourly_order_counts(spark, raw_dir)
+
+
+def stream_orphan_items(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return S.stream_orphan_items(spark, raw_dir)
+
+
+def stream_quality_counts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return S.stream_quality_counts(spark, raw_dir)
+
+
+def stream_regional_daily_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return S.stream_regional_daily_revenue(spark, raw_dir)
+
+
+def stream_daily_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return S.stream_daily_summary(spark, raw_dir)
