@@ -166,3 +166,38 @@ def export_csv_roundtrip(spark: SparkSession, raw_dir: str) -> DataFrame:
         write_table(df, f"{staged_dir}/{name}")
     staged = ShopTables(**{name: read_table(spark, f"{staged_dir}/{name}") for name in RAW_TABLES})
     return export_csv(spark, staged, f"{folder}/csv").order_items
+
+
+# ---------------------------------------------------------------- incremental merge
+
+def current_version(spark: SparkSession, root: str) -> int | None:
+    """The committed version number of the versioned tables below ``root`` (None if none)."""
+    try:
+        rows = read_table(spark, f"{root}/current").collect()
+    except Exception:  # no version committed yet
+        return None
+    return rows[0]["version"] if rows else None
+
+
+def upsert_order_batch(spark: SparkSession, root: str, batch_orders: DataFrame,
+                       batch_items: DataFrame, base: ShopTables | None = None) -> ShopTables:
+    """Merge a raw batch into the versioned loaded tables below ``root``.
+
+    Version ``n + 1`` is computed from committed version ``n`` (or from ``base`` when
+    nothing is committed yet) and written completely before the one-row ``current``
+    marker is replaced, so a stop at any point leaves version ``n`` current and a
+    rerun writes the same version ``n + 1`` again.
+    """
+    from shoplens.operators.upsert import merge_order_batch
+    from shoplens.sources.store import write_shop_tables
+
+    version = current_version(spark, root)
+    current = base if version is None else read_shop_tables(spark, f"{root}/v{version}")
+    if current is None:
+        raise ValueError("no committed version below root and no base tables given")
+    target = 0 if version is None else version + 1
+    merged, quarantine = merge_order_batch(current, batch_orders, batch_items)
+    write_shop_tables(merged, f"{root}/v{target}")
+    write_table(quarantine, f"{root}/v{target}_quarantine")
+    write_table(spark.createDataFrame([(target,)], "version int"), f"{root}/current")
+    return read_shop_tables(spark, f"{root}/v{target}")

@@ -19,6 +19,7 @@ from shoplens.operators import approx as X
 from shoplens.operators import cleaning as C
 from shoplens.operators import defects as D
 from shoplens.operators import mining as M
+from shoplens.operators import models as MD
 from shoplens.operators import loading as L
 from shoplens.operators import profiles as P
 from shoplens.operators import quality as QC
@@ -296,3 +297,25 @@ def stream_regional_daily_revenue(spark: SparkSession, raw_dir: str) -> DataFram
 
 def stream_daily_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
     return S.stream_daily_summary(spark, raw_dir)
+
+
+# ---------------------------------------------------------------- models
+
+def customer_spend_segments(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return MD.customer_spend_segments(loaded(spark, raw_dir))
+
+
+def churn_risk_model(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return MD.churn_risk_model(loaded(spark, raw_dir))
+
+
+def return_risk_model(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return MD.return_risk_model(loaded(spark, raw_dir))
+
+
+def monthly_revenue_forecast(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return MD.monthly_revenue_forecast(loaded(spark, raw_dir))
+
+
+def product_recommendations(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return MD.product_recommendations(loaded(spark, raw_dir))
