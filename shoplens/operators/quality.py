@@ -35,6 +35,21 @@ def clip_excess_discounts(items: DataFrame) -> DataFrame:
     )
 
 
+def reject_excess_discounts(items: DataFrame) -> DataFrame:
+    """Lines whose discount is at most 100 percent (the complement of the flagged lines)."""
+    return items.filter(F.col("discount_percent") <= F.lit(HUNDRED))
+
+
+def check_discounts(items: DataFrame, mode: str = "flag") -> DataFrame:
+    """Apply the discount rule: ``flag`` lists lines above 100, ``reject`` drops them,
+    ``clip`` caps them at 100 and marks them."""
+    handlers = {"flag": flag_excess_discounts, "reject": reject_excess_discounts,
+                "clip": clip_excess_discounts}
+    if mode not in handlers:
+        raise ValueError(f"mode must be one of {sorted(handlers)}")
+    return handlers[mode](items)
+
+
 def future_orders(orders: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Raw order rows whose parsed date is strictly after ``as_of`` (repeats kept).
 

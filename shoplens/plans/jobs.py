@@ -28,13 +28,17 @@ from shoplens.tables import ShopTables
 
 # ---------------------------------------------------------------- load
 
-def store_loaded_tables(spark: SparkSession, raw: ShopTables, folder: str) -> str:
+def store_loaded_tables(spark: SparkSession, raw: ShopTables, folder: str,
+                        on_violation: str = "quarantine") -> str:
     """Check, load and store the raw tables below ``folder``; return the tables folder.
 
     ``folder/checked/<table>`` holds every distinct row with the rule it breaks,
     ``folder/tables/<table>`` the loaded rows and ``folder/quarantine`` the rows set
-    aside as ``table_name, row_key, rule``.
+    aside as ``table_name, row_key, rule``.  With ``on_violation='fail'`` the job
+    stops with ``ValueError`` before storing any loaded table if a row breaks a rule.
     """
+    if on_violation not in ("quarantine", "fail"):
+        raise ValueError("on_violation must be 'quarantine' or 'fail'")
     staged = {}
     for name, df in (("customers", L.customer_rules(raw.customers)),
                      ("products", L.product_rules(raw.products)),
@@ -43,6 +47,10 @@ def store_loaded_tables(spark: SparkSession, raw: ShopTables, folder: str) -> st
         staged[name] = read_table(spark, f"{folder}/checked/{name}")
     write_table(L.item_rules(raw.order_items, staged["orders"]), f"{folder}/checked/order_items")
     staged["order_items"] = read_table(spark, f"{folder}/checked/order_items")
+    if on_violation == "fail":
+        broken = {name: df.filter(F.col("rule").isNotNull()).limit(1).count() for name, df in staged.items()}
+        if any(broken.values()):
+            raise ValueError(f"rows break table rules in {[n for n, b in broken.items() if b]}")
 
     for name, df in staged.items():
         write_table(df.filter(F.col("rule").isNull()).select(*LOADED_TABLES[name].fieldNames()),

@@ -29,3 +29,22 @@ def read_report_requests(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Report requests typed by staff, as stored."""
     return spark.read.schema(RAW_REPORT_REQUESTS).parquet(
         f"{raw_dir.rstrip('/')}/report_requests.parquet")
+
+
+def read_raw_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """A raw export delivered as a headered CSV file or folder, read with its fixed schema.
+
+    Padding is kept and order dates and order customer ids stay text; only an
+    absent field is NULL.
+    """
+    from shoplens.sources.csv import read_csv
+
+    _, schema = RAW_TABLES[table]
+    return read_csv(spark, path, schema)
+
+
+def read_raw_csv_tables(spark: SparkSession, folder: str) -> ShopTables:
+    """The four raw exports as ``customers.csv``, ``products.csv``, ``orders.csv`` and
+    ``order_items.csv`` in ``folder``."""
+    return ShopTables(**{name: read_raw_csv(spark, f"{folder.rstrip('/')}/{name}.csv", name)
+                         for name in RAW_TABLES})
