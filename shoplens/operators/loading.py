@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shoplens.functions import clean_product_name, is_blank, with_parsed_order_date
 from shoplens.schemas import (CUSTOMER_TYPES, LOADED_TABLES, ORDER_STATUSES, TABLE_KEYS,
@@ -21,8 +22,42 @@ DUPLICATE_KEY = "duplicate_key"
 ORDER_QUARANTINED = "order_quarantined"
 
 
+_FIXED_WIDTH = (T.LongType, T.IntegerType, T.ShortType, T.ByteType, T.DoubleType, T.FloatType,
+                T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType)
+
+
+def _fixed_width(field: T.StructField) -> bool:
+    dtype = field.dataType
+    return isinstance(dtype, _FIXED_WIDTH) or (isinstance(dtype, T.DecimalType) and dtype.precision <= 18)
+
+
+def _distinct_by_key_fixed_width(df: DataFrame, key: str) -> DataFrame:
+    """One hash aggregate per key: the key conflicts exactly when some column takes
+    two values, or is NULL on some rows and set on others."""
+    others = [c for c in df.columns if c != key]
+    aggs = [F.count(F.lit(1)).alias("_rows")]
+    for c in others:
+        aggs += [F.min(c).alias(f"_lo_{c}"), F.max(c).alias(f"_hi_{c}"), F.count(c).alias(f"_set_{c}")]
+    agg = df.groupBy(key).agg(*aggs)
+    differs = [(F.col(f"_lo_{c}") != F.col(f"_hi_{c}"))
+               | ((F.col(f"_set_{c}") > 0) & (F.col(f"_set_{c}") < F.col("_rows"))) for c in others]
+    conflict = differs[0]
+    for d in differs[1:]:
+        conflict = conflict | d
+    return agg.select(*[F.col(key) if c == key else F.col(f"_lo_{c}").alias(c) for c in df.columns],
+                      F.coalesce(conflict, F.lit(False)).alias("key_conflict"))
+
+
 def distinct_by_key(df: DataFrame, key: str) -> DataFrame:
-    """The distinct rows of ``df`` plus ``key_conflict``: the key carries two or more of them."""
+    """The distinct rows of ``df`` plus ``key_conflict``: the key carries two or more of them.
+
+    Tables whose columns are all fixed-width (order lines) need a single hash
+    aggregate on the key; a conflicting key then yields one row (its contents are
+    not used).  Other tables use a hash ``distinct`` and a per-key count; a
+    conflicting key keeps each of its distinct rows.
+    """
+    if all(_fixed_width(f) for f in df.schema.fields):
+        return _distinct_by_key_fixed_width(df, key)
     rows = df.distinct()
     conflicts = (rows.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
                  .filter(F.col("_n") > 1).select(key, F.lit(True).alias("key_conflict")))

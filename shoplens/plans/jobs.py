@@ -3,13 +3,14 @@
 Each job writes below its own folder under the session's shared checkpoint folder
 (see :func:`shoplens.session.job_folder`) and replaces earlier output, so a rerun
 after a stop produces the same tables.  Intermediate results that several writes
-reuse are written once as staging tables, which also cuts their lineage.
+reuse are cached (memory and disk) or written once as staging tables.
 """
 
 from __future__ import annotations
 
 import traceback
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,36 +33,40 @@ def store_loaded_tables(spark: SparkSession, raw: ShopTables, folder: str,
                         on_violation: str = "quarantine") -> str:
     """Check, load and store the raw tables below ``folder``; return the tables folder.
 
-    ``folder/checked/<table>`` holds every distinct row with the rule it breaks,
-    ``folder/tables/<table>`` the loaded rows and ``folder/quarantine`` the rows set
-    aside as ``table_name, row_key, rule``.  With ``on_violation='fail'`` the job
-    stops with ``ValueError`` before storing any loaded table if a row breaks a rule.
+    ``folder/tables/<table>`` holds the loaded rows and ``folder/quarantine`` the rows
+    set aside as ``table_name, row_key, rule``.  The checked tables (every distinct
+    row with the rule it breaks) are cached while both are written, so each raw
+    table is read and checked once; a lost cache block is recomputed from the raw
+    files.  With ``on_violation='fail'`` the job stops with ``ValueError`` before
+    storing anything if a row breaks a rule.
     """
     if on_violation not in ("quarantine", "fail"):
         raise ValueError("on_violation must be 'quarantine' or 'fail'")
-    staged = {}
-    for name, df in (("customers", L.customer_rules(raw.customers)),
-                     ("products", L.product_rules(raw.products)),
-                     ("orders", L.order_rules(raw.orders))):
-        write_table(df, f"{folder}/checked/{name}")
-        staged[name] = read_table(spark, f"{folder}/checked/{name}")
-    write_table(L.item_rules(raw.order_items, staged["orders"]), f"{folder}/checked/order_items")
-    staged["order_items"] = read_table(spark, f"{folder}/checked/order_items")
-    if on_violation == "fail":
-        broken = {name: df.filter(F.col("rule").isNotNull()).limit(1).count() for name, df in staged.items()}
-        if any(broken.values()):
-            raise ValueError(f"rows break table rules in {[n for n, b in broken.items() if b]}")
-
-    for name, df in staged.items():
-        write_table(df.filter(F.col("rule").isNull()).select(*LOADED_TABLES[name].fieldNames()),
-                    f"{folder}/tables/{name}")
-    quarantine = None
-    for name, df in staged.items():
-        part = (df.filter(F.col("rule").isNotNull())
-                  .select(F.lit(name).alias("table_name"), F.col(TABLE_KEYS[name]).alias("row_key"), "rule")
-                  .distinct())
-        quarantine = part if quarantine is None else quarantine.unionByName(part)
-    write_table(quarantine, f"{folder}/quarantine")
+    orders = L.order_rules(raw.orders).persist(StorageLevel.MEMORY_AND_DISK)
+    checked = {
+        "customers": L.customer_rules(raw.customers).persist(StorageLevel.MEMORY_AND_DISK),
+        "products": L.product_rules(raw.products).persist(StorageLevel.MEMORY_AND_DISK),
+        "orders": orders,
+        "order_items": L.item_rules(raw.order_items, orders).persist(StorageLevel.MEMORY_AND_DISK),
+    }
+    try:
+        if on_violation == "fail":
+            broken = [n for n, df in checked.items() if df.filter(F.col("rule").isNotNull()).limit(1).count()]
+            if broken:
+                raise ValueError(f"rows break table rules in {broken}")
+        for name, df in checked.items():
+            write_table(df.filter(F.col("rule").isNull()).select(*LOADED_TABLES[name].fieldNames()),
+                        f"{folder}/tables/{name}")
+        quarantine = None
+        for name, df in checked.items():
+            part = (df.filter(F.col("rule").isNotNull())
+                      .select(F.lit(name).alias("table_name"), F.col(TABLE_KEYS[name]).alias("row_key"), "rule")
+                      .distinct())
+            quarantine = part if quarantine is None else quarantine.unionByName(part)
+        write_table(quarantine, f"{folder}/quarantine")
+    finally:
+        for df in checked.values():
+            df.unpersist()
     return f"{folder}/tables"
 
 
