@@ -17,8 +17,12 @@ from shoplens.streaming import jobs_sql
 MODULES = [analyses_sql, cleaning_sql, reports_sql, profiles_sql, defects_sql, mining_sql, jobs_sql]
 TABLES = ["shop_customers", "shop_products", "shop_orders", "shop_order_items", "report_requests"]
 
+#: Shared fragments that are not statements of a job.
+FRAGMENTS = {"LOADED_TABLES_SQL", "STATUSES_SQL", "TYPES_SQL"}
+
 STATEMENTS = {name[:-4].lower(): (module, name) for module in MODULES for name in dir(module)
-              if name.endswith("_SQL") and name.isupper() and not name.startswith("_")}
+              if name.endswith("_SQL") and name.isupper() and name not in FRAGMENTS
+              and hasattr(Q, name[:-4].lower())}
 
 
 def _normal(value):
