@@ -19,7 +19,7 @@ from shoplens.operators import analyses as A
 from shoplens.operators import cleaning as C
 from shoplens.operators import loading as L
 from shoplens.operators import quality as QC
-from shoplens.schemas import LOADED_TABLES, RAW_TABLES, TABLE_KEYS
+from shoplens.schemas import DEFAULT_AS_OF, LOADED_TABLES, RAW_TABLES, TABLE_KEYS
 from shoplens.session import job_folder
 from shoplens.sources.csv import read_csv, write_csv
 from shoplens.sources.raw import read_raw_table, read_raw_tables
@@ -143,11 +143,23 @@ def run_analyses(spark: SparkSession, tables: ShopTables, folder: str,
     return spark.createDataFrame(rows, REFRESH_RESULT)
 
 
+def run_pipeline(spark: SparkSession, raw_dir: str, out_dir: str, as_of: str = DEFAULT_AS_OF,
+                 on_violation: str = "quarantine") -> DataFrame:
+    """Clean and load the raw tables, run the sixteen analyses and store every result.
+
+    Loaded tables go to ``out_dir/tables``, set-aside rows to ``out_dir/quarantine``
+    and each analysis to ``out_dir/analyses/<name>``.  Returns ``analysis, row_count,
+    error``; a failing analysis is reported and the others still run.
+    """
+    tables_dir = store_loaded_tables(spark, read_raw_tables(spark, raw_dir), out_dir, on_violation)
+    analyses = dict(A.ANALYSES)
+    analyses["monthly_order_counts"] = lambda t: A.monthly_order_counts(t, as_of=as_of)
+    return run_analyses(spark, read_shop_tables(spark, tables_dir), out_dir, analyses)
+
+
 def refresh_shop_analytics(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Entry job: load the raw tables, run all sixteen analyses and store each result."""
-    folder = job_folder(spark, "refresh_shop_analytics", raw_dir)
-    tables_dir = store_loaded_tables(spark, read_raw_tables(spark, raw_dir), folder)
-    return run_analyses(spark, read_shop_tables(spark, tables_dir), folder)
+    return run_pipeline(spark, raw_dir, job_folder(spark, "refresh_shop_analytics", raw_dir))
 
 
 # ---------------------------------------------------------------- CSV export

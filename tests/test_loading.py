@@ -34,3 +34,18 @@ def test_dedupe_text_orders(spark):
     assert got == [(1, False), (2, True), (2, True), (3, False)]
     rules = {r.order_id: r.rule for r in L.order_rules(df).collect()}
     assert rules == {1: None, 2: "duplicate_key", 3: "unparseable_date"}
+
+
+def test_pipeline_reports_every_analysis(spark, scratch):
+    from shop_fixture import raw_shop, write_raw
+    from shoplens.plans.jobs import run_pipeline
+    from shoplens.sources.store import read_table
+
+    write_raw(spark, raw_shop(spark), f"{scratch}/raw")
+    report = {r.analysis: (r.row_count, r.error) for r in
+              run_pipeline(spark, f"{scratch}/raw", f"{scratch}/out", as_of="2025-01-20 00:00:00").collect()}
+    assert len(report) == 16 and all(err is None for _, err in report.values())
+    assert report["revenue_by_category"] == (2, None)
+    assert report["monthly_order_counts"] == (4, None)
+    assert read_table(spark, f"{scratch}/out/analyses/top_customers").count() == 3
+    assert read_table(spark, f"{scratch}/out/tables/order_items").count() == 7
