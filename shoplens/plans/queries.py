@@ -18,6 +18,7 @@ from shoplens.operators import analyses as A
 from shoplens.operators import approx as X
 from shoplens.operators import cleaning as C
 from shoplens.operators import defects as D
+from shoplens.operators import insights as I
 from shoplens.operators import mining as M
 from shoplens.operators import models as MD
 from shoplens.operators import loading as L
@@ -319,3 +320,17 @@ def monthly_revenue_forecast(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def product_recommendations(spark: SparkSession, raw_dir: str) -> DataFrame:
     return MD.product_recommendations(loaded(spark, raw_dir))
+
+
+# ---------------------------------------------------------------- further sales views
+
+def rfm_scores(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return I.rfm_scores(loaded(spark, raw_dir))
+
+
+def discount_impact_by_category(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return I.discount_impact_by_category(loaded(spark, raw_dir))
+
+
+def order_status_by_month(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return I.order_status_by_month(loaded(spark, raw_dir))

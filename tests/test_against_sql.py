@@ -9,12 +9,13 @@ from __future__ import annotations
 import duckdb
 import pytest
 
-from shoplens.operators import (analyses_sql, cleaning_sql, defects_sql, mining_sql, profiles_sql,
-                                reports_sql)
+from shoplens.operators import (analyses_sql, cleaning_sql, defects_sql, insights_sql, mining_sql,
+                                profiles_sql, reports_sql)
 from shoplens.plans import queries as Q
 from shoplens.streaming import jobs_sql
 
-MODULES = [analyses_sql, cleaning_sql, reports_sql, profiles_sql, defects_sql, mining_sql, jobs_sql]
+MODULES = [analyses_sql, cleaning_sql, reports_sql, profiles_sql, defects_sql, mining_sql, jobs_sql,
+           insights_sql]
 TABLES = ["shop_customers", "shop_products", "shop_orders", "shop_order_items", "report_requests"]
 
 #: Shared fragments that are not statements of a job.
