@@ -161,11 +161,6 @@ def load_quarantine(spark: SparkSession, raw_dir: str) -> DataFrame:
     return L.load_quarantine(read_raw_tables(spark, raw_dir))
 
 
-__all__ = [name for name in dir() if not name.startswith("_")] + [
-    "clean_raw_shop_data", "deduplicate_raw_orders", "export_csv_roundtrip",
-    "load_shop_tables", "refresh_shop_analytics", "table_row_counts",
-]
-
 
 # ---------------------------------------------------------------- period reports
 

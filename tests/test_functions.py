@@ -5,8 +5,6 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from pyspark.sql import functions as F
-
 from shoplens.functions import (clean_product_name, email_is_valid, is_blank, line_revenue,
                                 rounded_ratio, strip_space, with_parsed_order_date,
                                 with_typed_date)
