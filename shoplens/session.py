@@ -66,11 +66,15 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def job_folder(spark: SparkSession, job: str, source: str) -> str:
     """Stable output folder for ``job`` run over the raw tables at ``source``.
 
-    The folder depends only on the job name and the source path, so a rerun
-    after a stop writes to (and replaces) the same tables.
+    The folder depends only on the library version, the job name and the source
+    path, so a rerun after a stop writes to (and replaces) the same tables and
+    resumes the same stream checkpoints, while a new library version, whose
+    stored layout may differ, starts in a folder of its own.
     """
+    from shoplens import __version__
+
     digest = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
-    return f"{checkpoint_root(spark)}/shoplens/{job}/{digest}"
+    return f"{checkpoint_root(spark)}/shoplens-{__version__}/{job}/{digest}"
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

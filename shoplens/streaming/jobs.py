@@ -155,22 +155,43 @@ COUNTS = T.StructType([T.StructField("table_name", T.StringType()),
                        T.StructField("metric", T.StringType()),
                        T.StructField("v", T.LongType())])
 
+def _with_order_day(orders: DataFrame) -> DataFrame:
+    parsed = with_parsed_order_date(orders, "order_date", "_order_ts", None)
+    return parsed.withColumn("order_day", F.to_date("_order_ts")).drop("_order_ts")
+
+
 class _Bronze:
-    """Raw rows of every batch so far, stored per batch under ``folder/bronze``."""
+    """Raw rows of every batch so far, stored per batch under ``folder/bronze``.
+
+    Orders also keep their parsed order day and are partitioned by it, so a later
+    batch finds the orders of given days by partition pruning instead of
+    re-reading and re-parsing every stored order.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, tables: list[str]):
         self.spark, self.folder, self.tables = spark, folder, tables
 
+    @staticmethod
+    def _schema(name: str) -> T.StructType:
+        schema = RAW_TABLES[name][1]
+        if name == "orders":
+            return T.StructType(schema.fields + [T.StructField("order_day", T.DateType())])
+        return schema
+
     def store(self, batch: DataFrame, batch_id: int) -> dict[str, DataFrame]:
         new = {}
         for name in self.tables:
             path = f"{self.folder}/bronze/{name}/batch={batch_id}"
-            write_table(part_of(batch, name), path)
-            new[name] = read_table(self.spark, path, RAW_TABLES[name][1])
+            rows = part_of(batch, name)
+            if name == "orders":
+                write_table(_with_order_day(rows), path, partition_by=["order_day"])
+            else:
+                write_table(rows, path)
+            new[name] = read_table(self.spark, path, self._schema(name))
         return new
 
     def upto(self, name: str, batch_id: int) -> DataFrame:
-        schema = RAW_TABLES[name][1]
+        schema = self._schema(name)
         rows = read_batches(self.spark, f"{self.folder}/bronze/{name}", schema)
         return rows.filter(F.col("batch") <= batch_id).select(*schema.fieldNames())
 
@@ -193,17 +214,15 @@ def _touched_days(orders_upto: DataFrame, new: dict[str, DataFrame]) -> DataFram
     """Order days whose result may change: days of every stored version of an order id
     that arrived in this batch or whose lines did."""
     ids = new["orders"].select("order_id").unionByName(new["order_items"].select("order_id")).distinct()
-    versions = orders_upto.join(ids, "order_id", "left_semi")
-    parsed = with_parsed_order_date(versions, "order_date", "order_ts", None)
-    return parsed.select(F.to_date("order_ts").alias("order_day")).filter(F.col("order_day").isNotNull()).distinct()
+    return (orders_upto.join(ids, "order_id", "left_semi").select("order_day")
+            .filter(F.col("order_day").isNotNull()).distinct())
 
 
 def _loaded_on_days(orders_upto: DataFrame, items_upto: DataFrame, days: DataFrame):
     """Loaded orders and lines (load rules applied) of the orders dated on ``days``."""
-    parsed = with_parsed_order_date(orders_upto, "order_date", "order_ts", None)
-    on_days = (parsed.withColumn("order_day", F.to_date("order_ts"))
-               .join(F.broadcast(days), "order_day", "left_semi").select("order_id").distinct())
-    versions = orders_upto.join(on_days, "order_id", "left_semi")
+    on_days = (orders_upto.join(F.broadcast(days), "order_day", "left_semi")
+               .select("order_id").distinct())
+    versions = orders_upto.join(on_days, "order_id", "left_semi").drop("order_day")
     orders = L.order_rules(versions)
     items = L.item_rules(items_upto.join(on_days, "order_id", "left_semi"), orders)
     loaded_orders = orders.filter(F.col("rule").isNull()).drop("rule")
@@ -320,7 +339,7 @@ def quality_count_stream(spark: SparkSession, raw_dir: str,
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         new = bronze.store(batch, batch_id)
-        parsed = with_parsed_order_date(new["orders"], "order_date", "order_ts", "date_fixed")
+        parsed = with_parsed_order_date(new["orders"].drop("order_day"), "order_date", "order_ts", "date_fixed")
         names = clean_product_name("product_name")
         counts = [
             parsed.agg(F.count_if(F.col("date_fixed")).alias("v")).select(
