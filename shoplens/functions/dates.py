@@ -70,3 +70,31 @@ def as_timestamp(value: str) -> Column:
     """A ``yyyy-MM-dd[ HH:mm:ss]`` literal as TIMESTAMP_NTZ."""
     text = value if " " in value else f"{value} 00:00:00"
     return F.lit(text).cast("timestamp_ntz")
+
+
+def _second_of_day(ts: Column) -> Column:
+    return F.hour(ts) * 3600 + F.minute(ts) * 60 + F.floor(F.second(ts))
+
+
+def seconds_between(start: Column | str, end: Column | str) -> Column:
+    """Whole wall-clock seconds from ``start`` to ``end`` (TIMESTAMP_NTZ).
+
+    Computed from calendar days and seconds of day, so no time zone (and no
+    daylight-saving gap) can change the answer.
+    """
+    a = F.col(start) if isinstance(start, str) else start
+    b = F.col(end) if isinstance(end, str) else end
+    days = F.datediff(F.to_date(b), F.to_date(a)).cast("long")
+    return days * 86400 + (_second_of_day(b) - _second_of_day(a)).cast("long")
+
+
+EPOCH_TEXT = "1970-01-01 00:00:00"
+
+
+def from_epoch_seconds(seconds: Column) -> Column:
+    """The TIMESTAMP_NTZ that lies ``seconds`` wall-clock seconds after 1970-01-01 00:00:00."""
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(seconds / 86400).cast("int"))
+    rest = seconds - F.floor(seconds / 86400) * 86400
+    return F.make_timestamp_ntz(F.year(day), F.month(day), F.dayofmonth(day),
+                                F.floor(rest / 3600).cast("int"), F.floor((rest % 3600) / 60).cast("int"),
+                                (rest % 60).cast("decimal(16,6)"))

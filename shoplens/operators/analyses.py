@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.functions import as_timestamp, line_revenue, money, month_key, percent_change, \
-    percent_of, rounded_ratio
+from shoplens.functions import (as_timestamp, line_revenue, money, month_key, percent_change,
+                                percent_of, rounded_ratio, seconds_between)
 from shoplens.functions.money import REVENUE_SUM_TYPE
 from shoplens.operators.ordering import ordered_positions, tile_of
 from shoplens.schemas import DEFAULT_AS_OF, UNKNOWN_CUSTOMER
@@ -161,7 +161,7 @@ def customer_risk_flags(t: ShopTables, days: int = 30) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n"),
                  F.min("order_date").alias("first"), F.max("order_date").alias("last"))
             .filter(F.col("n") >= 2))
-    seconds = F.timestamp_diff("SECOND", F.col("first"), F.col("last"))
+    seconds = seconds_between("first", "last")
     return span.select("customer_id",
                        F.when(seconds > F.lit(days * 86400) * (F.col("n") - 1), F.lit("At Risk"))
                         .otherwise(F.lit("Active")).alias("risk_flag"))
@@ -179,7 +179,7 @@ def order_gap_risk(t: ShopTables, days: int = 30) -> DataFrame:
     multi = orders.join(flags, "customer_id", "left_semi")
     ranked = ordered_positions(multi, [F.col("order_date").asc(), F.col("order_id").asc()],
                                ["customer_id"], previous=["order_date"])
-    gap_seconds = F.timestamp_diff("SECOND", F.col("previous_order_date"), F.col("order_date"))
+    gap_seconds = seconds_between("previous_order_date", "order_date")
     return (ranked.join(flags, "customer_id")
             .select("customer_id", "order_id", "order_date",
                     "previous_order_date",

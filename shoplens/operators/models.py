@@ -19,7 +19,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.functions import as_timestamp, line_revenue
+from shoplens.functions import as_timestamp, line_revenue, seconds_between
 from shoplens.functions.money import REVENUE_SUM_TYPE
 from shoplens.operators.analyses import known_orders, order_revenue
 from shoplens.operators.mining import baskets, co_purchase_links
@@ -28,7 +28,7 @@ from shoplens.tables import ShopTables
 
 
 def _days_between(earlier, later) -> F.Column:
-    return F.timestamp_diff("SECOND", earlier, later) / F.lit(86400.0)
+    return seconds_between(earlier, later) / F.lit(86400.0)
 
 
 # ---------------------------------------------------------------- spend segments
@@ -91,11 +91,11 @@ def customer_spend_segments(t: ShopTables, k: int = 4, seed: int = 7) -> DataFra
 
 def _churn_frame(t: ShopTables, cutoff: dt.datetime, horizon_days: int) -> DataFrame:
     """Features of each known customer as of ``cutoff`` and whether it then ordered within the horizon."""
-    cut = F.lit(cutoff).cast("timestamp_ntz")
+    cut = as_timestamp(cutoff.isoformat(sep=" "))
+    until = as_timestamp((cutoff + dt.timedelta(days=horizon_days)).isoformat(sep=" "))
     feats = customer_features(t, cutoff.isoformat(sep=" "))
     later = (known_orders(t)
-             .filter((F.col("order_date") >= cut)
-                     & (F.col("order_date") < F.lit(cutoff + dt.timedelta(days=horizon_days)).cast("timestamp_ntz")))
+             .filter((F.col("order_date") >= cut) & (F.col("order_date") < until))
              .select("customer_id").distinct().withColumn("ordered_again", F.lit(1)))
     return (feats.join(later, "customer_id", "left")
             .select("customer_id",
@@ -170,7 +170,7 @@ def return_risk_model(t: ShopTables, as_of: str = DEFAULT_AS_OF, holdout_days: i
     Lines ordered before ``as_of - holdout_days`` train the model; later lines are
     held out to check it (``holdout_auc``).  Every line is scored.
     """
-    cutoff = F.lit(dt.datetime.fromisoformat(as_of) - dt.timedelta(days=holdout_days)).cast("timestamp_ntz")
+    cutoff = as_timestamp((dt.datetime.fromisoformat(as_of) - dt.timedelta(days=holdout_days)).isoformat(sep=" "))
     lines = _line_frame(t)
     model = _logistic(["log_price", "discount", "log_cost", "month"], ["category", "region_code"]) \
         .fit(lines.filter(F.col("order_date") < cutoff))

@@ -22,8 +22,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shoplens.functions import (as_timestamp, clean_product_name, email_is_valid, is_blank,
-                                line_revenue, money, with_parsed_order_date)
+from shoplens.functions import (as_timestamp, clean_product_name, email_is_valid, from_epoch_seconds,
+                                is_blank, line_revenue, money, seconds_between, with_parsed_order_date)
+from shoplens.functions.dates import EPOCH_TEXT
 from shoplens.functions.money import REVENUE_SUM_TYPE
 from shoplens.operators import loading as L
 from shoplens.schemas import (DEFAULT_AS_OF, RAW_ORDER_ITEMS, RAW_ORDERS, RAW_TABLES,
@@ -99,15 +100,19 @@ def hourly_order_stream(orders: DataFrame, as_of: str = DEFAULT_AS_OF,
     so they never move event time.
     """
     parsed = with_parsed_order_date(orders.withColumnRenamed("order_date", "raw_order_date"),
-                                    "raw_order_date", "event_time", None)
-    valid = (parsed.filter(F.col("event_time").isNotNull() & (F.col("event_time") <= as_timestamp(as_of)))
-             .withColumn("event_time", F.col("event_time").cast("timestamp")))
-    distinct = (valid.withWatermark("event_time", lateness)
+                                    "raw_order_date", "order_time", None)
+    valid = parsed.filter(F.col("order_time").isNotNull() & (F.col("order_time") <= as_timestamp(as_of)))
+    # Event time is the wall-clock order time placed on the UTC time line, so hour
+    # windows fall on wall-clock hours whatever the session time zone is.
+    epoch = as_timestamp(EPOCH_TEXT)
+    event = valid.withColumn("event_time", F.timestamp_seconds(seconds_between(epoch, F.col("order_time"))))
+    distinct = (event.withWatermark("event_time", lateness)
                 .dropDuplicates(["order_id", "customer_id", "raw_order_date", "status", "region_code",
                                  "event_time"]))
+    window_start = from_epoch_seconds(F.unix_seconds(F.col("window.start")))
     return (distinct.groupBy(F.window("event_time", "1 hour"))
             .agg(F.count(F.lit(1)).alias("order_count"))
-            .select(F.col("window.start").cast("timestamp_ntz").alias("window_start"), "order_count"))
+            .select(window_start.alias("window_start"), "order_count"))
 
 
 def _latest(updates: DataFrame, keys: list[str], values: list[str]) -> DataFrame:

@@ -6,6 +6,8 @@ the same Parquet files the Spark jobs read.
 
 from __future__ import annotations
 
+import os
+
 import duckdb
 import pytest
 
@@ -38,17 +40,30 @@ def _rows(rows):
     return sorted((tuple(_normal(v) for v in r) for r in rows), key=repr)
 
 
+#: Data folders compared: the smallest size, and (where present) the copy with
+#: NULLs, repeated rows and repeated keys.
+FOLDERS = ["sf0.001", "odd"]
+
+
 @pytest.fixture(scope="module")
-def duck(data_root):
-    con = duckdb.connect()
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{data_root}/sf0.001/{t}.parquet'")
-    return con
+def ducks(data_root):
+    found = {}
+    for folder in FOLDERS:
+        if not os.path.isdir(f"{data_root}/{folder}"):
+            continue
+        con = duckdb.connect()
+        for t in TABLES:
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{data_root}/{folder}/{t}.parquet'")
+        found[folder] = con
+    return found
 
 
+@pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("name", sorted(STATEMENTS))
-def test_matches_statement(spark, duck, data_root, name):
+def test_matches_statement(spark, ducks, data_root, folder, name):
+    if folder not in ducks:
+        pytest.skip(f"no {folder} tables")
     module, attr = STATEMENTS[name]
-    expected = duck.execute(getattr(module, attr)).fetchall()
-    got = getattr(Q, name)(spark, f"{data_root}/sf0.001").collect()
+    expected = ducks[folder].execute(getattr(module, attr)).fetchall()
+    got = getattr(Q, name)(spark, f"{data_root}/{folder}").collect()
     assert _rows(got) == _rows(expected)

@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from shoplens.functions import (clean_product_name, email_is_valid, is_blank, line_revenue,
                                 rounded_ratio, strip_space, with_parsed_order_date,
                                 with_typed_date)
@@ -66,3 +68,20 @@ def test_rounded_ratio_half_away_from_zero(spark):
     df = spark.createDataFrame(rows, "n long, d long")
     got = [r[0] for r in df.select(rounded_ratio("n", "d", 2)).collect()]
     assert got == [0.13, -0.13, 0.33, 0.67, None, 0.0, 0.63]
+
+
+def test_seconds_ignore_the_session_time_zone(spark):
+    from shoplens.functions import from_epoch_seconds, seconds_between
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        rows = [(dt.datetime(2025, 3, 9, 1, 30), dt.datetime(2025, 3, 9, 2, 30)),   # inside the DST gap there
+                (dt.datetime(2024, 12, 31, 23, 59, 59), dt.datetime(2025, 1, 1, 0, 0, 1))]
+        df = spark.createDataFrame(rows, "a timestamp_ntz, b timestamp_ntz")
+        assert [r[0] for r in df.select(seconds_between("a", "b")).collect()] == [3600, 2]
+        back = df.select(from_epoch_seconds(seconds_between(F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"),
+                                                            F.col("b")))).collect()
+        assert [r[0] for r in back] == [dt.datetime(2025, 3, 9, 2, 30), dt.datetime(2025, 1, 1, 0, 0, 1)]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
