@@ -49,3 +49,28 @@ def test_pipeline_reports_every_analysis(spark, scratch):
     assert report["monthly_order_counts"] == (4, None)
     assert read_table(spark, f"{scratch}/out/analyses/top_customers").count() == 3
     assert read_table(spark, f"{scratch}/out/tables/order_items").count() == 7
+
+
+def test_discount_modes(spark):
+    from shoplens.operators.quality import check_discounts
+
+    rows = [(1, 1, 1, 1, Decimal("1.00"), Decimal("100.0")), (2, 1, 1, 1, Decimal("1.00"), Decimal("150.0")),
+            (3, 1, 1, 1, Decimal("1.00"), Decimal("0.0"))]
+    items = spark.createDataFrame(rows, RAW_ORDER_ITEMS)
+    assert [r.item_id for r in check_discounts(items, "flag").collect()] == [2]
+    assert sorted(r.item_id for r in check_discounts(items, "reject").collect()) == [1, 3]
+    clipped = {r.item_id: (r.discount_percent, r.discount_clipped) for r in check_discounts(items, "clip").collect()}
+    assert clipped == {1: (Decimal("100.0"), False), 2: (Decimal("100.0"), True), 3: (Decimal("0.0"), False)}
+
+
+def test_raw_csv_export_reads_back(spark, scratch):
+    from shop_fixture import raw_shop
+    from shoplens.sources.csv import write_csv
+    from shoplens.sources.raw import read_raw_csv_tables
+
+    raw = raw_shop(spark)
+    for name, df in raw.as_dict().items():
+        write_csv(df, f"{scratch}/{name}.csv")
+    back = read_raw_csv_tables(spark, scratch)
+    for name, df in raw.as_dict().items():
+        assert sorted(getattr(back, name).collect()) == sorted(df.collect())
