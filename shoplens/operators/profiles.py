@@ -29,12 +29,12 @@ def customer_profile(t: ShopTables) -> DataFrame:
         F.col("customer_id").cast("string").alias("key"), email_is_valid("email").alias("email_valid"))
     orders = known_orders(t).select(F.col("customer_id").alias("key"), "order_id")
     counts = orders.groupBy("key").agg(F.count(F.lit(1)).alias("order_count"))
-    revenue = (orders.join(order_revenue(t), "order_id").groupBy("key")
-               .agg(F.sum("revenue").cast(REVENUE_SUM_TYPE).alias("lifetime_revenue")))
-    tiles = customer_quartiles(t).select(F.col("customer_id").alias("key"), "quartile_label")
+    # The value tiles carry each customer's exact lifetime revenue, so it is not summed twice.
+    tiles = customer_quartiles(t).select(F.col("customer_id").alias("key"),
+                                         F.col("value").alias("lifetime_revenue"), "quartile_label")
     risk = customer_risk_flags(t).select(F.col("customer_id").alias("key"), "risk_flag")
     shift = category_shift(t).select(F.col("customer_id").alias("key"), "first_category", "last_category")
-    joined = (customers.join(counts, "key", "left").join(revenue, "key", "left")
+    joined = (customers.join(counts, "key", "left")
               .join(tiles, "key", "left").join(risk, "key", "left").join(shift, "key", "left"))
     return joined.select(
         "customer_id", "customer_type", "cohort_month",
