@@ -42,122 +42,180 @@ def loaded(spark: SparkSession, raw_dir: str) -> ShopTables:
 
 
 def line_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Every loaded line with its unrounded revenue as a double. Runs on the loaded tables built
+    from the raw exports."""
     return A.line_revenue_report(loaded(spark, raw_dir))
 
 
 def revenue_by_category(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """``category, total_revenue``: revenue of lines of known products per category. Runs on the
+    loaded tables built from the raw exports."""
     return A.revenue_by_category(loaded(spark, raw_dir))
 
 
 def top_customers(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """``rank, customer_id, total_order_value`` of the n known customers with most revenue. Runs on
+    the loaded tables built from the raw exports."""
     return A.top_customers(loaded(spark, raw_dir))
 
 
 def monthly_order_counts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """``order_month, order_count`` from midnight ``months`` months before ``as_of`` on. Runs on
+    the loaded tables built from the raw exports."""
     return A.monthly_order_counts(loaded(spark, raw_dir))
 
 
 def never_delivered_customers(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """``customer_id`` of known customers with orders but none DELIVERED. Runs on the loaded tables
+    built from the raw exports."""
     return A.never_delivered_customers(loaded(spark, raw_dir))
 
 
 def over_returned_products(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Products with strictly more units returned than bought. Runs on the loaded tables built from
+    the raw exports."""
     return A.over_returned_products(loaded(spark, raw_dir))
 
 
 def category_return_rate(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """``category, returned_items, total_items, return_rate`` (returned over absolute units). Runs
+    on the loaded tables built from the raw exports."""
     return A.category_return_rate(loaded(spark, raw_dir))
 
 
 def regional_running_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Daily revenue per region with the running total over the region's days. Runs on the loaded
+    tables built from the raw exports."""
     return A.regional_running_revenue(loaded(spark, raw_dir))
 
 
 def product_rank_in_category(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Dense rank of product names by revenue within each category (ties share a rank). Runs on the
+    loaded tables built from the raw exports."""
     return A.product_rank_in_category(loaded(spark, raw_dir))
 
 
 def order_gap_risk(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Gaps between each known customer's consecutive orders and the customer's risk flag. Runs on
+    the loaded tables built from the raw exports."""
     return A.order_gap_risk(loaded(spark, raw_dir))
 
 
 def monthly_spend_bands(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Known customers per month and spend band (High > high, Medium >= medium, else Low). Runs on
+    the loaded tables built from the raw exports."""
     return A.monthly_spend_bands(loaded(spark, raw_dir))
 
 
 def customer_value_quartiles(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Known customers in four equal tiles by lifetime revenue, highest first. Runs on the loaded
+    tables built from the raw exports."""
     return A.customer_value_quartiles(loaded(spark, raw_dir))
 
 
 def yoy_monthly_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Monthly revenue against the same month a year earlier (left self-join on year - 1). Runs on
+    the loaded tables built from the raw exports."""
     return A.yoy_monthly_revenue(loaded(spark, raw_dir))
 
 
 def category_shift(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Each known customer's first and last purchased category and whether it changed. Runs on the
+    loaded tables built from the raw exports."""
     return A.category_shift(loaded(spark, raw_dir))
 
 
 def cumulative_customer_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Pareto curve: customers by descending revenue with cumulative revenue and share. Runs on the
+    loaded tables built from the raw exports."""
     return A.cumulative_customer_revenue(loaded(spark, raw_dir))
 
 
 def cohort_retention(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Registration-month cohorts with the share of customers ordering 0..max_offset months later.
+    Runs on the loaded tables built from the raw exports."""
     return A.cohort_retention(loaded(spark, raw_dir))
 
 
 def bought_together(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The n product pairs most often on the same order, counting pairs of lines. Runs on the
+    loaded tables built from the raw exports."""
     return A.bought_together(loaded(spark, raw_dir))
 
 
 # ---------------------------------------------------------------- cleaning and checks
 
 def normalize_order_dates(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """``order_id, raw_order_date, order_date, date_fixed`` for every raw order row. Runs on the
+    raw exports as stored."""
     return C.normalize_order_dates(read_raw_table(spark, raw_dir, "orders"))
 
 
 def fill_missing_customers(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """``order_id, customer_id, customer_filled``: blank ids become ``UNKNOWN``. Runs on the raw
+    exports as stored."""
     return C.fill_missing_customers(read_raw_table(spark, raw_dir, "orders"))
 
 
 def normalize_product_names(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """``product_id, product_name, name_changed`` with trimmed, title-cased names. Runs on the raw
+    exports as stored."""
     return C.normalize_product_names(read_raw_table(spark, raw_dir, "products"))
 
 
 def invalid_emails(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """``customer_id, email`` of customers whose email fails the validity rule. Runs on the raw
+    exports as stored."""
     return C.invalid_emails(read_raw_table(spark, raw_dir, "customers"))
 
 
 def orphan_items(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Lines whose order_id matches no raw order row (repeats kept). Runs on the raw exports as
+    stored."""
     raw = read_raw_tables(spark, raw_dir)
     return C.orphan_items(raw.orders, raw.order_items)
 
 
 def drop_orphan_items(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Lines whose order exists; with :func:`orphan_items` it partitions the lines. Runs on the raw
+    exports as stored."""
     raw = read_raw_tables(spark, raw_dir)
     return C.drop_orphan_items(raw.orders, raw.order_items)
 
 
 def constraint_violations(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """``table_name, rule, column_name, row_key`` for every broken table rule. Runs on the raw
+    exports as stored."""
     return QC.constraint_violations(read_raw_tables(spark, raw_dir))
 
 
 def flag_excess_discounts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Lines whose discount is strictly above 100 percent (exactly 100 is valid). Runs on the raw
+    exports as stored."""
     return QC.flag_excess_discounts(read_raw_table(spark, raw_dir, "order_items"))
 
 
 def clip_excess_discounts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Cap discounts above 100 at 100.0 and mark the capped lines (idempotent). Runs on the raw
+    exports as stored."""
     return QC.clip_excess_discounts(read_raw_table(spark, raw_dir, "order_items"))
 
 
 def future_orders(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Raw order rows whose parsed date is strictly after ``as_of`` (repeats kept). Runs on the raw
+    exports as stored."""
     return QC.future_orders(read_raw_table(spark, raw_dir, "orders"))
 
 
 def edge_case_checks(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """``check, offending_rows`` for the four edge rules, over raw rows with repeats. Runs on the
+    raw exports as stored."""
     return QC.edge_case_checks(read_raw_tables(spark, raw_dir))
 
 
 def load_quarantine(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """``table_name, row_key, rule`` for every row the load sets aside. Runs on the raw exports as
+    stored."""
     return L.load_quarantine(read_raw_tables(spark, raw_dir))
 
 
@@ -171,22 +229,32 @@ SERIES_GRAIN, SERIES_START, SERIES_END = "weekly", "2025-01-01", "2025-06-30"
 
 
 def period_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """One row of orders, revenue and distinct customers for ``start``..``end`` (whole days). Runs
+    on the loaded tables built from the raw exports."""
     return R.period_summary(loaded(spark, raw_dir), REPORT_START, REPORT_END)
 
 
 def period_top_products(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """``rank, product_id, product_name, revenue`` of the n best products of the range. Runs on the
+    loaded tables built from the raw exports."""
     return R.period_top_products(loaded(spark, raw_dir), REPORT_START, REPORT_END)
 
 
 def period_comparison(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """``metric, current, previous, change_percent`` for orders, revenue and customers. Runs on the
+    loaded tables built from the raw exports."""
     return R.period_comparison(loaded(spark, raw_dir), REPORT_START, REPORT_END)
 
 
 def period_report(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """One report row: totals, top product names and signed changes against the previous range.
+    Runs on the loaded tables built from the raw exports."""
     return R.period_report(loaded(spark, raw_dir), "monthly", REPORT_START, REPORT_END)
 
 
 def period_reports(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Totals and changes for every day, Monday week or month of the range (buckets clipped). Runs
+    on the loaded tables built from the raw exports."""
     return R.period_reports(loaded(spark, raw_dir), SERIES_GRAIN, SERIES_START, SERIES_END)
 
 
@@ -212,120 +280,177 @@ def customer_profile(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def category_scorecard(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per loaded category: products, revenue, return rate and the top-ranked product name. Runs on
+    the loaded tables built from the raw exports."""
     return P.category_scorecard(loaded(spark, raw_dir))
 
 
 def monthly_kpis(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per calendar month with orders: orders, revenue, distinct customers and YoY growth. Runs on
+    the loaded tables built from the raw exports."""
     return P.monthly_kpis(loaded(spark, raw_dir))
 
 
 def customer_risk_by_quartile(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Known customers counted per value tile and gap-risk flag ('Single Order' without gaps). Runs
+    on the loaded tables built from the raw exports."""
     return P.customer_risk_by_quartile(loaded(spark, raw_dir))
 
 
 # ---------------------------------------------------------------- test-data defects
 
 def corrupt_emails(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Remove every '@' where ``id % modulus < drop_at_below``; keep only the local part and '@'
+    where it is below ``drop_domain_below``. NULL emails and other rows are unchanged. Runs on
+    the raw exports as stored."""
     return D.corrupt_emails(read_raw_table(spark, raw_dir, "customers"))
 
 
 def corrupt_product_names(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Pad and upper-case names where ``id % modulus`` is 0 or 1, pad and lower-case where it is 2,
+    lower-case only where it is 3. NULL names stay NULL. Runs on the raw exports as stored."""
     return D.corrupt_product_names(read_raw_table(spark, raw_dir, "products"))
 
 
 def corrupt_orders(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Drop the customer where ``order_id % customer_modulus == 0``; rewrite a readable
+    ``yyyy-MM-dd HH:mm:ss`` date as ``dd-MM-yyyy`` where ``order_id % date_modulus`` is 1 or 2.
+    Runs on the raw exports as stored."""
     return D.corrupt_orders(read_raw_table(spark, raw_dir, "orders"))
 
 
 def corrupt_order_items(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Negate the quantity where ``item_id % return_modulus < return_below``; add ``offset`` to the
+    order id where ``item_id % orphan_modulus == 0`` (the offset must exceed every id). Runs on
+    the raw exports as stored."""
     return D.corrupt_order_items(read_raw_table(spark, raw_dir, "order_items"))
 
 
 # ---------------------------------------------------------------- sketches
 
 def approx_monthly_unique_customers(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Estimated distinct known customers per order month (HyperLogLog++, ``rsd`` standard error).
+    Runs on the loaded tables built from the raw exports."""
     return X.approx_monthly_unique_customers(loaded(spark, raw_dir))
 
 
 def approx_customer_value_quantiles(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Approximate quantiles of known customers' lifetime revenue. Runs on the loaded tables built
+    from the raw exports."""
     return X.approx_customer_value_quantiles(loaded(spark, raw_dir))
 
 
 def approx_product_heavy_hitters(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Products with at least ``share`` of all units bought, with their unit counts. Runs on the
+    loaded tables built from the raw exports."""
     return X.approx_product_heavy_hitters(loaded(spark, raw_dir))
 
 
 # ---------------------------------------------------------------- basket mining
 
 def frequent_itemsets(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Every set of two or more products found in at least ``ceil(min_support * N)`` baskets. Runs
+    on the loaded tables built from the raw exports."""
     return M.frequent_itemsets(loaded(spark, raw_dir))
 
 
 def product_affinity_clusters(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Products linked by at least ``k`` common orders, grouped into connected clusters. Runs on
+    the loaded tables built from the raw exports."""
     return M.product_affinity_clusters(loaded(spark, raw_dir))
 
 
 # ---------------------------------------------------------------- streaming jobs
 
 def stream_clean_orders(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Keep a cleaned, deduplicated orders table current from arriving order files. Reads the raw
+    export files as streams."""
     return S.stream_clean_orders(spark, raw_dir)
 
 
 def stream_future_order_alerts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Append an alert for every arriving order dated after ``as_of`` (fixed for the run). Reads
+    the raw export files as streams."""
     return S.stream_future_order_alerts(spark, raw_dir)
 
 
 def stream_hourly_order_counts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Orders per hour of order time, updated as rows arrive up to 120 days late. Reads the raw
+    export files as streams."""
     return S.stream_hourly_order_counts(spark, raw_dir)
 
 
 def stream_orphan_items(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Lines whose order never arrives; a line stops being pending when its order arrives. Reads
+    the raw export files as streams."""
     return S.stream_orphan_items(spark, raw_dir)
 
 
 def stream_quality_counts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Running issue counters over all four raw tables read as streams. Reads the raw export files
+    as streams."""
     return S.stream_quality_counts(spark, raw_dir)
 
 
 def stream_regional_daily_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Daily revenue per region, kept current while orders and lines arrive in any order. Reads the
+    raw export files as streams."""
     return S.stream_regional_daily_revenue(spark, raw_dir)
 
 
 def stream_daily_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per order day: orders, revenue and distinct customers, kept current as data arrives. Reads
+    the raw export files as streams."""
     return S.stream_daily_summary(spark, raw_dir)
 
 
 # ---------------------------------------------------------------- models
 
 def customer_spend_segments(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Cluster known customers by revenue, order count, mean gap and return share. Runs on the
+    loaded tables built from the raw exports."""
     return MD.customer_spend_segments(loaded(spark, raw_dir))
 
 
 def churn_risk_model(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Chance that each known customer places no order in the ``horizon_days`` after ``as_of``.
+    Runs on the loaded tables built from the raw exports."""
     return MD.churn_risk_model(loaded(spark, raw_dir))
 
 
 def return_risk_model(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Chance that each loaded line is a return, learned from lines with negative quantities. Runs
+    on the loaded tables built from the raw exports."""
     return MD.return_risk_model(loaded(spark, raw_dir))
 
 
 def monthly_revenue_forecast(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Revenue of the next ``horizon`` months per region and category from a linear trend. Runs on
+    the loaded tables built from the raw exports."""
     return MD.monthly_revenue_forecast(loaded(spark, raw_dir))
 
 
 def product_recommendations(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Up to ``n`` products per known customer, scored by co-purchase with what they bought. Runs
+    on the loaded tables built from the raw exports."""
     return MD.product_recommendations(loaded(spark, raw_dir))
 
 
 # ---------------------------------------------------------------- further sales views
 
 def rfm_scores(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Recency, frequency and monetary scores (1 to ``tiles``, higher is better) per known
+    customer. Runs on the loaded tables built from the raw exports."""
     return I.rfm_scores(loaded(spark, raw_dir))
 
 
 def discount_impact_by_category(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per category: list-price revenue, discount given, net revenue and the discount share. Runs
+    on the loaded tables built from the raw exports."""
     return I.discount_impact_by_category(loaded(spark, raw_dir))
 
 
 def order_status_by_month(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Orders per calendar month and status, with the status's share of the month's orders. Runs on
+    the loaded tables built from the raw exports."""
     return I.order_status_by_month(loaded(spark, raw_dir))
