@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import collections
 import datetime as dt
+import glob
 import itertools
 import math
 from decimal import Decimal
@@ -30,7 +31,7 @@ def test_csv_round_trip_keeps_odd_text(spark, scratch):
     write_csv(df, f"{scratch}/orders")
     back = read_csv(spark, f"{scratch}/orders", LOADED_ORDERS)
     assert sorted(back.collect()) == sorted(df.collect())
-    with open(next(p for p in __import__("glob").glob(f"{scratch}/orders/*.csv")), encoding="utf-8") as fh:
+    with open(next(iter(glob.glob(f"{scratch}/orders/*.csv"))), encoding="utf-8") as fh:
         assert fh.readline().strip() == "order_id,customer_id,order_date,status,region_code"
 
 
