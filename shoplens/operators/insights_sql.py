@@ -37,3 +37,12 @@ SELECT order_month, status, order_count,
        {ratio_sql('order_count * 100', 'sum(order_count) OVER (PARTITION BY order_month)', 2)} AS share_percent
 FROM c
 """)
+
+BASKET_SIZE_DISTRIBUTION_SQL = on_loaded(f"""
+, s AS (SELECT strftime(o.order_date, '%Y-%m') AS order_month, CAST(count(*) AS INTEGER) AS basket_lines
+        FROM l_orders o JOIN l_items l USING (order_id) GROUP BY o.order_id, 1)
+, c AS (SELECT order_month, basket_lines, count(*) AS order_count FROM s GROUP BY 1, 2)
+SELECT order_month, basket_lines, order_count,
+       {ratio_sql('order_count * 100', 'sum(order_count) OVER (PARTITION BY order_month)', 2)} AS share_percent
+FROM c
+""")

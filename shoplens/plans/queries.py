@@ -454,3 +454,9 @@ def order_status_by_month(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Orders per calendar month and status, with the status's share of the month's orders. Runs on
     the loaded tables built from the raw exports."""
     return I.order_status_by_month(loaded(spark, raw_dir))
+
+
+def basket_size_distribution(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Orders with lines per order month and number of lines, with each size's share of the month.
+    Runs on the loaded tables built from the raw exports."""
+    return I.basket_size_distribution(loaded(spark, raw_dir))
