@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -20,8 +21,13 @@ DEFAULT_CONF = {
 
 def build_session(master: str | None = None, app_name: str = "shoplens",
                   shuffle_partitions: int | None = None,
-                  extra_conf: dict[str, str] | None = None) -> SparkSession:
-    """Create (or reuse) a session carrying :data:`DEFAULT_CONF`."""
+                  extra_conf: dict[str, str] | None = None,
+                  checkpoint_dir: str | None = None) -> SparkSession:
+    """Create (or reuse) a session carrying :data:`DEFAULT_CONF`.
+
+    ``checkpoint_dir`` is the shared folder for stored tables and lineage cuts; Spark
+    takes it only when the session starts.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
@@ -30,6 +36,8 @@ def build_session(master: str | None = None, app_name: str = "shoplens",
     conf.setdefault("spark.ui.showConsoleProgress", "false")
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if checkpoint_dir:
+        conf["spark.checkpoint.dir"] = checkpoint_dir
     conf.update(extra_conf or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
@@ -73,9 +81,15 @@ def job_folder(spark: SparkSession, job: str, source: str) -> str:
     """
     from shoplens import __version__
 
-    digest = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
+    place = source if "://" in source else os.path.abspath(source)
+    digest = hashlib.sha1(place.encode()).hexdigest()[:12]
     return f"{checkpoint_root(spark)}/shoplens-{__version__}/{job}/{digest}"
 
 
+def run_folder(spark: SparkSession, job: str) -> str:
+    """A new folder below the shared one for the intermediate tables of a single run."""
+    return f"{checkpoint_root(spark)}/{job}-{uuid.uuid4().hex}"
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))

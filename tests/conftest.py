@@ -12,11 +12,9 @@ from shoplens.session import build_session
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", app_name="shoplens-tests", shuffle_partitions=4)
+    session = build_session("local[4]", app_name="shoplens-tests", shuffle_partitions=4,
+                            checkpoint_dir=tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getConf().get(
-            "spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     yield session
 
 
