@@ -34,22 +34,6 @@ FROM l_orders WHERE order_date >= TIMESTAMP '2025-07-01 00:00:00'
 GROUP BY 1
 """)
 
-NEVER_DELIVERED_CUSTOMERS_SQL = on_loaded("""
-SELECT DISTINCT customer_id FROM l_orders
-WHERE customer_id <> 'UNKNOWN'
-  AND customer_id NOT IN (SELECT customer_id FROM l_orders WHERE status = 'DELIVERED')
-""")
-
-OVER_RETURNED_PRODUCTS_SQL = on_loaded("""
-SELECT p.product_id, p.product_name,
-       CAST(sum(CASE WHEN l.quantity > 0 THEN l.quantity ELSE 0 END) AS BIGINT) AS units_purchased,
-       CAST(sum(CASE WHEN l.quantity < 0 THEN -l.quantity ELSE 0 END) AS BIGINT) AS units_returned
-FROM l_lines l JOIN l_products p USING (product_id)
-GROUP BY p.product_id, p.product_name
-HAVING sum(CASE WHEN l.quantity < 0 THEN -l.quantity ELSE 0 END)
-     > sum(CASE WHEN l.quantity > 0 THEN l.quantity ELSE 0 END)
-""")
-
 CATEGORY_RETURN_RATE_SQL = on_loaded(f"""
 , c AS (SELECT p.category,
                sum(CASE WHEN l.quantity < 0 THEN -l.quantity ELSE 0 END) AS r,
@@ -76,29 +60,6 @@ SELECT category, product_name, {money_sql('u')} AS total_revenue,
 FROM pr
 """)
 
-ORDER_GAP_RISK_SQL = on_loaded(f"""
-, ko AS (SELECT customer_id, order_id, order_date,
-                lag(order_date) OVER (PARTITION BY customer_id ORDER BY order_date, order_id) AS previous_order_date
-         FROM l_orders WHERE customer_id <> 'UNKNOWN')
-, g AS (SELECT *, date_diff('second', previous_order_date, order_date) AS gap_s FROM ko)
-, a AS (SELECT customer_id, avg(gap_s) AS avg_gap FROM g WHERE gap_s IS NOT NULL GROUP BY customer_id)
-SELECT g.customer_id, g.order_id, g.order_date, g.previous_order_date,
-       {ratio_sql('g.gap_s', '86400', 1)} AS days_gap,
-       CASE WHEN a.avg_gap > 30 * 86400 THEN 'At Risk' ELSE 'Active' END AS risk_flag
-FROM g JOIN a USING (customer_id)
-""")
-
-MONTHLY_SPEND_BANDS_SQL = on_loaded("""
-, cm AS (SELECT o.customer_id, strftime(o.order_date, '%Y-%m') AS m, sum(l.rev_u) AS u
-         FROM l_orders o JOIN l_lines l USING (order_id)
-         WHERE o.customer_id <> 'UNKNOWN' GROUP BY 1, 2)
-SELECT m AS revenue_month,
-       CASE WHEN u > CAST(10000 AS HUGEINT) * 100000 THEN 'High'
-            WHEN u >= CAST(5000 AS HUGEINT) * 100000 THEN 'Medium' ELSE 'Low' END AS spend_category,
-       count(DISTINCT customer_id) AS customer_count
-FROM cm GROUP BY 1, 2
-""")
-
 CUSTOMER_VALUE_QUARTILES_SQL = on_loaded(_CUSTOMER_VALUE + f"""
 , t AS (SELECT customer_id, v, ntile(4) OVER (ORDER BY v DESC, customer_id) AS q FROM cv)
 SELECT customer_id, {money_sql('v')} AS total_value, CAST(q AS INTEGER) AS quartile,
@@ -106,28 +67,6 @@ SELECT customer_id, {money_sql('v')} AS total_value, CAST(q AS INTEGER) AS quart
 FROM t
 """)
 
-YOY_MONTHLY_REVENUE_SQL = on_loaded(f"""
-, mr AS (SELECT year(o.order_date) AS y, month(o.order_date) AS m, sum(l.rev_u) AS u
-         FROM l_orders o JOIN l_lines l USING (order_id) GROUP BY 1, 2)
-SELECT CAST(c.y AS INTEGER) AS year, CAST(c.m AS INTEGER) AS month, {money_sql('c.u')} AS revenue,
-       {money_sql('p.u')} AS prev_year_revenue,
-       {ratio_sql('(c.u - p.u) * 100', 'p.u', 2)} AS yoy_growth_percent
-FROM mr c LEFT JOIN mr p ON p.y = c.y - 1 AND p.m = c.m
-""")
-
-CATEGORY_SHIFT_SQL = on_loaded("""
-, x AS (SELECT o.customer_id,
-               first_value(p.category) OVER w AS first_category,
-               last_value(p.category) OVER w AS last_category
-        FROM l_orders o JOIN l_items l USING (order_id) JOIN l_products p USING (product_id)
-        WHERE o.customer_id <> 'UNKNOWN'
-        WINDOW w AS (PARTITION BY o.customer_id ORDER BY o.order_date, o.order_id, l.item_id
-                     ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING))
-SELECT DISTINCT customer_id, first_category, last_category,
-       CASE WHEN first_category <> last_category THEN 'Yes' ELSE 'No' END AS category_shift
-FROM x
-""")
-
 CUMULATIVE_CUSTOMER_REVENUE_SQL = on_loaded(_CUSTOMER_VALUE + f"""
 , c AS (SELECT customer_id, v,
                sum(v) OVER (ORDER BY v DESC, customer_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum,
@@ -138,22 +77,6 @@ SELECT customer_id, {money_sql('v')} AS revenue, {money_sql('cum')} AS cumulativ
 FROM c
 """)
 
-COHORT_RETENTION_SQL = on_loaded(f"""
-, cc AS (SELECT customer_id, strftime(registration_date, '%Y-%m') AS cohort_month,
-                year(registration_date) AS cy, month(registration_date) AS cm FROM l_customers)
-, cs AS (SELECT cohort_month, count(*) AS cohort_size FROM cc GROUP BY 1)
-, om AS (SELECT DISTINCT customer_id, year(order_date) AS oy, month(order_date) AS omo
-         FROM l_orders WHERE customer_id <> 'UNKNOWN')
-, act AS (SELECT cc.customer_id, cc.cohort_month, (om.oy - cc.cy) * 12 + (om.omo - cc.cm) AS month_offset
-          FROM cc JOIN om ON CAST(cc.customer_id AS VARCHAR) = om.customer_id)
-SELECT a.cohort_month, CAST(cs.cohort_size AS BIGINT) AS cohort_size, CAST(a.month_offset AS INTEGER) AS month_offset,
-       count(DISTINCT a.customer_id) AS active_customers,
-       {ratio_sql('count(DISTINCT a.customer_id) * 100', 'cs.cohort_size', 2)} AS retention_rate_percent
-FROM act a JOIN cs USING (cohort_month)
-WHERE a.month_offset BETWEEN 0 AND 3
-GROUP BY a.cohort_month, cs.cohort_size, a.month_offset
-""")
-
 BOUGHT_TOGETHER_SQL = on_loaded("""
 SELECT a.product_id AS product_a_id, b.product_id AS product_b_id,
        pa.product_name AS product_a, pb.product_name AS product_b, count(*) AS times_bought_together

@@ -217,7 +217,7 @@ def monthly_revenue_forecast(t: ShopTables, as_of: str = DEFAULT_AS_OF, horizon:
 
 # ---------------------------------------------------------------- recommendations
 
-def product_recommendations(t: ShopTables, k: int = 3, n: int = 5) -> DataFrame:
+def product_recommendations(t: ShopTables, k: int = 1, n: int = 5) -> DataFrame:
     """Up to ``n`` products per known customer, scored by co-purchase with what they bought.
 
     A candidate's score is the sum, over the customer's distinct purchased products,

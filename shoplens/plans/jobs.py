@@ -139,7 +139,7 @@ def run_analyses(spark: SparkSession, tables: ShopTables, folder: str,
             rows.append((name, read_table(spark, path).count(), None))
         except Exception as exc:  # the report carries the failure instead
             message = "".join(traceback.format_exception_only(type(exc), exc)).strip()
-            rows.append((name, None, message[:2000]))
+            rows.append((name, None, message))
     return spark.createDataFrame(rows, REFRESH_RESULT)
 
 

@@ -319,6 +319,18 @@ def _pending_orphans(spark: SparkSession, folder: str, bronze: _Bronze, new: dic
     return still.unionByName(fresh)
 
 
+def _orphans_left(spark: SparkSession, folder: str, bronze: _Bronze) -> DataFrame:
+    """Pending lines of the last batch that had any, without those whose order has come since.
+
+    A batch that leaves nothing pending stores no rows, so the last rows can be out of date.
+    """
+    pending = read_batches(spark, f"{folder}/pending", RAW_ORDER_ITEMS)
+    newest = pending.agg(F.max("batch")).scalar()
+    arrived = read_batches(spark, f"{folder}/bronze/orders", bronze._schema("orders")).select("order_id").distinct()
+    return (pending.filter(F.col("batch") == newest).join(arrived, "order_id", "left_anti")
+            .select(*RAW_ORDER_ITEMS.fieldNames()))
+
+
 def orphan_item_stream(spark: SparkSession, raw_dir: str,
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Lines whose order never arrives; a line stops being pending when its order arrives."""
@@ -330,9 +342,7 @@ def orphan_item_stream(spark: SparkSession, raw_dir: str,
                     f"{folder}/pending/batch={batch_id}")
 
     _run_tagged(spark, raw_dir, folder, ["orders", "order_items"], handle, max_files_per_trigger)
-    pending = read_batches(spark, f"{folder}/pending", RAW_ORDER_ITEMS)
-    newest = pending.agg(F.max("batch")).scalar()
-    return pending.filter(F.col("batch") == newest).select(*RAW_ORDER_ITEMS.fieldNames())
+    return _orphans_left(spark, folder, bronze)
 
 
 def quality_count_stream(spark: SparkSession, raw_dir: str,
@@ -368,9 +378,7 @@ def quality_count_stream(spark: SparkSession, raw_dir: str,
     _run_tagged(spark, raw_dir, folder, tables, handle, max_files_per_trigger)
     counts = (read_batches(spark, f"{folder}/counts", COUNTS).groupBy("table_name", "metric")
               .agg(F.sum("v").cast("bigint").alias("value")))
-    pending = read_batches(spark, f"{folder}/pending", RAW_ORDER_ITEMS)
-    newest = pending.agg(F.max("batch")).scalar()
-    orphans = (pending.filter(F.col("batch") == newest).agg(F.count(F.lit(1)).cast("bigint").alias("value"))
+    orphans = (_orphans_left(spark, folder, bronze).agg(F.count(F.lit(1)).cast("bigint").alias("value"))
                .select(F.lit("order_items").alias("table_name"), F.lit("orphans_dropped").alias("metric"),
                        "value"))
     return counts.unionByName(orphans)

@@ -9,6 +9,7 @@ statement of the job over the whole tables.
 from __future__ import annotations
 
 import duckdb
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -74,3 +75,15 @@ def test_stream_with_restart(spark, duck, data_root, scratch, name):
     assert _normal(got) == _normal(expected)
     again = JOBS[name](spark, scratch, max_files_per_trigger=1).collect()
     assert _normal(again) == _normal(expected)
+
+
+def test_no_orphans_once_the_last_order_has_arrived(spark, data_root, scratch):
+    orders = pq.read_table(f"{data_root}/sf0.001/shop_orders.parquet")
+    items = pq.read_table(f"{data_root}/sf0.001/shop_order_items.parquet")
+    known = set(orders["order_id"].to_pylist())
+    items = items.filter(pa.array([i in known for i in items["order_id"].to_pylist()])).slice(0, 200)
+    _write_part(orders.slice(0, 0), scratch, "shop_orders", 0)
+    _write_part(items, scratch, "shop_order_items", 0)
+    assert len(S.stream_orphan_items(spark, scratch).collect()) == 200
+    _write_part(orders, scratch, "shop_orders", 1)
+    assert S.stream_orphan_items(spark, scratch).collect() == []
