@@ -21,7 +21,7 @@ from shoplens.llm.batches import with_computed
 
 SPACE = "▁"
 #: Distinct words whose encoding a worker keeps.
-KEPT_WORDS = 900_000
+KEPT_WORDS = 600_000
 MODEL = "piece_bpe_32k.model"
 
 
