@@ -46,3 +46,32 @@ SELECT order_month, basket_lines, order_count,
        {ratio_sql('order_count * 100', 'sum(order_count) OVER (PARTITION BY order_month)', 2)} AS share_percent
 FROM c
 """)
+
+PRODUCT_MARGINS_SQL = on_loaded(f"""
+, s AS (SELECT product_id, CAST(sum(quantity) AS BIGINT) AS n, CAST(sum(rev_u) AS HUGEINT) AS r FROM l_lines GROUP BY product_id)
+, c AS (SELECT p.product_id, product_name, category, n, r, CAST(n AS HUGEINT) * CAST(cost_price * 100 AS HUGEINT) * 1000 AS c
+        FROM s JOIN l_products p USING (product_id))
+SELECT product_id, product_name, category, n, {money_sql('r')}, {money_sql('c')}, {money_sql('(r - c)')},
+       CASE WHEN r > 0 THEN {ratio_sql('((r - c) * 100)', 'r', 2)} END
+FROM c
+""")
+
+REPEAT_PURCHASE_RATE_SQL = on_loaded(f"""
+, k AS (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY order_date, order_id) AS place,
+               first_value(order_date) OVER (PARTITION BY customer_id ORDER BY order_date, order_id) AS first
+        FROM l_orders WHERE customer_id <> 'UNKNOWN')
+, g AS (SELECT customer_id, first, min(order_date - first) FILTER (WHERE place > 1) AS gap FROM k GROUP BY customer_id, first)
+, m AS (SELECT strftime(first, '%Y-%m') AS month, count(*) AS n, count(*) FILTER (WHERE gap <= INTERVAL 30 DAY) AS a,
+               count(*) FILTER (WHERE gap <= INTERVAL 60 DAY) AS b, count(*) FILTER (WHERE gap <= INTERVAL 90 DAY) AS c
+        FROM g GROUP BY month)
+SELECT month, n, {ratio_sql('(a * 100)', 'n', 2)}, {ratio_sql('(b * 100)', 'n', 2)}, {ratio_sql('(c * 100)', 'n', 2)} FROM m
+""")
+
+SQL_OVER_LOADED_TABLES_SQL = on_loaded(f"""
+, r AS (SELECT order_id, sum(rev_u) AS u FROM l_lines GROUP BY order_id)
+, g AS (SELECT customer_type, region_code, count(*) AS n, count(DISTINCT o.customer_id) AS c,
+               CAST(coalesce(sum(u), 0) AS HUGEINT) AS u
+        FROM l_orders o JOIN l_customers c ON CAST(c.customer_id AS VARCHAR) = o.customer_id LEFT JOIN r USING (order_id)
+        GROUP BY customer_type, region_code)
+SELECT customer_type, region_code, n, c, {money_sql('u')} FROM g
+""")

@@ -1,11 +1,8 @@
 """Merge a newly arrived batch of raw orders and lines into loaded tables.
 
-The batch goes through the load's rules (copies collapse, conflicting ids,
-unparseable dates, missing regions and unknown statuses are set aside with the
-lines of such orders, lines of unknown orders are dropped).  Loaded batch orders
-then replace the stored order with the same id or are inserted; loaded batch
-lines replace the stored line with the same item id or are inserted.  Both merges
-are one anti join and a union on the key, so they shuffle by key only.
+The batch goes through the load's rules.  Its loaded orders and lines replace the stored
+ones with the same key or are inserted; both merges are one anti join and a union on the
+key.  Lines whose order is still missing or set aside wait for a later batch.
 """
 
 from __future__ import annotations
@@ -18,19 +15,25 @@ from shoplens.schemas import LOADED_TABLES, TABLE_KEYS
 from shoplens.tables import ShopTables
 
 
-def merge_order_batch(current: ShopTables, batch_orders: DataFrame,
-                      batch_items: DataFrame) -> tuple[ShopTables, DataFrame]:
-    """``(merged tables, quarantine)`` after applying a raw batch to loaded tables."""
-    orders = L.order_rules(batch_orders)
-    known_ids = (batch_orders.select("order_id").unionByName(current.orders.select("order_id")).distinct()
-                 .join(orders.filter(F.col("rule").isNotNull()).select("order_id").distinct()
-                       .withColumn("_bad", F.lit(True)), "order_id", "left"))
-    items = L.distinct_by_key(batch_items, "item_id").join(known_ids, "order_id")
-    items = items.withColumn("rule", F.when(F.col("key_conflict"), F.lit(L.DUPLICATE_KEY))
-                             .when(F.col("_bad").isNotNull(), F.lit(L.ORDER_QUARANTINED))).drop("key_conflict", "_bad")
+def merge_order_batch(current: ShopTables, batch_orders: DataFrame, batch_items: DataFrame,
+                      waiting: DataFrame | None = None) -> tuple[ShopTables, DataFrame, DataFrame]:
+    """``(merged tables, quarantine, waiting lines)`` after applying a raw batch to loaded tables.
 
+    ``waiting`` holds the lines that earlier batches could not place; they are tried again,
+    unless the batch brings the same line anew.
+    """
+    orders = L.order_rules(batch_orders)
     new_orders = orders.filter(F.col("rule").isNull()).select(*LOADED_TABLES["orders"].fieldNames())
-    new_items = items.filter(F.col("rule").isNull()).select(*LOADED_TABLES["order_items"].fieldNames())
+    set_aside = orders.filter(F.col("rule").isNotNull())
+    state = (current.orders.select("order_id", F.lit(False).alias("_bad"))
+             .unionByName(orders.select("order_id", F.col("rule").isNotNull().alias("_bad")))
+             .groupBy("order_id").agg(F.max("_bad").alias("_bad")))
+    columns = LOADED_TABLES["order_items"].fieldNames()
+    lines = batch_items.select(*columns)
+    if waiting is not None:
+        lines = lines.unionByName(waiting.join(batch_items.select("item_id"), "item_id", "left_anti").select(*columns))
+    items = L.distinct_by_key(lines, "item_id").join(state, "order_id", "left")
+    new_items = items.filter(~F.col("key_conflict") & ~F.col("_bad")).select(*columns)
     merged = ShopTables(
         customers=current.customers,
         products=current.products,
@@ -38,10 +41,11 @@ def merge_order_batch(current: ShopTables, batch_orders: DataFrame,
         order_items=(current.order_items.join(new_items.select("item_id"), "item_id", "left_anti")
                      .unionByName(new_items)),
     )
-    quarantine = (orders.filter(F.col("rule").isNotNull())
-                  .select(F.lit("orders").alias("table_name"), F.col(TABLE_KEYS["orders"]).alias("row_key"), "rule")
-                  .unionByName(items.filter(F.col("rule").isNotNull())
-                               .select(F.lit("order_items").alias("table_name"),
-                                       F.col(TABLE_KEYS["order_items"]).alias("row_key"), "rule"))
+    broken = items.filter("_bad is not null and (key_conflict or _bad)").withColumn(
+        "rule", F.when(F.col("key_conflict"), F.lit(L.DUPLICATE_KEY)).otherwise(F.lit(L.ORDER_QUARANTINED)))
+    quarantine = (set_aside.select(F.lit("orders").alias("table_name"), F.col(TABLE_KEYS["orders"]).alias("row_key"), "rule")
+                  .unionByName(broken.select(F.lit("order_items").alias("table_name"),
+                                             F.col(TABLE_KEYS["order_items"]).alias("row_key"), "rule"))
                   .distinct())
-    return merged, quarantine
+    still_waiting = items.filter(~F.col("key_conflict") & F.coalesce("_bad", F.lit(True))).select(*columns)
+    return merged, quarantine, still_waiting

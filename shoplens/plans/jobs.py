@@ -11,18 +11,21 @@ from __future__ import annotations
 import traceback
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplens.operators import analyses as A
 from shoplens.operators import cleaning as C
+from shoplens.operators import insights as I
 from shoplens.operators import loading as L
 from shoplens.operators import quality as QC
+from shoplens.operators.upsert import merge_order_batch
 from shoplens.schemas import DEFAULT_AS_OF, LOADED_TABLES, RAW_TABLES, TABLE_KEYS
 from shoplens.session import job_folder
 from shoplens.sources.csv import read_csv, write_csv
-from shoplens.sources.raw import read_raw_table, read_raw_tables
+from shoplens.sources.raw import read_raw_csv_tables, read_raw_table, read_raw_tables
 from shoplens.sources.store import read_shop_tables, read_table, stored_row_counts, write_table
 from shoplens.tables import ShopTables
 
@@ -33,8 +36,9 @@ def store_loaded_tables(spark: SparkSession, raw: ShopTables, folder: str,
                         on_violation: str = "quarantine") -> str:
     """Check, load and store the raw tables below ``folder``; return the tables folder.
 
-    ``folder/tables/<table>`` holds the loaded rows and ``folder/quarantine`` the rows
-    set aside as ``table_name, row_key, rule``.  The checked tables (every distinct
+    ``folder/tables/<table>`` holds the loaded rows, ``folder/quarantined/<table>`` the raw
+    rows set aside with the rule they break, and ``folder/quarantine`` a list of them as
+    ``table_name, row_key, rule``.  The checked tables (every distinct
     row with the rule it breaks) are cached while both are written, so each raw
     table is read and checked once; a lost cache block is recomputed from the raw
     files.  With ``on_violation='fail'`` the job stops with ``ValueError`` before
@@ -59,6 +63,7 @@ def store_loaded_tables(spark: SparkSession, raw: ShopTables, folder: str,
                         f"{folder}/tables/{name}")
         quarantine = None
         for name, df in checked.items():
+            write_table(set_aside(raw.as_dict()[name], df, TABLE_KEYS[name]), f"{folder}/quarantined/{name}")
             part = (df.filter(F.col("rule").isNotNull())
                       .select(F.lit(name).alias("table_name"), F.col(TABLE_KEYS[name]).alias("row_key"), "rule")
                       .distinct())
@@ -70,6 +75,44 @@ def store_loaded_tables(spark: SparkSession, raw: ShopTables, folder: str,
     return f"{folder}/tables"
 
 
+def set_aside(raw: DataFrame, checked: DataFrame, key: str) -> DataFrame:
+    """The distinct raw rows, contents untouched, whose key breaks a rule, with that ``rule``."""
+    broken = checked.filter(F.col("rule").isNotNull()).select(F.col(key).alias("_key"), "rule").distinct()
+    return raw.join(broken, F.col(key).eqNullSafe(F.col("_key"))).drop("_key").distinct()
+
+
+def load_csv_lines(spark: SparkSession, csv_dir: str, folder: str) -> DataFrame:
+    """Load the CSV exports in ``csv_dir``, store the tables below ``folder`` and return all
+    loaded lines with their order, product and customer."""
+    tables = store_loaded_tables(spark, read_raw_csv_tables(spark, csv_dir), folder)
+    return I.loaded_lines(read_shop_tables(spark, tables))
+
+
+#: Orders, customers and revenue per customer type and region.
+SALES_BY_TYPE_AND_REGION = """
+WITH order_revenue AS (
+  SELECT order_id, sum(CAST(quantity AS DECIMAL(10,0)) * unit_price * (100.0 - discount_percent) * 0.01) AS revenue
+  FROM order_items GROUP BY order_id)
+SELECT c.customer_type, o.region_code, count(*) AS order_count, count(DISTINCT o.customer_id) AS customer_count,
+       CAST(round(coalesce(sum(r.revenue), 0), 2) AS DOUBLE) AS revenue
+FROM orders o
+JOIN customers c ON CAST(c.customer_id AS STRING) = o.customer_id
+LEFT JOIN order_revenue r ON r.order_id = o.order_id
+GROUP BY c.customer_type, o.region_code
+"""
+
+
+def sql_over_loaded_tables(spark: SparkSession, raw_dir: str, statement: str = SALES_BY_TYPE_AND_REGION) -> DataFrame:
+    """Answer a SELECT over the loaded tables ``customers``, ``products``, ``orders`` and ``order_items``.
+
+    The tables are loaded and stored first, and stay in the session as temporary views.
+    """
+    tables = store_loaded_tables(spark, read_raw_tables(spark, raw_dir), job_folder(spark, "sql_over_loaded_tables", raw_dir))
+    for name, df in read_shop_tables(spark, tables).as_dict().items():
+        df.createOrReplaceTempView(name)
+    return spark.sql(statement)
+
+
 def load_shop_tables(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Clean and load the raw tables; return each stored table's row count, read back."""
     folder = job_folder(spark, "load_shop_tables", raw_dir)
@@ -144,14 +187,17 @@ def run_analyses(spark: SparkSession, tables: ShopTables, folder: str,
 
 
 def run_pipeline(spark: SparkSession, raw_dir: str, out_dir: str, as_of: str = DEFAULT_AS_OF,
-                 on_violation: str = "quarantine") -> DataFrame:
+                 on_violation: str = "quarantine", csv: bool = False) -> DataFrame:
     """Clean and load the raw tables, run the sixteen analyses and store every result.
 
+    With ``csv`` the exports in ``raw_dir`` are headered CSV files (``orders.csv`` and so on).
+
     Loaded tables go to ``out_dir/tables``, set-aside rows to ``out_dir/quarantine``
     and each analysis to ``out_dir/analyses/<name>``.  Returns ``analysis, row_count,
     error``; a failing analysis is reported and the others still run.
     """
-    tables_dir = store_loaded_tables(spark, read_raw_tables(spark, raw_dir), out_dir, on_violation)
+    raw = read_raw_csv_tables(spark, raw_dir) if csv else read_raw_tables(spark, raw_dir)
+    tables_dir = store_loaded_tables(spark, raw, out_dir, on_violation)
     analyses = dict(A.ANALYSES)
     analyses["monthly_order_counts"] = lambda t: A.monthly_order_counts(t, as_of=as_of)
     return run_analyses(spark, read_shop_tables(spark, tables_dir), out_dir, analyses)
@@ -196,33 +242,45 @@ def export_csv_roundtrip(spark: SparkSession, raw_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- incremental merge
 
 def current_version(spark: SparkSession, root: str) -> int | None:
-    """The committed version number of the versioned tables below ``root`` (None if none)."""
+    """The newest committed version of the tables below ``root`` (None if there is none)."""
     try:
-        rows = read_table(spark, f"{root}/current").collect()
-    except Exception:  # no version committed yet
+        marks = spark.read.schema("version int").option("recursiveFileLookup", "true").parquet(f"{root}/committed")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
-    return rows[0]["version"] if rows else None
+    return marks.agg(F.max("version")).collect()[0][0]
 
 
-def upsert_order_batch(spark: SparkSession, root: str, batch_orders: DataFrame,
-                       batch_items: DataFrame, base: ShopTables | None = None) -> ShopTables:
+def read_version(spark: SparkSession, root: str, version: int) -> ShopTables:
+    """The tables of one version; customers and products are stored once for all of them."""
+    folder = {"customers": "base", "products": "base", "orders": f"v{version}", "order_items": f"v{version}"}
+    return ShopTables(**{name: read_table(spark, f"{root}/{folder[name]}/{name}", schema)
+                         for name, schema in LOADED_TABLES.items()})
+
+
+def upsert_order_batch(spark: SparkSession, root: str, batch_orders: DataFrame, batch_items: DataFrame,
+                       base: ShopTables | None = None, waiting: DataFrame | None = None) -> ShopTables:
     """Merge a raw batch into the versioned loaded tables below ``root``.
 
-    Version ``n + 1`` is computed from committed version ``n`` (or from ``base`` when
-    nothing is committed yet) and written completely before the one-row ``current``
-    marker is replaced, so a stop at any point leaves version ``n`` current and a
-    rerun writes the same version ``n + 1`` again.
+    Version ``n + 1`` is computed from committed version ``n`` and written completely before
+    it gets a marker of its own; markers are never replaced.  A stop at any point therefore
+    leaves version ``n`` current, and a rerun writes version ``n + 1`` again.  The first call
+    starts from the loaded tables ``base`` and the raw lines ``waiting`` for their order.
     """
-    from shoplens.operators.upsert import merge_order_batch
-    from shoplens.sources.store import write_shop_tables
-
     version = current_version(spark, root)
-    current = base if version is None else read_shop_tables(spark, f"{root}/v{version}")
-    if current is None:
+    if version is not None:
+        current, waiting = read_version(spark, root, version), read_table(spark, f"{root}/v{version}/waiting")
+    elif base is not None:
+        current = base
+        for name in ("customers", "products"):
+            write_table(base.as_dict()[name], f"{root}/base/{name}")
+    else:
         raise ValueError("no committed version below root and no base tables given")
     target = 0 if version is None else version + 1
-    merged, quarantine = merge_order_batch(current, batch_orders, batch_items)
-    write_shop_tables(merged, f"{root}/v{target}")
-    write_table(quarantine, f"{root}/v{target}_quarantine")
-    write_table(spark.createDataFrame([(target,)], "version int"), f"{root}/current")
-    return read_shop_tables(spark, f"{root}/v{target}")
+    merged, quarantine, still_waiting = merge_order_batch(current, batch_orders, batch_items, waiting)
+    for name, df in (("orders", merged.orders), ("order_items", merged.order_items),
+                     ("quarantine", quarantine), ("waiting", still_waiting)):
+        write_table(df, f"{root}/v{target}/{name}")
+    write_table(spark.createDataFrame([(target,)], "version int"), f"{root}/committed/{target}")
+    return read_version(spark, root, target)

@@ -18,6 +18,7 @@ from shoplens.operators import analyses as A
 from shoplens.operators import approx as X
 from shoplens.operators import cleaning as C
 from shoplens.operators import defects as D
+from shoplens.operators import history as H
 from shoplens.operators import insights as I
 from shoplens.operators import mining as M
 from shoplens.operators import models as MD
@@ -28,9 +29,9 @@ from shoplens.operators import reports as R
 from shoplens.operators.loading import loaded_tables
 from shoplens.plans.jobs import (clean_raw_shop_data, deduplicate_raw_orders,
                                  export_csv_roundtrip, load_shop_tables, refresh_shop_analytics,
-                                 table_row_counts)
+                                 sql_over_loaded_tables, table_row_counts)
 from shoplens.session import job_folder
-from shoplens.sources.raw import read_raw_table, read_raw_tables, read_report_requests
+from shoplens.sources.raw import read_order_batches, read_raw_table, read_raw_tables, read_report_requests
 from shoplens.sources.store import read_table, write_table
 from shoplens.streaming import jobs as S
 from shoplens.tables import ShopTables
@@ -460,3 +461,18 @@ def basket_size_distribution(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Orders with lines per order month and number of lines, with each size's share of the month.
     Runs on the loaded tables built from the raw exports."""
     return I.basket_size_distribution(loaded(spark, raw_dir))
+
+
+def product_margins(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Gross profit and margin per product, to find those sold at a loss."""
+    return I.product_margins(loaded(spark, raw_dir))
+
+
+def repeat_purchase_rate(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Share of each first-order month's customers who order again within 30, 60 and 90 days."""
+    return I.repeat_purchase_rate(loaded(spark, raw_dir))
+
+
+def order_version_history(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """All versions of each order, from the raw export and the batches after it."""
+    return H.order_version_history(read_raw_table(spark, raw_dir, "orders"), read_order_batches(spark, raw_dir))

@@ -37,6 +37,12 @@ RAW_ORDER_ITEMS = T.StructType([
     T.StructField("discount_percent", T.DecimalType(4, 1)),
 ])
 
+RAW_ORDER_BATCHES = T.StructType([
+    T.StructField("change_id", T.LongType()),
+    T.StructField("batch_no", T.IntegerType()),
+    *RAW_ORDERS.fields,
+])
+
 RAW_REPORT_REQUESTS = T.StructType([
     T.StructField("request_id", T.LongType()),
     T.StructField("report_type", T.StringType()),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.schemas import RAW_REPORT_REQUESTS, RAW_TABLES
+from shoplens.schemas import RAW_ORDER_BATCHES, RAW_REPORT_REQUESTS, RAW_TABLES
 from shoplens.tables import ShopTables
 
 
@@ -31,8 +31,13 @@ def read_report_requests(spark: SparkSession, raw_dir: str) -> DataFrame:
         f"{raw_dir.rstrip('/')}/report_requests.parquet")
 
 
+def read_order_batches(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Orders that arrived in batches after the export, as stored."""
+    return spark.read.schema(RAW_ORDER_BATCHES).parquet(f"{raw_dir.rstrip('/')}/shop_order_batches.parquet")
+
+
 def read_raw_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """A raw export delivered as a headered CSV file or folder, read with its fixed schema.
+    """A raw export delivered as a headered CSV file or folder, its columns found by name.
 
     Padding is kept and order dates and order customer ids stay text; only an
     absent field is NULL.

@@ -1,4 +1,4 @@
-"""Stored (loaded) tables: Parquet folders replaced atomically per job run."""
+"""Stored (loaded) tables: Parquet folders that each job run replaces."""
 
 from __future__ import annotations
 

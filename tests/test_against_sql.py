@@ -11,14 +11,15 @@ import os
 import duckdb
 import pytest
 
-from shoplens.operators import (analyses_sql, cleaning_sql, defects_sql, insights_sql, mining_sql,
+from shoplens.operators import (analyses_sql, cleaning_sql, defects_sql, history_sql, insights_sql, mining_sql,
                                 profiles_sql, reports_sql)
 from shoplens.plans import queries as Q
 from shoplens.streaming import jobs_sql
 
 MODULES = [analyses_sql, cleaning_sql, reports_sql, profiles_sql, defects_sql, mining_sql, jobs_sql,
-           insights_sql]
-TABLES = ["shop_customers", "shop_products", "shop_orders", "shop_order_items", "report_requests"]
+           insights_sql, history_sql]
+TABLES = ["shop_customers", "shop_products", "shop_orders", "shop_order_items", "report_requests",
+          "shop_order_batches"]
 
 #: Shared fragments that are not statements of a job.
 FRAGMENTS = {"LOADED_TABLES_SQL", "STATUSES_SQL", "TYPES_SQL"}

@@ -26,6 +26,7 @@ from shop_fixture import raw_shop
 def test_csv_round_trip_keeps_odd_text(spark, scratch):
     rows = [(1, " padded ", dt.datetime(2024, 1, 2, 3, 4, 5), "SHIPPED", ""),
             (2, 'say "hi", then\nleave', None, "PLACED", None),
+            (4, "\x00", None, "a\rb\r\nc", "\\"),
             (3, "\ttab\xa0", dt.datetime(2025, 12, 31, 23, 59, 59), "", "METRO")]
     df = spark.createDataFrame(rows, LOADED_ORDERS)
     write_csv(df, f"{scratch}/orders")
