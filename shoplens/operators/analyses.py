@@ -47,6 +47,13 @@ def product_lines(t: ShopTables) -> DataFrame:
                  F.sum(F.when(q < 0, -q).otherwise(0)).cast("bigint").alias("units_returned")))
 
 
+def join_products(lines: DataFrame, products: DataFrame, spread: int = 16) -> DataFrame:
+    """Lines with their product's columns; a best seller's lines are dealt to ``spread`` tasks."""
+    dealt = products.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(spread - 1))))
+    part = F.pmod(F.xxhash64("item_id"), F.lit(spread)).cast("int")
+    return lines.withColumn("_part", part).join(dealt, ["product_id", "_part"]).drop("_part")
+
+
 def known_orders(t: ShopTables) -> DataFrame:
     """Orders whose customer is known (filtered before any shuffle by customer)."""
     return t.orders.filter(F.col("customer_id") != F.lit(UNKNOWN_CUSTOMER))
@@ -176,15 +183,12 @@ def order_gap_risk(t: ShopTables, days: int = 30) -> DataFrame:
     """
     orders = known_orders(t).select("customer_id", "order_id", "order_date")
     flags = customer_risk_flags(t, days)
-    multi = orders.join(flags, "customer_id", "left_semi")
+    multi = orders.join(flags, "customer_id")  # the flag travels with each order
     ranked = ordered_positions(multi, [F.col("order_date").asc(), F.col("order_id").asc()],
                                ["customer_id"], previous=["order_date"])
     gap_seconds = seconds_between("previous_order_date", "order_date")
-    return (ranked.join(flags, "customer_id")
-            .select("customer_id", "order_id", "order_date",
-                    "previous_order_date",
-                    rounded_ratio(gap_seconds, F.lit(86400), 1).alias("days_gap"),
-                    "risk_flag"))
+    return ranked.select("customer_id", "order_id", "order_date", "previous_order_date",
+                         rounded_ratio(gap_seconds, F.lit(86400), 1).alias("days_gap"), "risk_flag")
 
 
 def monthly_spend_bands(t: ShopTables, high: int = 10000, medium: int = 5000) -> DataFrame:
@@ -238,8 +242,8 @@ def yoy_monthly_revenue(t: ShopTables) -> DataFrame:
 
 def category_shift(t: ShopTables) -> DataFrame:
     """Each known customer's first and last purchased category and whether it changed."""
-    lines = (t.order_items.select("order_id", "item_id", "product_id")
-             .join(t.products.select("product_id", "category"), "product_id"))
+    lines = join_products(t.order_items.select("order_id", "item_id", "product_id"),
+                          t.products.select("product_id", "category"))
     orders = known_orders(t).select("order_id", "customer_id", "order_date")
     seq = F.struct("order_date", "order_id", "item_id")
     per_customer = (lines.join(orders, "order_id")
@@ -291,15 +295,18 @@ def bought_together(t: ShopTables, n: int = 50) -> DataFrame:
 
     Lines are first reduced to (order, product, line count); a pair of products in an
     order then contributes count_a x count_b, which equals the number of line pairs
-    without emitting them.
+    without emitting them.  Unknown products are left out of the counted pairs, which hold a
+    best seller once per partner instead of once per line.
     """
-    known = t.order_items.join(t.products.select("product_id"), "product_id", "left_semi")
-    per_order = known.groupBy("order_id", "product_id").agg(F.count(F.lit(1)).alias("c"))
+    per_order = t.order_items.groupBy("order_id", "product_id").agg(F.count(F.lit(1)).alias("c"))
     a = per_order.select("order_id", F.col("product_id").alias("product_a_id"), F.col("c").alias("ca"))
     b = per_order.select("order_id", F.col("product_id").alias("product_b_id"), F.col("c").alias("cb"))
     pairs = (a.join(b, "order_id").filter(F.col("product_a_id") < F.col("product_b_id"))
              .groupBy("product_a_id", "product_b_id")
              .agg(F.sum(F.col("ca") * F.col("cb")).cast("bigint").alias("times_bought_together")))
+    known = t.products.select("product_id")
+    for side in ("product_a_id", "product_b_id"):
+        pairs = pairs.join(known.withColumnRenamed("product_id", side), side, "left_semi")
     top = pairs.orderBy(F.col("times_bought_together").desc(), "product_a_id", "product_b_id").limit(n)
     names = t.products.select("product_id", "product_name")
     na = names.select(F.col("product_id").alias("product_a_id"), F.col("product_name").alias("product_a"))

@@ -72,13 +72,8 @@ def _first_rule(*checks: tuple[F.Column, str]) -> F.Column:
     return expr
 
 
-def order_rules(raw_orders: DataFrame) -> DataFrame:
-    """Distinct raw orders, cleaned, with the first rule each breaks (or NULL).
-
-    A conflicting order id keeps one row per distinct raw row, all marked
-    ``duplicate_key``.
-    """
-    orders = distinct_by_key(raw_orders, "order_id")
+def checked_orders(orders: DataFrame) -> DataFrame:
+    """Raw order rows, cleaned, with the first rule each breaks (or NULL) in place of ``key_conflict``."""
     customer = F.when(is_blank("customer_id"), F.lit(UNKNOWN_CUSTOMER)).otherwise(F.col("customer_id"))
     cleaned = with_parsed_order_date(
         orders.withColumn("customer_id", customer), "order_date", "order_date", None)
@@ -91,6 +86,15 @@ def order_rules(raw_orders: DataFrame) -> DataFrame:
     return cleaned.withColumn("rule", rule).drop("key_conflict")
 
 
+def order_rules(raw_orders: DataFrame) -> DataFrame:
+    """Distinct raw orders, cleaned, with the first rule each breaks (or NULL).
+
+    A conflicting order id keeps one row per distinct raw row, all marked
+    ``duplicate_key``.
+    """
+    return checked_orders(distinct_by_key(raw_orders, "order_id"))
+
+
 def customer_rules(raw_customers: DataFrame) -> DataFrame:
     customers = distinct_by_key(raw_customers, "customer_id")
     rule = _first_rule(

@@ -1,51 +1,71 @@
 """Merge a newly arrived batch of raw orders and lines into loaded tables.
 
-The batch goes through the load's rules.  Its loaded orders and lines replace the stored
-ones with the same key or are inserted; both merges are one anti join and a union on the
-key.  Lines whose order is still missing or set aside wait for a later batch.
+Only the rows that a batch changes are returned, so stored tables can keep what they have and
+add them.  Lines whose order is still missing or set aside wait for a later batch.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.operators import loading as L
-from shoplens.schemas import LOADED_TABLES, TABLE_KEYS
+from shoplens.schemas import LOADED_TABLES
 from shoplens.tables import ShopTables
 
+ORDER_COLUMNS = LOADED_TABLES["orders"].fieldNames()
+LINE_COLUMNS = LOADED_TABLES["order_items"].fieldNames()
+
+
+class OrderChanges(NamedTuple):
+    """New and changed rows of a batch, rows set aside, and lines that still lack their order."""
+
+    orders: DataFrame
+    order_items: DataFrame
+    quarantine: DataFrame
+    waiting: DataFrame
+
 
-def merge_order_batch(current: ShopTables, batch_orders: DataFrame, batch_items: DataFrame,
-                      waiting: DataFrame | None = None) -> tuple[ShopTables, DataFrame, DataFrame]:
-    """``(merged tables, quarantine, waiting lines)`` after applying a raw batch to loaded tables.
+def unplaced_lines(raw_items: DataFrame, loaded_items: DataFrame) -> DataFrame:
+    """Raw lines that the load could not place, because their order was missing or set aside."""
+    return (L.distinct_by_key(raw_items.select(*LINE_COLUMNS), "item_id").filter(~F.col("key_conflict"))
+            .select(*LINE_COLUMNS).join(loaded_items.select("item_id"), "item_id", "left_anti"))
 
-    ``waiting`` holds the lines that earlier batches could not place; they are tried again,
-    unless the batch brings the same line anew.
+
+def merge_order_batch(loaded_orders: DataFrame, batch_orders: DataFrame, batch_items: DataFrame,
+                      waiting: DataFrame) -> OrderChanges:
+    """What a raw batch changes in the loaded tables.
+
+    Rows of a batch carry a ``change_id``; the newest counts.  An order whose newest change
+    breaks a rule takes the newest one that does not, or stays as it is stored.  ``waiting``
+    holds the lines that earlier batches could not place; they are tried again.
     """
-    orders = L.order_rules(batch_orders)
-    new_orders = orders.filter(F.col("rule").isNull()).select(*LOADED_TABLES["orders"].fieldNames())
-    set_aside = orders.filter(F.col("rule").isNotNull())
-    state = (current.orders.select("order_id", F.lit(False).alias("_bad"))
-             .unionByName(orders.select("order_id", F.col("rule").isNotNull().alias("_bad")))
-             .groupBy("order_id").agg(F.max("_bad").alias("_bad")))
-    columns = LOADED_TABLES["order_items"].fieldNames()
-    lines = batch_items.select(*columns)
-    if waiting is not None:
-        lines = lines.unionByName(waiting.join(batch_items.select("item_id"), "item_id", "left_anti").select(*columns))
-    items = L.distinct_by_key(lines, "item_id").join(state, "order_id", "left")
-    new_items = items.filter(~F.col("key_conflict") & ~F.col("_bad")).select(*columns)
-    merged = ShopTables(
-        customers=current.customers,
-        products=current.products,
-        orders=current.orders.join(new_orders.select("order_id"), "order_id", "left_anti").unionByName(new_orders),
-        order_items=(current.order_items.join(new_items.select("item_id"), "item_id", "left_anti")
-                     .unionByName(new_items)),
-    )
-    broken = items.filter("_bad is not null and (key_conflict or _bad)").withColumn(
-        "rule", F.when(F.col("key_conflict"), F.lit(L.DUPLICATE_KEY)).otherwise(F.lit(L.ORDER_QUARANTINED)))
-    quarantine = (set_aside.select(F.lit("orders").alias("table_name"), F.col(TABLE_KEYS["orders"]).alias("row_key"), "rule")
-                  .unionByName(broken.select(F.lit("order_items").alias("table_name"),
-                                             F.col(TABLE_KEYS["order_items"]).alias("row_key"), "rule"))
-                  .distinct())
-    still_waiting = items.filter(~F.col("key_conflict") & F.coalesce("_bad", F.lit(True))).select(*columns)
-    return merged, quarantine, still_waiting
+    checked = L.checked_orders(batch_orders.withColumn("key_conflict", F.lit(False)))
+    newest = (checked.groupBy("order_id")
+              .agg(F.max_by(F.struct(*[c for c in ORDER_COLUMNS if c != "order_id"], "rule"),
+                            F.struct(F.col("rule").isNull(), "change_id")).alias("row"))
+              .select("order_id", "row.*"))
+    new_orders = newest.filter("rule is null").select(*ORDER_COLUMNS)
+    broken = (checked.filter("rule is not null")
+              .select(F.lit("orders").alias("table_name"), F.col("order_id").alias("row_key"), "rule").distinct())
+
+    lines = (batch_items.select("change_id", *LINE_COLUMNS)
+             .unionByName(waiting.select(F.lit(0).cast("long").alias("change_id"), *LINE_COLUMNS))
+             .groupBy("item_id")
+             .agg(F.max_by(F.struct(*[c for c in LINE_COLUMNS if c != "item_id"]), "change_id").alias("row"))
+             .select("item_id", "row.*"))
+    # Only the orders that these lines name are looked up among the stored ones.
+    stored = loaded_orders.select("order_id").join(lines.select("order_id").distinct(), "order_id", "left_semi")
+    placed = stored.unionByName(new_orders.select("order_id")).distinct()
+    return OrderChanges(new_orders, lines.join(placed, "order_id", "left_semi").select(*LINE_COLUMNS), broken,
+                        lines.join(placed, "order_id", "left_anti").select(*LINE_COLUMNS))
+
+
+def with_changes(base: DataFrame, changes: DataFrame, key: str) -> DataFrame:
+    """``base`` with each changed row in its newest form; ``changes`` also has ``version``."""
+    others = [c for c in base.columns if c != key]
+    newest = (changes.groupBy(key).agg(F.max_by(F.struct(*others), "version").alias("row"))
+              .select(key, "row.*").select(*base.columns))
+    return base.join(newest.select(key), key, "left_anti").select(*base.columns).unionByName(newest)

@@ -9,6 +9,7 @@ reuse are cached (memory and disk) or written once as staging tables.
 from __future__ import annotations
 
 import traceback
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
@@ -21,12 +22,13 @@ from shoplens.operators import cleaning as C
 from shoplens.operators import insights as I
 from shoplens.operators import loading as L
 from shoplens.operators import quality as QC
-from shoplens.operators.upsert import merge_order_batch
+from shoplens.operators.upsert import merge_order_batch, unplaced_lines, with_changes
 from shoplens.schemas import DEFAULT_AS_OF, LOADED_TABLES, RAW_TABLES, TABLE_KEYS
 from shoplens.session import job_folder
 from shoplens.sources.csv import read_csv, write_csv
-from shoplens.sources.raw import read_raw_csv_tables, read_raw_table, read_raw_tables
-from shoplens.sources.store import read_shop_tables, read_table, stored_row_counts, write_table
+from shoplens.sources.raw import (read_order_batches, read_order_item_batches, read_raw_csv_tables, read_raw_table,
+                                  read_raw_tables)
+from shoplens.sources.store import read_shop_tables, read_table, stored_row_counts, write_shop_tables, write_table
 from shoplens.tables import ShopTables
 
 
@@ -253,34 +255,60 @@ def current_version(spark: SparkSession, root: str) -> int | None:
 
 
 def read_version(spark: SparkSession, root: str, version: int) -> ShopTables:
-    """The tables of one version; customers and products are stored once for all of them."""
-    folder = {"customers": "base", "products": "base", "orders": f"v{version}", "order_items": f"v{version}"}
-    return ShopTables(**{name: read_table(spark, f"{root}/{folder[name]}/{name}", schema)
-                         for name, schema in LOADED_TABLES.items()})
+    """The tables as of one version: the first load with the changes of every batch since."""
+    base = read_shop_tables(spark, f"{root}/base")
+    if not version:
+        return base
+    changed = {}
+    for name in ("orders", "order_items"):
+        changes = [read_table(spark, f"{root}/v{n}/{name}", LOADED_TABLES[name]).withColumn("version", F.lit(n))
+                   for n in range(1, version + 1)]
+        changed[name] = with_changes(base.as_dict()[name], reduce(DataFrame.unionByName, changes), TABLE_KEYS[name])
+    return ShopTables(base.customers, base.products, **changed)
 
 
-def upsert_order_batch(spark: SparkSession, root: str, batch_orders: DataFrame, batch_items: DataFrame,
-                       base: ShopTables | None = None, waiting: DataFrame | None = None) -> ShopTables:
-    """Merge a raw batch into the versioned loaded tables below ``root``.
+def _commit(spark: SparkSession, root: str, version: int) -> None:
+    write_table(spark.createDataFrame([(version,)], "version int"), f"{root}/committed/{version}")
 
-    Version ``n + 1`` is computed from committed version ``n`` and written completely before
-    it gets a marker of its own; markers are never replaced.  A stop at any point therefore
-    leaves version ``n`` current, and a rerun writes version ``n + 1`` again.  The first call
-    starts from the loaded tables ``base`` and the raw lines ``waiting`` for their order.
+
+def start_versions(spark: SparkSession, root: str, raw: ShopTables) -> None:
+    """Load the raw export as version 0 of the tables below ``root``."""
+    write_shop_tables(L.loaded_tables(raw), f"{root}/base")
+    loaded_items = read_shop_tables(spark, f"{root}/base").order_items
+    write_table(unplaced_lines(raw.order_items, loaded_items), f"{root}/v0/waiting")
+    _commit(spark, root, 0)
+
+
+def upsert_order_batch(spark: SparkSession, root: str, batch_orders: DataFrame, batch_items: DataFrame) -> ShopTables:
+    """Merge the next raw batch into the versioned tables below ``root``.
+
+    Version ``n + 1`` stores the new and changed rows alone, and gets a marker of its own once
+    they are written; markers are never replaced.  A stop at any point therefore leaves version
+    ``n`` current, and a rerun writes version ``n + 1`` again.
     """
     version = current_version(spark, root)
-    if version is not None:
-        current, waiting = read_version(spark, root, version), read_table(spark, f"{root}/v{version}/waiting")
-    elif base is not None:
-        current = base
-        for name in ("customers", "products"):
-            write_table(base.as_dict()[name], f"{root}/base/{name}")
-    else:
-        raise ValueError("no committed version below root and no base tables given")
-    target = 0 if version is None else version + 1
-    merged, quarantine, still_waiting = merge_order_batch(current, batch_orders, batch_items, waiting)
-    for name, df in (("orders", merged.orders), ("order_items", merged.order_items),
-                     ("quarantine", quarantine), ("waiting", still_waiting)):
+    if version is None:
+        raise ValueError("no committed version below root; start with the first load")
+    target = version + 1
+    changes = merge_order_batch(read_version(spark, root, version).orders, batch_orders, batch_items,
+                                read_table(spark, f"{root}/v{version}/waiting"))
+    for name, df in changes._asdict().items():
         write_table(df, f"{root}/v{target}/{name}")
-    write_table(spark.createDataFrame([(target,)], "version int"), f"{root}/committed/{target}")
+    _commit(spark, root, target)
     return read_version(spark, root, target)
+
+
+def incremental_order_upsert(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Loaded orders after the export and every batch that followed it.
+
+    Batches are numbered from 1 and merged in turn.  Those merged by an earlier run are not
+    read again, so a rerun continues after a stop or takes in only what has arrived since.
+    """
+    root = job_folder(spark, "incremental_order_upsert", raw_dir)
+    if current_version(spark, root) is None:
+        start_versions(spark, root, read_raw_tables(spark, raw_dir))
+    orders, items = read_order_batches(spark, raw_dir), read_order_item_batches(spark, raw_dir)
+    newest = orders.select("batch_no").unionByName(items.select("batch_no")).agg(F.max("batch_no")).collect()[0][0]
+    for batch in range(current_version(spark, root) + 1, (newest or 0) + 1):
+        upsert_order_batch(spark, root, orders.filter(F.col("batch_no") == batch), items.filter(F.col("batch_no") == batch))
+    return read_version(spark, root, current_version(spark, root)).orders

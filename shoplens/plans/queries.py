@@ -27,8 +27,8 @@ from shoplens.operators import profiles as P
 from shoplens.operators import quality as QC
 from shoplens.operators import reports as R
 from shoplens.operators.loading import loaded_tables
-from shoplens.plans.jobs import (clean_raw_shop_data, deduplicate_raw_orders,
-                                 export_csv_roundtrip, load_shop_tables, refresh_shop_analytics,
+from shoplens.plans.jobs import (clean_raw_shop_data, deduplicate_raw_orders, export_csv_roundtrip,
+                                 incremental_order_upsert, load_shop_tables, refresh_shop_analytics,
                                  sql_over_loaded_tables, table_row_counts)
 from shoplens.session import job_folder
 from shoplens.sources.raw import read_order_batches, read_raw_table, read_raw_tables, read_report_requests

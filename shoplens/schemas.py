@@ -43,6 +43,12 @@ RAW_ORDER_BATCHES = T.StructType([
     *RAW_ORDERS.fields,
 ])
 
+RAW_ORDER_ITEM_BATCHES = T.StructType([
+    T.StructField("change_id", T.LongType()),
+    T.StructField("batch_no", T.IntegerType()),
+    *RAW_ORDER_ITEMS.fields,
+])
+
 RAW_REPORT_REQUESTS = T.StructType([
     T.StructField("request_id", T.LongType()),
     T.StructField("report_type", T.StringType()),

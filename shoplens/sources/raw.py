@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.schemas import RAW_ORDER_BATCHES, RAW_REPORT_REQUESTS, RAW_TABLES
+from shoplens.schemas import RAW_ORDER_BATCHES, RAW_ORDER_ITEM_BATCHES, RAW_REPORT_REQUESTS, RAW_TABLES
 from shoplens.tables import ShopTables
 
 
@@ -36,6 +36,11 @@ def read_order_batches(spark: SparkSession, raw_dir: str) -> DataFrame:
     return spark.read.schema(RAW_ORDER_BATCHES).parquet(f"{raw_dir.rstrip('/')}/shop_order_batches.parquet")
 
 
+def read_order_item_batches(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Order lines that arrived in batches after the export, as stored."""
+    return spark.read.schema(RAW_ORDER_ITEM_BATCHES).parquet(f"{raw_dir.rstrip('/')}/shop_order_item_batches.parquet")
+
+
 def read_raw_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
     """A raw export delivered as a headered CSV file or folder, its columns found by name.
 

@@ -4,54 +4,88 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from shoplens.operators.loading import loaded_tables
+import pytest
+from pyspark.sql import functions as F
+
+from shoplens.operators.loading import checked_orders
 from shoplens.plans import jobs
-from shoplens.schemas import RAW_ORDER_ITEMS, RAW_ORDERS
+from shoplens.schemas import RAW_ORDER_BATCHES, RAW_ORDER_ITEM_BATCHES
+from shoplens.sources.raw import read_order_batches, read_order_item_batches, read_raw_tables
 
 from shop_fixture import raw_shop
 
 
-def _order(number, status="PLACED"):
-    return number, "1", "2025-02-01 10:00:00", status, "NORTH"
+def _order(number, status="PLACED", change=1):
+    return change, 1, number, "1", "2025-02-01 10:00:00", status, "NORTH"
 
 
-def _line(item, order, quantity=1):
-    return item, order, 10, quantity, Decimal("5.00"), Decimal("0.0")
+def _line(item, order, quantity=1, change=1):
+    return change, 1, item, order, 10, quantity, Decimal("5.00"), Decimal("0.0")
 
 
-def _merge(spark, root, orders, lines, **start):
-    t = jobs.upsert_order_batch(spark, root, spark.createDataFrame(orders, RAW_ORDERS),
-                                spark.createDataFrame(lines, RAW_ORDER_ITEMS), **start)
-    return {r.order_id for r in t.orders.collect()}, {r.item_id: r.quantity for r in t.order_items.collect()}
+def _merge(spark, root, orders, lines):
+    t = jobs.upsert_order_batch(spark, root, spark.createDataFrame(orders, RAW_ORDER_BATCHES),
+                                spark.createDataFrame(lines, RAW_ORDER_ITEM_BATCHES))
+    return {r.order_id: r.status for r in t.orders.collect()}, {r.item_id: r.quantity for r in t.order_items.collect()}
 
 
 def test_lines_wait_for_their_order(spark, scratch):
-    raw = raw_shop(spark)
-    base = loaded_tables(raw)
-    first = {r.item_id for r in base.order_items.collect()}
-    early = raw.order_items.join(base.order_items.select("item_id"), "item_id", "left_anti")  # line 7 of order 999
-    orders, lines = _merge(spark, scratch, [_order(200, "LOST")], [_line(20, 200), _line(21, 201), _line(1, 100, 9)],
-                           base=base, waiting=early)
+    jobs.start_versions(spark, scratch, raw_shop(spark))  # line 7 belongs to the missing order 999
+    first = {r.item_id for r in jobs.read_version(spark, scratch, 0).order_items.collect()}
+    orders, lines = _merge(spark, scratch, [_order(200, "LOST")], [_line(20, 200), _line(21, 201), _line(1, 100, 9)])
     assert 200 not in orders and set(lines) == first and lines[1] == 9
     orders, lines = _merge(spark, scratch, [_order(200), _order(201), _order(999)], [_line(21, 201, 4)])
-    assert {200, 201, 999} <= orders
+    assert {200, 201, 999} <= set(orders)
     assert set(lines) == first | {7, 20, 21} and lines[21] == 4
 
 
+def test_newest_usable_change_counts(spark, scratch):
+    jobs.start_versions(spark, scratch, raw_shop(spark))
+    orders, lines = _merge(spark, scratch, [_order(200, "PLACED", 1), _order(200, "SHIPPED", 2), _order(200, "LOST", 3)],
+                           [_line(20, 200, 5, 2), _line(20, 200, 4, 1), _line(20, 200, 5, 2)])
+    assert orders[200] == "SHIPPED" and lines[20] == 5
+    orders, lines = _merge(spark, scratch, [_order(200, "LOST", 4)], [_line(22, 200, 1, 5)])
+    assert orders[200] == "SHIPPED" and {20, 22} <= set(lines)  # a broken change leaves the order as it is
+
+
+def test_only_changed_rows_are_written(spark, scratch):
+    jobs.start_versions(spark, scratch, raw_shop(spark))
+    _merge(spark, scratch, [_order(200)], [_line(20, 200)])
+    assert [r.order_id for r in spark.read.parquet(f"{scratch}/v1/orders").collect()] == [200]
+    assert [r.item_id for r in spark.read.parquet(f"{scratch}/v1/order_items").collect()] == [20]
+
+
 def test_stop_before_commit_keeps_the_last_version(spark, scratch, monkeypatch):
-    _merge(spark, scratch, [_order(200)], [_line(20, 200)], base=loaded_tables(raw_shop(spark)))
+    jobs.start_versions(spark, scratch, raw_shop(spark))
+    _merge(spark, scratch, [_order(200)], [_line(20, 200)])
     write = jobs.write_table
-    for stop in ("/v1/orders", "/v1/order_items", "/v1/waiting", "/committed/1"):
+    for stop in ("/v2/orders", "/v2/order_items", "/v2/waiting", "/committed/2"):
         def failing(df, path, stop=stop):
             if path.endswith(stop):
                 raise RuntimeError("stopped")
             write(df, path)
         monkeypatch.setattr(jobs, "write_table", failing)
-        try:
+        with pytest.raises(RuntimeError):
             _merge(spark, scratch, [_order(201)], [_line(21, 201)])
-        except RuntimeError:
-            pass
-        assert jobs.current_version(spark, scratch) == 0
+        assert jobs.current_version(spark, scratch) == 1
     monkeypatch.setattr(jobs, "write_table", write)
     orders, lines = _merge(spark, scratch, [_order(201)], [_line(21, 201)])
-    assert {200, 201} <= orders and {20, 21} <= set(lines)
+    assert {200, 201} <= set(orders) and {20, 21} <= set(lines)
+
+
+def test_all_batches_give_each_order_its_newest_usable_row(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    got = {r.order_id: tuple(r) for r in jobs.incremental_order_upsert(spark, folder).collect()}
+    raw = read_raw_tables(spark, folder)
+    expected = {r.order_id: tuple(r) for r in jobs.L.loaded_tables(raw).orders.collect()}
+    changes = checked_orders(read_order_batches(spark, folder).withColumn("key_conflict", F.lit(False)))
+    columns = raw.orders.columns
+    for r in sorted(changes.filter("rule is null").collect(), key=lambda r: r.change_id):
+        expected[r.order_id] = tuple(r[c] for c in columns)
+    assert got == expected
+    root = jobs.job_folder(spark, "incremental_order_upsert", folder)
+    merged = jobs.read_version(spark, root, jobs.current_version(spark, root)).order_items.collect()
+    newest = {r.item_id: tuple(r) for r in raw.order_items.collect()}
+    for r in sorted(read_order_item_batches(spark, folder).collect(), key=lambda r: r.change_id):
+        newest[r.item_id] = tuple(r)[2:]
+    assert {r.item_id: tuple(r) for r in merged} == {i: row for i, row in newest.items() if row[1] in expected}
