@@ -21,12 +21,20 @@ from pyspark.sql import functions as F
 
 from shoplens.functions import as_timestamp, line_revenue, seconds_between
 from shoplens.functions.money import REVENUE_SUM_TYPE
-from shoplens.operators.analyses import known_orders, order_revenue
+from shoplens.operators.analyses import join_products, known_orders, order_revenue
 from shoplens.operators.mining import baskets, co_purchase_links
 from shoplens.schemas import DEFAULT_AS_OF
+from shoplens.session import run_folder
 from shoplens.tables import ShopTables
 
 
+def _stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to the shared folder, for fits that read it many times."""
+    folder = run_folder(df.sparkSession, name)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def _days_between(earlier, later) -> F.Column:
     return seconds_between(earlier, later) / F.lit(86400.0)
 
@@ -65,7 +73,7 @@ def customer_spend_segments(t: ShopTables, k: int = 4, seed: int = 7) -> DataFra
     Features are log-scaled where long-tailed and standardised; KMeans (k-means||)
     finds ``k`` segments, numbered 1..k by descending mean revenue.
     """
-    feats = customer_features(t)
+    feats = _stored(customer_features(t), "segment-features")
     longest = feats.agg(F.max("mean_gap_days")).scalar()
     prepared = feats.select(
         "*",
@@ -133,7 +141,8 @@ def churn_risk_model(t: ShopTables, as_of: str = DEFAULT_AS_OF, horizon_days: in
     """
     now = dt.datetime.fromisoformat(as_of)
     horizon = dt.timedelta(days=horizon_days)
-    train = _churn_frame(t, now - 2 * horizon, horizon_days)
+    t = ShopTables(t.customers, t.products, _stored(known_orders(t), "churn-orders"), _stored(t.order_items, "churn-lines"))
+    train = _stored(_churn_frame(t, now - 2 * horizon, horizon_days), "churn-features")
     check = _churn_frame(t, now - horizon, horizon_days)
     model = _logistic(_CHURN_INPUTS).fit(train)
     auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction") \
@@ -150,9 +159,8 @@ def churn_risk_model(t: ShopTables, as_of: str = DEFAULT_AS_OF, horizon_days: in
 # ---------------------------------------------------------------- return risk
 
 def _line_frame(t: ShopTables) -> DataFrame:
-    lines = (t.order_items
-             .join(t.orders.select("order_id", "order_date", "region_code"), "order_id")
-             .join(t.products.select("product_id", "category", "cost_price"), "product_id", "left"))
+    lines = t.order_items.join(t.orders.select("order_id", "order_date", "region_code"), "order_id")
+    lines = join_products(lines, t.products.select("product_id", "category", "cost_price"), "left")
     return lines.select(
         "item_id", "order_date",
         F.log1p(F.col("unit_price").cast("double")).alias("log_price"),
@@ -171,7 +179,7 @@ def return_risk_model(t: ShopTables, as_of: str = DEFAULT_AS_OF, holdout_days: i
     held out to check it (``holdout_auc``).  Every line is scored.
     """
     cutoff = as_timestamp((dt.datetime.fromisoformat(as_of) - dt.timedelta(days=holdout_days)).isoformat(sep=" "))
-    lines = _line_frame(t)
+    lines = _stored(_line_frame(t), "return-features")
     model = _logistic(["log_price", "discount", "log_cost", "month"], ["category", "region_code"]) \
         .fit(lines.filter(F.col("order_date") < cutoff))
     held = model.transform(lines.filter(F.col("order_date") >= cutoff))
@@ -183,36 +191,49 @@ def return_risk_model(t: ShopTables, as_of: str = DEFAULT_AS_OF, holdout_days: i
 
 # ---------------------------------------------------------------- forecast
 
-def monthly_revenue_forecast(t: ShopTables, as_of: str = DEFAULT_AS_OF, horizon: int = 3) -> DataFrame:
+def monthly_revenue_forecast(t: ShopTables, as_of: str = DEFAULT_AS_OF, horizon: int = 3,
+                             full_share: float = 0.1) -> DataFrame:
     """Revenue of the next ``horizon`` months per region and category from a linear trend.
 
-    Each series (region, category) is the monthly revenue of the months before
-    ``as_of``; slope and intercept are the least-squares fit, computed from five
-    sums per series, so fitting is one aggregate however many series there are.
+    The history is every whole month before ``as_of``, from the first one with at least
+    ``full_share`` of the busiest month's lines; what precedes it are stragglers of months that
+    were not exported.  A month without sales counts as zero.  ``holdout_error`` is the error of
+    the same trend without the last ``horizon`` months, as a share of what they sold.
     """
     now = dt.datetime.fromisoformat(as_of)
-    first_month = now.year * 12 + (now.month - 1)
-    lines = (t.order_items.select("order_id", "product_id", line_revenue().alias("revenue"))
-             .join(t.products.select("product_id", "category"), "product_id")
-             .join(t.orders.filter(F.col("order_date") < as_timestamp(as_of))
-                   .select("order_id", "region_code",
-                           (F.year("order_date") * 12 + F.month("order_date") - 1).alias("m")), "order_id"))
-    monthly = (lines.groupBy("region_code", "category", "m")
-               .agg(F.sum("revenue").cast("double").alias("y")))
-    x = F.col("m").cast("double")
-    fit = (monthly.groupBy("region_code", "category")
-           .agg(F.count(F.lit(1)).alias("n"), F.sum(x).alias("sx"), F.sum(F.col("y")).alias("sy"),
-                F.sum(x * x).alias("sxx"), F.sum(x * F.col("y")).alias("sxy")))
-    denominator = F.col("n") * F.col("sxx") - F.col("sx") * F.col("sx")
-    slope = F.when(denominator != 0, (F.col("n") * F.col("sxy") - F.col("sx") * F.col("sy")) / denominator) \
-             .otherwise(F.lit(0.0))
-    fitted = fit.select("region_code", "category", "n", slope.alias("slope"),
-                        ((F.col("sy") - slope * F.col("sx")) / F.col("n")).alias("intercept"))
-    ahead = fitted.select("*", F.explode(F.sequence(F.lit(first_month), F.lit(first_month + horizon - 1))).alias("m"))
+    this_month = now.year * 12 + now.month - 1
+    month = F.year("order_date") * 12 + F.month("order_date") - 1
+    orders = t.orders.select("order_id", "region_code", month.alias("m")).filter(F.col("m") < this_month)
+    per_product = (t.order_items.select("order_id", "product_id", line_revenue().alias("revenue")).join(orders, "order_id")
+                   .groupBy("region_code", "product_id", "m")
+                   .agg(F.sum("revenue").cast(REVENUE_SUM_TYPE).alias("revenue"), F.count(F.lit(1)).alias("lines")))
+    monthly = _stored(per_product.join(t.products.select("product_id", "category"), "product_id")
+                      .groupBy("region_code", "category", "m")
+                      .agg(F.sum("revenue").cast("double").alias("revenue"), F.sum("lines").alias("lines")), "monthly-revenue")
+    lines = dict(monthly.groupBy("m").agg(F.sum("lines")).collect())  # one row per calendar month
+    first = min((m for m, n in lines.items() if n >= full_share * max(lines.values())), default=this_month - 1)
+
+    series = monthly.select("region_code", "category").distinct()
+    months = F.explode(F.sequence(F.lit(first), F.lit(this_month - 1)))
+    history = (series.withColumn("m", months).join(monthly.drop("lines"), ["region_code", "category", "m"], "left")
+               .select("region_code", "category", (F.col("m") - first).cast("double").alias("x"),
+                       F.coalesce("revenue", F.lit(0.0)).alias("y")))
+    held = F.col("x") >= this_month - first - horizon
+    early = F.when(~held, F.col("y"))
+    fit = history.groupBy("region_code", "category").agg(
+        F.count(F.lit(1)).alias("history_months"),
+        F.coalesce(F.regr_slope("y", "x"), F.lit(0.0)).alias("slope"),
+        F.coalesce(F.regr_intercept("y", "x"), F.avg("y")).alias("intercept"),
+        F.regr_slope(early, "x").alias("early_slope"), F.regr_intercept(early, "x").alias("early_intercept"))
+    missed = F.abs(F.col("early_intercept") + F.col("early_slope") * F.col("x") - F.col("y"))
+    error = (history.filter(held).join(fit, ["region_code", "category"]).groupBy("region_code", "category")
+             .agg(F.round(F.try_divide(F.sum(missed), F.sum(F.abs("y"))), 4).alias("holdout_error")))
+    ahead = fit.join(error, ["region_code", "category"]).withColumn(
+        "m", F.explode(F.sequence(F.lit(this_month), F.lit(this_month + horizon - 1))))
     month_text = F.format_string("%04d-%02d", F.floor(F.col("m") / 12), F.col("m") % 12 + 1)
     return ahead.select("region_code", "category", month_text.alias("month"),
-                        F.round(F.col("intercept") + F.col("slope") * F.col("m"), 2).alias("forecast_revenue"),
-                        F.col("n").cast("bigint").alias("history_months"))
+                        F.round(F.col("intercept") + F.col("slope") * (F.col("m") - first), 2).alias("forecast_revenue"),
+                        "history_months", "holdout_error")
 
 
 # ---------------------------------------------------------------- recommendations

@@ -1,6 +1,6 @@
 """Named jobs over a folder of raw shop exports.
 
-Every function here takes ``(spark, raw_dir)``: it reads the raw tables from
+Every function here takes ``(spark, raw_dir)`` and the job's own parameters: it reads the raw tables from
 ``raw_dir``, runs the load's cleaning and rules as a lazy plan, and returns the
 job's result as a DataFrame.  Jobs that must store tables write them below the
 session's shared checkpoint folder.
@@ -30,6 +30,7 @@ from shoplens.operators.loading import loaded_tables
 from shoplens.plans.jobs import (clean_raw_shop_data, deduplicate_raw_orders, export_csv_roundtrip,
                                  incremental_order_upsert, load_shop_tables, refresh_shop_analytics,
                                  sql_over_loaded_tables, table_row_counts)
+from shoplens.schemas import DEFAULT_AS_OF
 from shoplens.session import job_folder
 from shoplens.sources.raw import read_order_batches, read_raw_table, read_raw_tables, read_report_requests
 from shoplens.sources.store import read_table, write_table
@@ -54,16 +55,17 @@ def revenue_by_category(spark: SparkSession, raw_dir: str) -> DataFrame:
     return A.revenue_by_category(loaded(spark, raw_dir))
 
 
-def top_customers(spark: SparkSession, raw_dir: str) -> DataFrame:
+def top_customers(spark: SparkSession, raw_dir: str, n: int = 10) -> DataFrame:
     """``rank, customer_id, total_order_value`` of the n known customers with most revenue. Runs on
     the loaded tables built from the raw exports."""
-    return A.top_customers(loaded(spark, raw_dir))
+    return A.top_customers(loaded(spark, raw_dir), n=n)
 
 
-def monthly_order_counts(spark: SparkSession, raw_dir: str) -> DataFrame:
+def monthly_order_counts(spark: SparkSession, raw_dir: str,
+                         as_of: str = DEFAULT_AS_OF, months: int = 12) -> DataFrame:
     """``order_month, order_count`` from midnight ``months`` months before ``as_of`` on. Runs on
     the loaded tables built from the raw exports."""
-    return A.monthly_order_counts(loaded(spark, raw_dir))
+    return A.monthly_order_counts(loaded(spark, raw_dir), as_of=as_of, months=months)
 
 
 def never_delivered_customers(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -96,16 +98,16 @@ def product_rank_in_category(spark: SparkSession, raw_dir: str) -> DataFrame:
     return A.product_rank_in_category(loaded(spark, raw_dir))
 
 
-def order_gap_risk(spark: SparkSession, raw_dir: str) -> DataFrame:
+def order_gap_risk(spark: SparkSession, raw_dir: str, days: int = 30) -> DataFrame:
     """Gaps between each known customer's consecutive orders and the customer's risk flag. Runs on
     the loaded tables built from the raw exports."""
-    return A.order_gap_risk(loaded(spark, raw_dir))
+    return A.order_gap_risk(loaded(spark, raw_dir), days=days)
 
 
-def monthly_spend_bands(spark: SparkSession, raw_dir: str) -> DataFrame:
+def monthly_spend_bands(spark: SparkSession, raw_dir: str, high: int = 10000, medium: int = 5000) -> DataFrame:
     """Known customers per month and spend band (High > high, Medium >= medium, else Low). Runs on
     the loaded tables built from the raw exports."""
-    return A.monthly_spend_bands(loaded(spark, raw_dir))
+    return A.monthly_spend_bands(loaded(spark, raw_dir), high=high, medium=medium)
 
 
 def customer_value_quartiles(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -132,16 +134,16 @@ def cumulative_customer_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:
     return A.cumulative_customer_revenue(loaded(spark, raw_dir))
 
 
-def cohort_retention(spark: SparkSession, raw_dir: str) -> DataFrame:
+def cohort_retention(spark: SparkSession, raw_dir: str, max_offset: int = 3) -> DataFrame:
     """Registration-month cohorts with the share of customers ordering 0..max_offset months later.
     Runs on the loaded tables built from the raw exports."""
-    return A.cohort_retention(loaded(spark, raw_dir))
+    return A.cohort_retention(loaded(spark, raw_dir), max_offset=max_offset)
 
 
-def bought_together(spark: SparkSession, raw_dir: str) -> DataFrame:
+def bought_together(spark: SparkSession, raw_dir: str, n: int = 50) -> DataFrame:
     """The n product pairs most often on the same order, counting pairs of lines. Runs on the
     loaded tables built from the raw exports."""
-    return A.bought_together(loaded(spark, raw_dir))
+    return A.bought_together(loaded(spark, raw_dir), n=n)
 
 
 # ---------------------------------------------------------------- cleaning and checks
@@ -202,16 +204,16 @@ def clip_excess_discounts(spark: SparkSession, raw_dir: str) -> DataFrame:
     return QC.clip_excess_discounts(read_raw_table(spark, raw_dir, "order_items"))
 
 
-def future_orders(spark: SparkSession, raw_dir: str) -> DataFrame:
+def future_orders(spark: SparkSession, raw_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Raw order rows whose parsed date is strictly after ``as_of`` (repeats kept). Runs on the raw
     exports as stored."""
-    return QC.future_orders(read_raw_table(spark, raw_dir, "orders"))
+    return QC.future_orders(read_raw_table(spark, raw_dir, "orders"), as_of=as_of)
 
 
-def edge_case_checks(spark: SparkSession, raw_dir: str) -> DataFrame:
+def edge_case_checks(spark: SparkSession, raw_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """``check, offending_rows`` for the four edge rules, over raw rows with repeats. Runs on the
     raw exports as stored."""
-    return QC.edge_case_checks(read_raw_tables(spark, raw_dir))
+    return QC.edge_case_checks(read_raw_tables(spark, raw_dir), as_of=as_of)
 
 
 def load_quarantine(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -229,34 +231,36 @@ REPORT_START, REPORT_END = "2025-03-01", "2025-03-31"
 SERIES_GRAIN, SERIES_START, SERIES_END = "weekly", "2025-01-01", "2025-06-30"
 
 
-def period_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
+def period_summary(spark: SparkSession, raw_dir: str, start: str = REPORT_START, end: str = REPORT_END) -> DataFrame:
     """One row of orders, revenue and distinct customers for ``start``..``end`` (whole days). Runs
     on the loaded tables built from the raw exports."""
-    return R.period_summary(loaded(spark, raw_dir), REPORT_START, REPORT_END)
+    return R.period_summary(loaded(spark, raw_dir), start, end)
 
 
-def period_top_products(spark: SparkSession, raw_dir: str) -> DataFrame:
+def period_top_products(spark: SparkSession, raw_dir: str, start: str = REPORT_START, end: str = REPORT_END) -> DataFrame:
     """``rank, product_id, product_name, revenue`` of the n best products of the range. Runs on the
     loaded tables built from the raw exports."""
-    return R.period_top_products(loaded(spark, raw_dir), REPORT_START, REPORT_END)
+    return R.period_top_products(loaded(spark, raw_dir), start, end)
 
 
-def period_comparison(spark: SparkSession, raw_dir: str) -> DataFrame:
+def period_comparison(spark: SparkSession, raw_dir: str, start: str = REPORT_START, end: str = REPORT_END) -> DataFrame:
     """``metric, current, previous, change_percent`` for orders, revenue and customers. Runs on the
     loaded tables built from the raw exports."""
-    return R.period_comparison(loaded(spark, raw_dir), REPORT_START, REPORT_END)
+    return R.period_comparison(loaded(spark, raw_dir), start, end)
 
 
-def period_report(spark: SparkSession, raw_dir: str) -> DataFrame:
+def period_report(spark: SparkSession, raw_dir: str, report_type: str = "monthly", start: str = REPORT_START,
+                  end: str = REPORT_END) -> DataFrame:
     """One report row: totals, top product names and signed changes against the previous range.
     Runs on the loaded tables built from the raw exports."""
-    return R.period_report(loaded(spark, raw_dir), "monthly", REPORT_START, REPORT_END)
+    return R.period_report(loaded(spark, raw_dir), report_type, start, end)
 
 
-def period_reports(spark: SparkSession, raw_dir: str) -> DataFrame:
+def period_reports(spark: SparkSession, raw_dir: str, grain: str = SERIES_GRAIN, start: str = SERIES_START,
+                   end: str = SERIES_END) -> DataFrame:
     """Totals and changes for every day, Monday week or month of the range (buckets clipped). Runs
     on the loaded tables built from the raw exports."""
-    return R.period_reports(loaded(spark, raw_dir), SERIES_GRAIN, SERIES_START, SERIES_END)
+    return R.period_reports(loaded(spark, raw_dir), grain, start, end)
 
 
 def answer_report_requests(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -300,85 +304,97 @@ def customer_risk_by_quartile(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- test-data defects
 
-def corrupt_emails(spark: SparkSession, raw_dir: str) -> DataFrame:
+def corrupt_emails(spark: SparkSession, raw_dir: str,
+                   modulus: int = 300, drop_at_below: int = 4, drop_domain_below: int = 6) -> DataFrame:
     """Remove every '@' where ``id % modulus < drop_at_below``; keep only the local part and '@'
     where it is below ``drop_domain_below``. NULL emails and other rows are unchanged. Runs on
     the raw exports as stored."""
-    return D.corrupt_emails(read_raw_table(spark, raw_dir, "customers"))
+    return D.corrupt_emails(read_raw_table(spark, raw_dir, "customers"),
+                            modulus=modulus, drop_at_below=drop_at_below, drop_domain_below=drop_domain_below)
 
 
-def corrupt_product_names(spark: SparkSession, raw_dir: str) -> DataFrame:
+def corrupt_product_names(spark: SparkSession, raw_dir: str, modulus: int = 20) -> DataFrame:
     """Pad and upper-case names where ``id % modulus`` is 0 or 1, pad and lower-case where it is 2,
     lower-case only where it is 3. NULL names stay NULL. Runs on the raw exports as stored."""
-    return D.corrupt_product_names(read_raw_table(spark, raw_dir, "products"))
+    return D.corrupt_product_names(read_raw_table(spark, raw_dir, "products"), modulus=modulus)
 
 
-def corrupt_orders(spark: SparkSession, raw_dir: str) -> DataFrame:
+def corrupt_orders(spark: SparkSession, raw_dir: str,
+                   customer_modulus: int = 20, date_modulus: int = 25) -> DataFrame:
     """Drop the customer where ``order_id % customer_modulus == 0``; rewrite a readable
     ``yyyy-MM-dd HH:mm:ss`` date as ``dd-MM-yyyy`` where ``order_id % date_modulus`` is 1 or 2.
     Runs on the raw exports as stored."""
-    return D.corrupt_orders(read_raw_table(spark, raw_dir, "orders"))
+    return D.corrupt_orders(read_raw_table(spark, raw_dir, "orders"),
+                            customer_modulus=customer_modulus, date_modulus=date_modulus)
 
 
-def corrupt_order_items(spark: SparkSession, raw_dir: str) -> DataFrame:
+def corrupt_order_items(spark: SparkSession, raw_dir: str,
+                        offset: int = D.ORPHAN_OFFSET, return_modulus: int = 100, return_below: int = 3,
+                        orphan_modulus: int = 331) -> DataFrame:
     """Negate the quantity where ``item_id % return_modulus < return_below``; add ``offset`` to the
     order id where ``item_id % orphan_modulus == 0`` (the offset must exceed every id). Runs on
     the raw exports as stored."""
-    return D.corrupt_order_items(read_raw_table(spark, raw_dir, "order_items"))
+    return D.corrupt_order_items(read_raw_table(spark, raw_dir, "order_items"),
+                                 offset=offset, return_modulus=return_modulus, return_below=return_below,
+                                 orphan_modulus=orphan_modulus)
 
 
 # ---------------------------------------------------------------- sketches
 
-def approx_monthly_unique_customers(spark: SparkSession, raw_dir: str) -> DataFrame:
+def approx_monthly_unique_customers(spark: SparkSession, raw_dir: str, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct known customers per order month (HyperLogLog++, ``rsd`` standard error).
     Runs on the loaded tables built from the raw exports."""
-    return X.approx_monthly_unique_customers(loaded(spark, raw_dir))
+    return X.approx_monthly_unique_customers(loaded(spark, raw_dir), rsd=rsd)
 
 
-def approx_customer_value_quantiles(spark: SparkSession, raw_dir: str) -> DataFrame:
+def approx_customer_value_quantiles(spark: SparkSession, raw_dir: str,
+                                    quantiles: tuple[float, ...] = X.QUARTILES, accuracy: int = 10000) -> DataFrame:
     """Approximate quantiles of known customers' lifetime revenue. Runs on the loaded tables built
     from the raw exports."""
-    return X.approx_customer_value_quantiles(loaded(spark, raw_dir))
+    return X.approx_customer_value_quantiles(loaded(spark, raw_dir), quantiles=quantiles, accuracy=accuracy)
 
 
-def approx_product_heavy_hitters(spark: SparkSession, raw_dir: str) -> DataFrame:
+def approx_product_heavy_hitters(spark: SparkSession, raw_dir: str, share: float = 0.01) -> DataFrame:
     """Products with at least ``share`` of all units bought, with their unit counts. Runs on the
     loaded tables built from the raw exports."""
-    return X.approx_product_heavy_hitters(loaded(spark, raw_dir))
+    return X.approx_product_heavy_hitters(loaded(spark, raw_dir), share=share)
 
 
 # ---------------------------------------------------------------- basket mining
 
-def frequent_itemsets(spark: SparkSession, raw_dir: str) -> DataFrame:
+def frequent_itemsets(spark: SparkSession, raw_dir: str,
+                      min_support: float = 0.002, max_size: int | None = None) -> DataFrame:
     """Every set of two or more products found in at least ``ceil(min_support * N)`` baskets. Runs
     on the loaded tables built from the raw exports."""
-    return M.frequent_itemsets(loaded(spark, raw_dir))
+    return M.frequent_itemsets(loaded(spark, raw_dir), min_support=min_support, max_size=max_size)
 
 
-def product_affinity_clusters(spark: SparkSession, raw_dir: str) -> DataFrame:
+def product_affinity_clusters(spark: SparkSession, raw_dir: str, k: int = 3) -> DataFrame:
     """Products linked by at least ``k`` common orders, grouped into connected clusters. Runs on
     the loaded tables built from the raw exports."""
-    return M.product_affinity_clusters(loaded(spark, raw_dir))
+    return M.product_affinity_clusters(loaded(spark, raw_dir), k=k)
 
 
 # ---------------------------------------------------------------- streaming jobs
 
-def stream_clean_orders(spark: SparkSession, raw_dir: str) -> DataFrame:
+def stream_clean_orders(spark: SparkSession, raw_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep a cleaned, deduplicated orders table current from arriving order files. Reads the raw
     export files as streams."""
-    return S.stream_clean_orders(spark, raw_dir)
+    return S.stream_clean_orders(spark, raw_dir, max_files_per_trigger=max_files_per_trigger)
 
 
-def stream_future_order_alerts(spark: SparkSession, raw_dir: str) -> DataFrame:
+def stream_future_order_alerts(spark: SparkSession, raw_dir: str,
+                               as_of: str = DEFAULT_AS_OF, max_files_per_trigger: int | None = None) -> DataFrame:
     """Append an alert for every arriving order dated after ``as_of`` (fixed for the run). Reads
     the raw export files as streams."""
-    return S.stream_future_order_alerts(spark, raw_dir)
+    return S.stream_future_order_alerts(spark, raw_dir, as_of=as_of, max_files_per_trigger=max_files_per_trigger)
 
 
-def stream_hourly_order_counts(spark: SparkSession, raw_dir: str) -> DataFrame:
+def stream_hourly_order_counts(spark: SparkSession, raw_dir: str,
+                               as_of: str = DEFAULT_AS_OF, max_files_per_trigger: int | None = None) -> DataFrame:
     """Orders per hour of order time, updated as rows arrive up to 120 days late. Reads the raw
     export files as streams."""
-    return S.stream_hourly_order_counts(spark, raw_dir)
+    return S.stream_hourly_order_counts(spark, raw_dir, as_of=as_of, max_files_per_trigger=max_files_per_trigger)
 
 
 def stream_orphan_items(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -407,42 +423,45 @@ def stream_daily_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- models
 
-def customer_spend_segments(spark: SparkSession, raw_dir: str) -> DataFrame:
+def customer_spend_segments(spark: SparkSession, raw_dir: str, k: int = 4) -> DataFrame:
     """Cluster known customers by revenue, order count, mean gap and return share. Runs on the
     loaded tables built from the raw exports."""
-    return MD.customer_spend_segments(loaded(spark, raw_dir))
+    return MD.customer_spend_segments(loaded(spark, raw_dir), k=k)
 
 
-def churn_risk_model(spark: SparkSession, raw_dir: str) -> DataFrame:
+def churn_risk_model(spark: SparkSession, raw_dir: str,
+                     as_of: str = DEFAULT_AS_OF, horizon_days: int = 90) -> DataFrame:
     """Chance that each known customer places no order in the ``horizon_days`` after ``as_of``.
     Runs on the loaded tables built from the raw exports."""
-    return MD.churn_risk_model(loaded(spark, raw_dir))
+    return MD.churn_risk_model(loaded(spark, raw_dir), as_of=as_of, horizon_days=horizon_days)
 
 
-def return_risk_model(spark: SparkSession, raw_dir: str) -> DataFrame:
+def return_risk_model(spark: SparkSession, raw_dir: str,
+                      as_of: str = DEFAULT_AS_OF, holdout_days: int = 180) -> DataFrame:
     """Chance that each loaded line is a return, learned from lines with negative quantities. Runs
     on the loaded tables built from the raw exports."""
-    return MD.return_risk_model(loaded(spark, raw_dir))
+    return MD.return_risk_model(loaded(spark, raw_dir), as_of=as_of, holdout_days=holdout_days)
 
 
-def monthly_revenue_forecast(spark: SparkSession, raw_dir: str) -> DataFrame:
+def monthly_revenue_forecast(spark: SparkSession, raw_dir: str,
+                             as_of: str = DEFAULT_AS_OF, horizon: int = 3, full_share: float = 0.1) -> DataFrame:
     """Revenue of the next ``horizon`` months per region and category from a linear trend. Runs on
     the loaded tables built from the raw exports."""
-    return MD.monthly_revenue_forecast(loaded(spark, raw_dir))
+    return MD.monthly_revenue_forecast(loaded(spark, raw_dir), as_of=as_of, horizon=horizon, full_share=full_share)
 
 
-def product_recommendations(spark: SparkSession, raw_dir: str) -> DataFrame:
+def product_recommendations(spark: SparkSession, raw_dir: str, k: int = 1, n: int = 5) -> DataFrame:
     """Up to ``n`` products per known customer, scored by co-purchase with what they bought. Runs
     on the loaded tables built from the raw exports."""
-    return MD.product_recommendations(loaded(spark, raw_dir))
+    return MD.product_recommendations(loaded(spark, raw_dir), k=k, n=n)
 
 
 # ---------------------------------------------------------------- further sales views
 
-def rfm_scores(spark: SparkSession, raw_dir: str) -> DataFrame:
+def rfm_scores(spark: SparkSession, raw_dir: str, as_of: str = DEFAULT_AS_OF, tiles: int = 5) -> DataFrame:
     """Recency, frequency and monetary scores (1 to ``tiles``, higher is better) per known
     customer. Runs on the loaded tables built from the raw exports."""
-    return I.rfm_scores(loaded(spark, raw_dir))
+    return I.rfm_scores(loaded(spark, raw_dir), as_of=as_of, tiles=tiles)
 
 
 def discount_impact_by_category(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -468,9 +487,9 @@ def product_margins(spark: SparkSession, raw_dir: str) -> DataFrame:
     return I.product_margins(loaded(spark, raw_dir))
 
 
-def repeat_purchase_rate(spark: SparkSession, raw_dir: str) -> DataFrame:
+def repeat_purchase_rate(spark: SparkSession, raw_dir: str, days: tuple[int, ...] = (30, 60, 90)) -> DataFrame:
     """Share of each first-order month's customers who order again within 30, 60 and 90 days."""
-    return I.repeat_purchase_rate(loaded(spark, raw_dir))
+    return I.repeat_purchase_rate(loaded(spark, raw_dir), days=days)
 
 
 def order_version_history(spark: SparkSession, raw_dir: str) -> DataFrame:

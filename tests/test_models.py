@@ -18,18 +18,32 @@ from shoplens.tables import ShopTables
 from shop_fixture import raw_shop
 
 
-def test_forecast_follows_an_exact_trend(spark):
-    # one region and category; revenue grows by 100 a month from 1000 (made-up amounts)
-    months = [dt.datetime(2025, m, 15) for m in range(1, 13)]
-    orders = [(i + 1, "1", d.strftime("%Y-%m-%d %H:%M:%S"), "DELIVERED", "METRO") for i, d in enumerate(months)]
-    items = [(i + 1, i + 1, 1, 1, Decimal(1000 + 100 * i), Decimal("0.0")) for i in range(12)]
-    raw = ShopTables(
+def _monthly_sales(spark, sales):
+    """A shop with one order per month; ``sales`` has made-up amounts by month."""
+    orders = [(i + 1, "1", f"{m}-15 12:00:00", "DELIVERED", "METRO") for i, m in enumerate(sales)]
+    items = [(100 * i + j, i + 1, 1, 1, Decimal(amount) / lines, Decimal("0.0"))
+             for i, (amount, lines) in enumerate(sales.values()) for j in range(lines)]
+    return loaded_tables(ShopTables(
         spark.createDataFrame([(1, "A", "a@b.c", dt.datetime(2024, 1, 1), "VIP")], RAW_CUSTOMERS),
         spark.createDataFrame([(1, "Kettle", "Home", "Kitchen", Decimal("1.00"))], RAW_PRODUCTS),
-        spark.createDataFrame(orders, RAW_ORDERS), spark.createDataFrame(items, RAW_ORDER_ITEMS))
-    got = MD.monthly_revenue_forecast(loaded_tables(raw), as_of="2026-01-01 00:00:00").orderBy("month").collect()
-    assert [(r.month, r.forecast_revenue, r.history_months) for r in got] == [
-        ("2026-01", 2200.0, 12), ("2026-02", 2300.0, 12), ("2026-03", 2400.0, 12)]
+        spark.createDataFrame(orders, RAW_ORDERS), spark.createDataFrame(items, RAW_ORDER_ITEMS)))
+
+
+def test_forecast_follows_an_exact_trend(spark):
+    # revenue grows by 100 a month from 1000
+    t = _monthly_sales(spark, {f"2025-{m:02d}": (900 + 100 * m, 1) for m in range(1, 13)})
+    got = MD.monthly_revenue_forecast(t, as_of="2026-01-01 00:00:00").orderBy("month").collect()
+    assert [(r.month, r.forecast_revenue, r.history_months, r.holdout_error) for r in got] == [
+        ("2026-01", 2200.0, 12, 0.0), ("2026-02", 2300.0, 12, 0.0), ("2026-03", 2400.0, 12, 0.0)]
+
+
+def test_forecast_skips_partial_months_and_counts_empty_ones(spark):
+    # a lone straggler in 2024-12, nothing in March, and a begun month that is not over
+    t = _monthly_sales(spark, {"2024-12": (1, 1), "2025-01": (200, 20), "2025-02": (200, 20), "2025-04": (200, 20),
+                               "2025-05": (9000, 20)})
+    got = MD.monthly_revenue_forecast(t, as_of="2025-05-20 00:00:00", horizon=1).collect()
+    # least squares through (0, 200), (1, 200), (2, 0), (3, 200): 180 - 20 x
+    assert [(r.month, r.forecast_revenue, r.history_months) for r in got] == [("2025-05", 100.0, 4)]
 
 
 def test_recommendations_brute_force(spark):
