@@ -1,81 +1,127 @@
 """Replace personal data with keyed surrogates of the same kind, script and format.
 
 A surrogate is a keyed permutation of all values that share the original's layout.  The same
-value therefore gets the same surrogate in every document, two values never share one, and
-no table of replacements is needed.  Titles stay in place, so a surname keeps its gender.
+value therefore gets the same surrogate in every document, two values never share one, none
+stands for itself, and no table of replacements is needed.
+
+Names are replaced part by part, so "Anna Schmidt", "Frau Schmidt" and "Schmidt" stay linked.
+A common name becomes another one of its script and gender.  Any other name becomes a made-up
+one with vowels and consonants in the same places and the same ending.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Callable
+import unicodedata
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.llm.batches import with_computed
-
-ALPHABETS = ("0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "àáâäçèéêëìíîïñòóôöùúûüß",
-             "ÀÁÂÄÇÈÉÊËÌÍÎÏÑÒÓÔÖÙÚÛÜ", "абвгдежзийклмнопрстуфхцчшщъыьэюя", "АБВГДЕЖЗИЙКЛМНОПРСТУФХЦЧШЩЪЫЬЭЮЯ")
-_OF = {c: a for a in ALPHABETS for c in a}
-
-_FINDER = re.compile(r"""
+from shoplens.llm.names import ALPHABET_OF, GIVEN, LISTED, SPOKEN_ALPHABET_OF, ranges
+
+_LETTER = f"[{ranges('Lu', 'Ll', 'Lt', 'Lm', 'Lo', 'Mn', 'Mc')}]"
+_HAN = "\u3400-\u9fff"
+_LINK = (r"(?:v[ao]n|de[rnlms]?|d[aiou]s?|du|l[ae]s?|ten|ter|te|zu[rm]?|a[fv]|y|e|bin|ibn|bint|al|el|بن|ابن|بنت|أبو|عبد)"
+         r"[\x20\xa0]")
+#: A capitalised name part; hyphens and apostrophes join its pieces, and an initial ends in a dot.
+_PART = rf"(?:[dl]['’])?[{ranges('Lu', 'Lt')}](?:\.|(?:{_LETTER}|['’-](?={_LETTER}))*)"
+#: A part in a script without capitals.
+_PLAIN = rf"(?:[{_HAN}]{{1,4}}|(?![{_HAN}])[{ranges('Lo')}](?:{_LETTER}|['’-](?={_LETTER}))*)"
+_TITLES = (r"Mrs?|Ms|Miss|Mx|Sir|Dr|Dra|Prof|Professor|Herrn?|Frau|Fräulein|Mme|Mlle|Madame|Monsieur|Sra?|Srta|Señora?|Señorita|"
+           r"Doña|Don|[Гг]-н|[Гг]-жа|[Гг]осподин|[Гг]оспожа|[Κκ]ύριος|[Κκ]υρία|السيدة?|الدكتورة?")
+_RUN = re.compile(rf"(?<![\w'’-]){_PART}(?:[\x20\xa0](?:{_LINK}){{0,3}}{_PART})+")
+_PIECE = re.compile(rf"{_LETTER}+")
+_LINKS = re.compile(_LINK)
+#: Endings that mark the gender of a name.
+_ENDING = re.compile(r"(?<=..)(?:ск(?:ая|ий)|[оеё]ва?|ина?|[sc]k[ai]|[oe]va?)$|(?<=.)[aeiouyаеиоуыэюяαεηιουω]$|$")
+
+_FINDER = re.compile(rf"""
     (?P<email>[\w.%+-]+@[\w-]+(?:\.[\w-]+)+)
-  | (?<![\w.])(?P<ip>(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d))(?![\w]|\.\d)
-  | \b(?P<iban>[A-Z]{2}\d{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?)\b
-  | (?<![\w.])(?P<number>\+?\(?\d(?:[\x20().-]{0,2}\d){8,18})(?!\w)
-  | \b(?:Mrs?|Ms|Dr|Herr|Frau|Mme|Sra?|Señora?)\b\.?\x20(?P<name>[^\W\d_a-z][^\W\d_]+(?:\x20[^\W\d_a-z][^\W\d_]+)?)
+  | (?<![\w.])(?P<ip>(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){{3}}(?:25[0-5]|2[0-4]\d|1?\d?\d))(?![\w]|\.\d)
+  | \b(?P<iban>[A-Z]{{2}}\d{{2}}(?:\x20?[A-Z0-9]{{4}}){{2,7}}(?:\x20?[A-Z0-9]{{1,3}})?)\b
+  | (?<![\w.])(?P<number>\+?\(?\d(?:[\x20().-]{{0,2}}\d){{8,18}})(?!\w)
+  | (?=[MSDPHFГгΚκا])(?<!\w)(?:{_TITLES})\b\.?[\x20\xa0](?:(?:{_TITLES})\b\.?[\x20\xa0])*
+    (?P<name>(?:{_LINK}){{0,3}}(?:{_PART}(?:[\x20\xa0](?:{_LINK}){{0,3}}{_PART}){{0,4}}|{_PLAIN}(?:[\x20\xa0](?:{_LINK})?{_PLAIN})?))
 """, re.VERBOSE)
 
 
-def permuted(value: int, size: int, key: bytes) -> int:
-    """A keyed one-to-one mapping of the numbers below ``size`` onto themselves."""
+def permuted(value: int, size: int, key: bytes, back: bool = False) -> int:
+    """A keyed one-to-one mapping of the numbers below ``size`` onto themselves, or its inverse."""
     half = max(1, ((size - 1).bit_length() + 1) // 2)
     mask = (1 << half) - 1
+
+    def drawn(turn: int, side: int) -> int:
+        digest = hashlib.blake2b(b"%d:%d:%d" % (turn, size, side), key=key, digest_size=64).digest()
+        return int.from_bytes(digest, "big") & mask
+
     while True:
         left, right = value >> half, value & mask
-        for turn in range(6):
-            digest = hashlib.blake2b(b"%d:%d:%d" % (turn, size, right), key=key, digest_size=64).digest()
-            left, right = right, left ^ (int.from_bytes(digest, "big") & mask)
+        for turn in reversed(range(6)) if back else range(6):
+            left, right = (right ^ drawn(turn, left), left) if back else (right, left ^ drawn(turn, right))
         value = left << half | right
         if value < size:  # outside values are mapped on until they fall inside
             return value
 
 
+def others(value: int, size: int, key: bytes) -> Iterator[int]:
+    """All numbers below ``size`` in a keyed circle, from the one after ``value`` to itself."""
+    at = permuted(value, size, key, back=True)
+    for step in range(1, size + 1):
+        yield permuted((at + step) % size, size, key)
+
+
 def _valid_card(text: str) -> bool:
     digits = [int(c) for c in text if c.isdigit()][::-1]
     return sum(d if i % 2 == 0 else sum(divmod(2 * d, 10)) for i, d in enumerate(digits)) % 10 == 0
 
 
-def same_layout(text: str, key: bytes, check: Callable[[str], bool] = lambda _: True) -> str:
+def same_layout(text: str, key: bytes, check: Callable[[str], bool] = lambda _: True,
+                alphabets: dict[str, str] = ALPHABET_OF) -> str:
     """Another text with the same kinds of characters, and the same outcome of ``check``."""
-    places = [_OF.get(c) for c in text]
-    size = 1
-    for alphabet in filter(None, places):
-        size *= len(alphabet)
-    if size < 2:
-        return text
-    wanted, out = check(text), text
-    while True:
-        value = 0
-        for c, alphabet in zip(out, places):
-            value = value * len(alphabet) + alphabet.index(c) if alphabet else value
-        value, made = permuted(value, size, key), []
+    places = [alphabets.get(c) for c in text]
+    size, value = 1, 0
+    for c, alphabet in zip(text, places):
+        if alphabet:
+            size, value = size * len(alphabet), value * len(alphabet) + alphabet.index(c)
+    wanted = check(text)
+    for other in others(value, size, key):
+        made = []
         for c, alphabet in zip(reversed(text), reversed(places)):
             if alphabet:
-                value, at = divmod(value, len(alphabet))
+                other, at = divmod(other, len(alphabet))
                 c = alphabet[at]
             made.append(c)
         out = "".join(reversed(made))
         if check(out) == wanted:
             return out
+    return text
+
+
+def other_name(piece: str, key: bytes) -> str:
+    """The replacement of one piece of a name, in its case; initials stay."""
+    low = "".join(c.lower() if len(c.lower()) == 1 else c for c in unicodedata.normalize("NFC", piece))
+    if len(low) == 1 and low != low.upper():
+        return piece
+    if names := LISTED.get(low):
+        out = names[next(others(names.index(low), len(names), key))]
+        return out.upper() if piece.isupper() else out.capitalize()
+    end = _ENDING.search(low)[0]
+    fits = lambda stem: stem + end not in LISTED and _ENDING.search(stem + end)[0] == end
+    out = same_layout(low[:len(low) - len(end)], key, fits, SPOKEN_ALPHABET_OF) + end
+    return out.upper() if piece.isupper() else "".join(
+        o.upper() if c.isupper() else o for o, c in zip(out, unicodedata.normalize("NFC", piece)))
 
 
 def surrogate(kind: str, text: str, key: bytes) -> str:
     """The replacement of one entity; card numbers keep a valid check digit."""
+    if kind == "name":
+        links = {m.start() for m in _LINKS.finditer(text) if m.start() == 0 or text[m.start() - 1] in " \xa0"}
+        return _PIECE.sub(lambda m: m[0] if m.start() in links else other_name(m[0], key), text)
     if kind == "ip":
-        value = permuted(int.from_bytes(bytes(map(int, text.split("."))), "big"), 1 << 32, key)
+        value = next(others(int.from_bytes(bytes(map(int, text.split("."))), "big"), 1 << 32, key))
         return ".".join(map(str, value.to_bytes(4, "big")))
     if kind == "email":
         body, _, country = text.rpartition(".")
@@ -85,12 +131,45 @@ def surrogate(kind: str, text: str, key: bytes) -> str:
     return same_layout(text, key, _valid_card if kind == "number" else lambda _: True)
 
 
+def _untitled(text: str) -> Iterator[tuple[int, int]]:
+    """Where common given names begin a longer name."""
+    for run in _RUN.finditer(text):
+        for word in re.finditer(r"[^\x20\xa0]+", run[0]):
+            if word.end() < len(run[0]) and word[0].split("-")[0].lower() in GIVEN:
+                yield run.start() + word.start(), run.end()
+                break
+
+
+def find_personal_data(text: str) -> list[tuple[int, int, str]]:
+    """Start, end and kind of every entity, in order; names count wherever a part of them stands."""
+    found = [(*m.span(m.lastgroup), m.lastgroup) for m in _FINDER.finditer(text)]
+
+    def add(spans: Iterator[tuple[int, int]]) -> None:
+        at, new = 0, []
+        for start, end in spans:
+            while at < len(found) and found[at][1] <= start:
+                at += 1
+            if at == len(found) or end <= found[at][0]:
+                new.append((start, end, "name"))
+        found.extend(new)
+        found.sort()
+
+    add(_untitled(text))
+    pieces = {p for start, end, kind in found if kind == "name" for p in _PIECE.findall(text[start:end])
+              if len(p) > 1 and (p != p.lower() or p == p.upper())}
+    if pieces:
+        known = "|".join(sorted(pieces | {p.upper() for p in pieces}, key=len, reverse=True))
+        # Chinese and Japanese put no spaces around names
+        add(m.span() for m in re.finditer(rf"(?:(?<!\w)|(?=[{_HAN}]))(?:{known})(?:(?=s?(?!\w))|(?<=[{_HAN}]))", text))
+    return found
+
+
 def replaced(text: str, key: bytes) -> tuple[str, int]:
     """The text with surrogates for all entities, and their number."""
     out, at, n = [], 0, 0
-    for m in _FINDER.finditer(text):
-        start, end = m.span(m.lastgroup)
-        out += [text[at:start], surrogate(m.lastgroup, m[m.lastgroup], key)]
+    for start, end, kind in find_personal_data(text):
+        new = surrogate(kind, text[start:end], key)
+        out += [text[at:start], new]
         at, n = end, n + 1
     return "".join([*out, text[at:]]), n
 

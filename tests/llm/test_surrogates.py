@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+
+from shoplens.llm.names import NAME_LISTS
 from shoplens.llm.surrogates import _valid_card, permuted, replace_personal_data, replaced, same_layout
 
 KEY = b"test"
@@ -25,6 +28,22 @@ def test_entities_keep_their_format_and_identity():
     assert _valid_card(out.split("card ")[1].split(",")[0])
 
 
+def test_names_are_whole_and_stay_linked():
+    # made-up people
+    text = ("Anna Schmidt came. Dr Anna Maria Schmidt and Frau Müller-Lüdenscheidt met Mr O'Brien and Herr van der Kolkwitz. "
+            "Frau Schmidt left; Schmidt called Kolkwitz.")
+    out, n = replaced(text, KEY)
+    assert n == 8
+    pieces = lambda t: re.findall(r"\w+", t)  # one person's surrogate may be another one's name
+    changed = {a for a, b in zip(pieces(text), pieces(out), strict=True) if a != b}
+    assert changed == {"Anna", "Maria", "Schmidt", "Müller", "Lüdenscheidt", "Brien", "Kolkwitz"}
+    given, family = out.split()[:2]
+    assert f"Dr {given} " in out and f"Frau {family} left; {family} called" in out
+    women = next(names for names in NAME_LISTS if "anna" in names)
+    assert given.lower() in women
+    assert replaced("The New York Times and Big Ben", KEY) == ("The New York Times and Big Ben", 0)
+
+
 def test_tables_with_odd_rows(spark):
     docs = spark.createDataFrame([(1, None, "a"), (2, "", "b"), (3, "a@b.org", "c"), (3, "a@b.org", "c")],
                                  "doc_id long, text string, n_entities string")
