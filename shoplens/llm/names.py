@@ -41,7 +41,7 @@ _VOWELS = set("aeiouyøæœıаеиоуыэюяєαεηιουω")
 _BORDERS = (0x80, 0x100, 0x180, 0x370, 0x3CF, 0x410, 0x450, 0x460, 0x3041, 0x30A0)
 _HAN = set("王李张刘陈杨赵黄周吴徐孙胡朱高林何郭马罗伟芳娜敏静丽强磊军洋勇艳杰娟涛明超秀霞平刚桂英华建文小红田中山本村松井木佐藤鈴渡辺加美子太郎一")
 
-_CATEGORIES = [unicodedata.category(chr(code)) for code in range(0x460)]
+_CATEGORIES = [unicodedata.category(chr(code)) for code in range(0x32400)]
 
 
 def _is_vowel(c: str) -> bool:

@@ -165,12 +165,12 @@ def find_personal_data(text: str) -> list[tuple[int, int, str]]:
 
 
 def replaced(text: str, key: bytes) -> tuple[str, int]:
-    """The text with surrogates for all entities, and their number."""
+    """The text with surrogates for all entities, and the number of those that changed."""
     out, at, n = [], 0, 0
     for start, end, kind in find_personal_data(text):
         new = surrogate(kind, text[start:end], key)
         out += [text[at:start], new]
-        at, n = end, n + 1
+        at, n = end, n + (new != text[start:end])
     return "".join([*out, text[at:]]), n
 
 

@@ -44,6 +44,14 @@ def test_names_are_whole_and_stay_linked():
     assert replaced("The New York Times and Big Ben", KEY) == ("The New York Times and Big Ben", 0)
 
 
+def test_every_script_is_replaced():
+    # made-up people and numbers
+    for text in ("Dr Παπαδόπουλος", "νίκος@mail.example.org", "Mr محمد علي", "Dr 王小明", "Dr 田中太郎", "٠١٢٣٤٥٦٧٨٩٠", "Ms Łśř"):
+        out, n = replaced(text, KEY)
+        assert out != text and n == 1
+    assert all(same_layout(str(i), KEY) != str(i) for i in range(10))
+
+
 def test_tables_with_odd_rows(spark):
     docs = spark.createDataFrame([(1, None, "a"), (2, "", "b"), (3, "a@b.org", "c"), (3, "a@b.org", "c")],
                                  "doc_id long, text string, n_entities string")
