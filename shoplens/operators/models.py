@@ -9,6 +9,7 @@ checks are returned next to the scores.
 from __future__ import annotations
 
 import datetime as dt
+import statistics
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
@@ -191,13 +192,29 @@ def return_risk_model(t: ShopTables, as_of: str = DEFAULT_AS_OF, holdout_days: i
 
 # ---------------------------------------------------------------- forecast
 
+def first_whole_month(lines: dict[int, int], days: list[dt.date], full_share: float) -> int:
+    """Where the history begins; ``lines`` by month number, ``days`` with orders in order.
+
+    Stragglers of months that were not exported precede a lasting jump: the month before it has
+    less than ``full_share`` of what the next twelve usually have.  Growth and single busy months
+    are no such jump.  After it, a month that begins with the longest pause of all was cut off.
+    """
+    first, last = min(lines), max(lines)
+    for m in range(first + 1, last + 1):
+        usual = statistics.median(lines.get(k, 0) for k in range(m, min(m + 12, last + 1)))
+        if m - min(lines) < last + 1 - m and lines.get(m - 1, 0) < full_share * min(usual, lines.get(m, 0)) \
+                and max(lines.get(k, 0) for k in range(min(lines), m)) < full_share * usual:
+            first = m
+    days = [d for d in days if d.year * 12 + d.month - 1 >= first]
+    pauses = [(b - a).days for a, b in zip(days, days[1:])]
+    return first + (first < last and bool(pauses) and days[0].day > max(pauses))
+
+
 def monthly_revenue_forecast(t: ShopTables, as_of: str = DEFAULT_AS_OF, horizon: int = 3,
                              full_share: float = 0.1) -> DataFrame:
     """Revenue of the next ``horizon`` months per region and category from a linear trend.
 
-    The history is every whole month before ``as_of``, from the first one with at least
-    ``full_share`` of the busiest month's lines; what precedes it are stragglers of months that
-    were not exported.  A month without sales counts as zero.  ``holdout_error`` is the error of
+    The history is every whole month before ``as_of`` (see ``first_whole_month``).  A month without sales counts as zero.  ``holdout_error`` is the error of
     the same trend without the last ``horizon`` months, as a share of what they sold.
     """
     now = dt.datetime.fromisoformat(as_of)
@@ -211,7 +228,8 @@ def monthly_revenue_forecast(t: ShopTables, as_of: str = DEFAULT_AS_OF, horizon:
                       .groupBy("region_code", "category", "m")
                       .agg(F.sum("revenue").cast("double").alias("revenue"), F.sum("lines").alias("lines")), "monthly-revenue")
     lines = dict(monthly.groupBy("m").agg(F.sum("lines")).collect())  # one row per calendar month
-    first = min((m for m, n in lines.items() if n >= full_share * max(lines.values())), default=this_month - 1)
+    days = t.orders.select(F.to_date("order_date").alias("day")).filter(F.col("day") < F.lit(now.date().replace(day=1))).distinct()
+    first = first_whole_month(lines, sorted(r.day for r in days.collect()), full_share) if lines else this_month - 1
 
     series = monthly.select("region_code", "category").distinct()
     months = F.explode(F.sequence(F.lit(first), F.lit(this_month - 1)))

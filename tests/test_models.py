@@ -46,6 +46,22 @@ def test_forecast_skips_partial_months_and_counts_empty_ones(spark):
     assert [(r.month, r.forecast_revenue, r.history_months) for r in got] == [("2025-05", 100.0, 4)]
 
 
+def test_forecast_keeps_whole_months_before_a_busy_one(spark):
+    t = _monthly_sales(spark, {f"2025-{m:02d}": (900 + 100 * m, 40 if m == 12 else 2) for m in range(1, 13)})
+    got = MD.monthly_revenue_forecast(t, as_of="2026-01-01 00:00:00", horizon=1).collect()
+    assert [(r.forecast_revenue, r.history_months) for r in got] == [(2200.0, 12)]
+
+
+def test_history_begins_with_the_first_whole_month():
+    daily = [dt.date(2025, 1, 1) + dt.timedelta(days=i) for i in range(365)]
+    january = 2025 * 12
+    by_month = lambda counts: {january + i: n for i, n in enumerate(counts)}
+    assert MD.first_whole_month(by_month([2 ** i for i in range(12)]), daily, 0.1) == january
+    assert MD.first_whole_month(by_month([20] * 5 + [400] + [20] * 6), daily, 0.1) == january
+    assert MD.first_whole_month(by_month([3, 1, 12] + [570] * 9), daily, 0.1) == january + 3
+    assert MD.first_whole_month(by_month([200] + [570] * 11), daily[19:], 0.1) == january + 1
+
+
 def test_recommendations_brute_force(spark):
     t = loaded_tables(raw_shop(spark))
     got = {(r.customer_id, r.product_id): r.score for r in MD.product_recommendations(t, k=1).collect()}
