@@ -27,10 +27,18 @@ _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{32,}")
 _ENCODED = re.compile(r"[A-Za-z0-9+/_-]{40,}={0,2}")
-_ARMOUR = re.compile(r"-----BEGIN ([A-Z ]*)PRIVATE KEY-----([A-Za-z0-9+/=\s]+)-----END \1PRIVATE KEY-----")
+#: Line breaks may be written out, as in JSON; header lines such as ``DEK-Info`` may precede the key.
+_BREAK = r"(?:\s|\\+[nrt])"
+_ARMOUR = re.compile(rf"-----BEGIN ([A-Z0-9 ]*)PRIVATE KEY-----((?:{_BREAK}*[A-Za-z][A-Za-z0-9-]*:[^\r\n\\]*(?={_BREAK}))*)"
+                     rf"((?:[A-Za-z0-9+/=]|{_BREAK})++)-----END \1PRIVATE KEY-----")
+#: ``-----BEGIN `` in base64, and what may follow on more lines.
+_ENCODED_ARMOUR = re.compile(rf"LS0tLS1CRUdJTi(?:[A-Za-z0-9+/]|{_BREAK})++")
+_ENCRYPTED = re.compile(r"Proc-Type:\s*4,\s*ENCRYPTED")
 _SIGNED = re.compile(r"eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
 
 INTEGER, OCTETS, OBJECT_ID, SEQUENCE = 0x02, 0x04, 0x06, 0x30
+#: Object ids of encryption by password (PKCS#5 and PKCS#12); digests share the layout, not these.
+_PASSWORD_BASED = (bytes.fromhex("2a864886f70d0105"), bytes.fromhex("2a864886f70d010c01"))
 
 
 def decoded(text: str) -> bytes | None:
@@ -64,7 +72,7 @@ def der_items(data: bytes) -> list[tuple[int, bytes]] | None:
 
 
 def is_private_key(data: bytes) -> bool:
-    """Whether the bytes encode a private key (PKCS#1, PKCS#8, SEC 1 or OpenSSH)."""
+    """Whether the bytes encode a private key (PKCS#1, PKCS#8 also encrypted, SEC 1 or OpenSSH)."""
     magic = b"openssh-key-v1\0"
     if data.startswith(magic):
         at, blocks = len(magic), 0
@@ -78,6 +86,9 @@ def is_private_key(data: bytes) -> bool:
     if not outer or len(outer) != 1 or outer[0][0] != SEQUENCE:
         return False
     inner = der_items(outer[0][1])
+    if inner and [tag for tag, _ in inner] == [SEQUENCE, OCTETS]:  # encrypted: the method, then the key
+        method = der_items(inner[0][1])
+        return bool(method) and [tag for tag, _ in method] == [OBJECT_ID, SEQUENCE] and method[0][1].startswith(_PASSWORD_BASED)
     if not inner or len(inner) < 3 or inner[0][0] != INTEGER or len(inner[0][1]) != 1:
         return False
     tags = [tag for tag, _ in inner]
@@ -96,6 +107,29 @@ def is_signed_token(text: str) -> bool:
     return isinstance(header, dict) and isinstance(header.get("alg"), str)
 
 
+def armoured_keys(text: str) -> list[tuple[int, int]]:
+    """Start and end of every private key in PEM armour."""
+    found = []
+    for m in _ARMOUR.finditer(text) if "-----BEGIN" in text else ():
+        data = decoded(re.sub(_BREAK, "", m[3]))
+        # a body encrypted as a whole has no structure to confirm
+        if data and (is_private_key(data) or _ENCRYPTED.search(m[2])):
+            found.append(m.span())
+    return found
+
+
+def encoded_armoured_keys(text: str) -> list[tuple[int, int]]:
+    """Start and end of every base64 string, on one line or more, of a text with armoured keys."""
+    found = []
+    for m in _ENCODED_ARMOUR.finditer(text) if "LS0tLS1CRUdJTi" in text else ():
+        places = [c.start() for c in re.finditer(rf"{_BREAK}|(.)", m[0]) if c[1]]
+        data = base64.b64decode("".join(m[0][i] for i in places) + "A" * (-len(places) % 4))
+        if keys := armoured_keys(data.decode("latin-1")):
+            last = m.start() + places[(4 * keys[-1][1] + 2) // 3 - 1]
+            found.append((m.start(), re.compile("[A-Za-z0-9+/]*={0,2}").match(text, last).end()))
+    return found
+
+
 def find_secrets(text: str | None) -> list[Span]:
     """``kind, start, end`` (code points, end exclusive) of every secret, by start and kind."""
     text = text or ""
@@ -109,11 +143,7 @@ def find_secrets(text: str | None) -> list[Span]:
         data = decoded(m[0])
         if data and is_private_key(data):
             found.append(("key", *m.span()))
-    if "-----BEGIN" in text:
-        for m in _ARMOUR.finditer(text):
-            data = decoded("".join(m[2].split()))
-            if data and is_private_key(data):
-                found.append(("key", *m.span()))
+    found += [("key", *span) for span in armoured_keys(text) + encoded_armoured_keys(text)]
     if "eyJ" in text:
         found += [("jwt", *m.span()) for m in _SIGNED.finditer(text) if is_signed_token(m[0])]
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import base64
 import json
 
-from shoplens.llm.secrets import find_secrets, is_private_key, redact_secrets, scan_secrets
+from shoplens.llm.secrets import find_secrets, is_private_key, redact_secrets, redacted, scan_secrets
 
 
 def der(tag, *parts):
@@ -31,6 +31,26 @@ def test_keys_must_have_fitting_lengths():
     assert ("key", 3, 3 + len(armoured)) in find_secrets(f"is {armoured}")
 
 
+def test_keys_in_other_wrappings():
+    # invented keys again
+    blob = base64.b64encode(WRAPPED).decode()
+    rows = [blob[i:i + 64] for i in range(0, len(blob), 64)]
+    pem = "\n".join(["-----BEGIN PRIVATE KEY-----", *rows, "-----END PRIVATE KEY-----", ""])
+    quoted = json.dumps({"key_text": pem})
+    assert redacted(quoted, find_secrets(quoted)) == '{"key_text": "[secret]\\n"}'
+    stored = base64.b64encode(pem.encode()).decode()
+    assert find_secrets(f"tls.key: {stored}") == [("key", 9, 9 + len(stored))]
+    wrapped = "\n".join(stored[i:i + 76] for i in range(0, len(stored), 76))
+    assert redacted(f"tls.key: {wrapped}\nend", find_secrets(f"tls.key: {wrapped}\nend")) == "tls.key: [secret]\nend"
+    locked = der(0x30, der(0x30, der(6, bytes.fromhex("2a864886f70d01050d")), der(0x30, der(5))), der(4, b"\x9a" * 600))
+    assert is_private_key(locked)
+    assert not is_private_key(der(0x30, der(0x30, der(6, bytes.fromhex("608648016503040201")), der(5)), der(4, b"\x9a" * 32)))
+    headed = "\n".join(["-----BEGIN RSA PRIVATE KEY-----", "Proc-Type: 4,ENCRYPTED", "DEK-Info: AES-128-CBC,00FF", "",
+                        base64.b64encode(b"\x9a" * 48).decode(), "-----END RSA PRIVATE KEY-----"])
+    for text in (headed, headed.replace("\n", "\\n"), headed.replace("\n", "\r\n")):
+        assert ("key", 0, len(text)) in find_secrets(text)
+
+
 def test_tokens_need_a_header_with_an_algorithm():
     part = lambda v: base64.urlsafe_b64encode(json.dumps(v, separators=(",", ":")).encode()).decode().rstrip("=")
     assert [s[0] for s in find_secrets(f"x {part({'alg': 'HS256'})}.{part({'a': 1})}.c2ln")] == ["jwt"]
