@@ -1,7 +1,7 @@
 """Line-first cleaning: failing lines go first, then documents that lose too much text.
 
 A line fails when it is written in symbols, shouted, a strip of navigation links, a copy of
-an earlier line, or carries a boilerplate phrase.  Everything is counted with array
+an earlier line, or consists of boilerplate phrases to a large part.  Everything is counted with array
 operations over slices of many documents.
 """
 
@@ -42,6 +42,7 @@ class LineRules:
     upper_share: float = 0.7
     bars: int = 3
     words_per_bar: float = 3.0
+    phrase_share: float = 0.2
     max_lost: float = 0.4
     min_words: int = 50
     max_repeat_percent: int = 50
@@ -99,13 +100,14 @@ def judge(part: TextSlice, rules: LineRules) -> tuple[dict[str, np.ndarray], np.
     fails = copy | (symbols > rules.symbols_per_word * words)
     fails |= (words >= 3) & (upper > rules.upper_share * letters)
     fails |= (bars >= rules.bars) & (words - bars <= rules.words_per_bar * (bars + 1))
-    text = _FOLD[data].tobytes()
+    text, furniture = _FOLD[data].tobytes(), np.zeros(len(starts), np.int64)
     for phrase in BOILERPLATE:
         at = text.find(phrase)
         while at >= 0:
             line = np.searchsorted(starts, at, "right") - 1
-            fails[line] |= at + len(phrase) <= ends[line]
+            furniture[line] += (phrase.count(b" ") + 1) * (at + len(phrase) <= ends[line])
             at = text.find(phrase, at + 1)
+    fails |= (furniture > 0) & (furniture >= rules.phrase_share * words)
     fails &= words > 0
 
     n_words = np.diff(part.word_bounds)

@@ -33,6 +33,14 @@ def test_counts_match_plain_python(spark):
         assert not (r.kept and r.base_failed)
 
 
+def test_long_lines_may_mention_a_phrase(spark):
+    words = [f"word{i}" for i in range(80)]
+    text = " ".join([*words[:40], "our privacy policy", *words[40:]])
+    notice = "Read our privacy policy and terms of service."
+    docs = spark.createDataFrame([(1, text), (2, f"{text}\n{notice}")], "doc_id long, text string")
+    assert [(r.kept, r.text) for r in apply_quality_rules(docs).collect()] == [(True, text)] * 2
+
+
 def test_failing_lines_go_and_heavy_losers_are_rejected(spark):
     prose = [" ".join(f"word{i}x{j}" for j in range(12)) + "." for i in range(8)]
     menu = "Home | About us | News | Contact"
