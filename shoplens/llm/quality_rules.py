@@ -1,8 +1,9 @@
 """Line-first cleaning: failing lines go first, then documents that lose too much text.
 
-A line fails when it is written in symbols, shouted, a strip of navigation links, a copy of
-an earlier line, or consists of boilerplate phrases to a large part.  Everything is counted with array
-operations over slices of many documents.
+A line fails when it is mostly symbols, shouted, a strip of navigation links, a copy of an
+earlier line, a long run of words without any punctuation, or consists of boilerplate phrases to
+a large part.  Headings, list items, prices and lines of code such as a closing brace stay.
+Everything is counted with array operations over slices of many documents.
 """
 
 from __future__ import annotations
@@ -27,7 +28,12 @@ def _table(members: bytes | range) -> np.ndarray:
     return table
 
 
-_SYMBOL, _UPPER, _BAR = _table(b"#*$%&|<>"), _table(range(65, 91)), _table(b"|")
+_SYMBOL, _UPPER = _table(b"#*$%&|<>"), _table(range(65, 91))
+#: Signs between the links of a menu, as bars, bullets, middle dots, arrows or slashes of their own.
+BARS = ("|", "•", "·", "»", "›", "→", " / ", " > ", " - ", " – ")
+_BARS = tuple(bar.encode() for bar in BARS)
+#: Bytes that show punctuation.  Characters of three bytes count too: they hold the marks of other scripts.
+_STOP = _table([*b".,;:!?()\"=", *range(0xE0, 0xF0)])
 _LETTER = _table([*range(65, 91), *range(97, 123)])
 _WORD_START = ~_table([*range(0x09, 0x0E), 0x20, *range(0x80, 0xC0)])  # a code point of a word begins
 _FOLD = np.arange(256, dtype=np.uint8)
@@ -38,8 +44,10 @@ _FOLD[65:91] += 32
 class LineRules:
     """Limits of the line rules and the share of words a document may lose."""
 
-    symbols_per_word: float = 0.3
-    upper_share: float = 0.7
+    symbol_share: float = 0.25  # of the characters outside white space
+    upper_share: float = 0.7  # of the letters, in lines of as many words as copies need
+    copy_words: int = 3  # shorter lines may repeat
+    unmarked_words: int = 100  # more words without punctuation are no sentences
     bars: int = 3
     words_per_bar: float = 3.0
     phrase_share: float = 0.2
@@ -95,18 +103,26 @@ def judge(part: TextSlice, rules: LineRules) -> tuple[dict[str, np.ndarray], np.
     worded = np.flatnonzero(words > 0)
     copy = np.zeros(len(starts), bool)
     copy[worded] = repeated(rows[worded], span_hashes(data, starts[worded], ends[worded], False), later_only=True)
-    symbols, bars = _sums(_SYMBOL[data], starts, ends), _sums(_BAR[data], starts, ends)
+    chars, symbols = _sums(_WORD_START[data], starts, ends), _sums(_SYMBOL[data], starts, ends)
     upper, letters = _sums(_UPPER[data], starts, ends), _sums(_LETTER[data], starts, ends)
-    fails = copy | (symbols > rules.symbols_per_word * words)
-    fails |= (words >= 3) & (upper > rules.upper_share * letters)
-    fails |= (bars >= rules.bars) & (words - bars <= rules.words_per_bar * (bars + 1))
-    text, furniture = _FOLD[data].tobytes(), np.zeros(len(starts), np.int64)
-    for phrase in BOILERPLATE:
-        at = text.find(phrase)
+    text = _FOLD[data].tobytes()
+
+    def found(phrase: bytes) -> np.ndarray:
+        """How often each line holds a phrase."""
+        hits, at = [], text.find(phrase)
         while at >= 0:
-            line = np.searchsorted(starts, at, "right") - 1
-            furniture[line] += (phrase.count(b" ") + 1) * (at + len(phrase) <= ends[line])
+            hits.append(at)
             at = text.find(phrase, at + 1)
+        line = np.searchsorted(starts, np.array(hits, np.int64), "right") - 1
+        return np.bincount(line[np.array(hits, np.int64) + len(phrase) <= ends[line]], minlength=len(starts))
+
+    bars = np.maximum.reduce([found(bar) for bar in _BARS])
+    fails = copy & (words >= rules.copy_words)
+    fails |= symbols > rules.symbol_share * chars
+    fails |= (words >= rules.copy_words) & (upper > rules.upper_share * letters)
+    fails |= (bars >= rules.bars) & (words - bars <= rules.words_per_bar * (bars + 1))
+    fails |= (words > rules.unmarked_words) & (_sums(_STOP[data], starts, ends) == 0)
+    furniture = sum(found(phrase) * (phrase.count(b" ") + 1) for phrase in BOILERPLATE)
     fails |= (furniture > 0) & (furniture >= rules.phrase_share * words)
     fails &= words > 0
 
@@ -133,7 +149,8 @@ def apply_quality_rules(docs: DataFrame, rules: LineRules = LineRules(), clean:
 
     Adds ``n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed, kept``;
     columns of these names are replaced, all others and all rows stay.  The counts describe the
-    text before cleaning.  A null or empty text has no words, so it is not kept.
+    text before cleaning.  A null or empty text has no words, so it is not kept.  Repeated rows are
+    judged alike, and long texts are judged whole.
     """
 
     def compute(batch: pa.RecordBatch) -> dict[str, object]:

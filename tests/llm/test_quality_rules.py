@@ -52,3 +52,15 @@ def test_failing_lines_go_and_heavy_losers_are_rejected(spark):
     assert out[1].kept and out[1].text == "\n".join([*prose, ""])
     assert not out[2].kept
     assert apply_quality_rules(docs.limit(0)).count() == 0
+
+
+def test_single_lines(spark):
+    """Which lines stay in a document of good prose."""
+    prose = "\n".join(" ".join(f"word{i}x{j}" for j in range(12)) + "." for i in range(20))
+    stay = ["# Installation", "* buy milk", "R&D budget", "Price: $20", "}", "}", "if (a > 0) { return b; }", "Dr. No - a film", "漢字の文。"]
+    go = ["Home · News · About · Contact", "Home / Shop / Garden / Tools", "*** ### $$$ %%%", "BUY NOW TODAY", "Read our privacy policy",
+          " ".join(f"tag{i}" for i in range(120))]
+    docs = spark.createDataFrame([(i, f"{prose}\n{line}") for i, line in enumerate([*stay, *go])] + [(99, "\n".join([prose, *stay]))] * 2,
+                                 "doc_id long, text string")
+    out = [(r.doc_id, r.kept, r.text[len(prose) + 1:]) for r in apply_quality_rules(docs).collect()]
+    assert sorted(out) == [(i, True, line) for i, line in enumerate([*stay, *[""] * len(go)])] + [(99, True, "\n".join(stay))] * 2
