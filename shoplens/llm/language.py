@@ -102,7 +102,8 @@ def _sampled(docs: DataFrame, max_bytes: int) -> DataFrame:
     """Rows of each ``lang`` with about ``max_bytes`` of text, chosen by a hash of the text."""
     size = docs.groupBy("lang").agg(F.sum(F.octet_length("text")).alias("bytes"))
     share = size.select("lang", F.least(F.lit(1.0), max_bytes / F.col("bytes")).alias("share"))
-    return docs.join(share, "lang").filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < 1_000_000 * F.col("share"))
+    # One row per language, as the model itself has one column for each.
+    return docs.join(F.broadcast(share), "lang").filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < 1_000_000 * F.col("share"))
 
 
 def train(docs: DataFrame, order: int = ORDER, max_bytes: int = TRAINING_BYTES) -> ContextTrees:

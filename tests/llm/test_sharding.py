@@ -41,5 +41,24 @@ def test_growing_moves_few_slots(spark):
     assert sum(r.virtual_slot % 7 + 10 for r in moved) < 1.1 * total / 5
 
 
+def test_a_later_run_goes_on_from_the_stored_map(spark, scratch):
+    rows = [(i, f"text {i} " * (i % 50), "x") for i in range(3000)]
+    shards = lambda docs, n: {r.doc_id: r.shard for r in assign_shards(
+        spark.createDataFrame(docs, SCHEMA), n, slots=500, map_folder=f"{scratch}/map").collect()}
+    first, again, grown = shards(rows, 4), shards(rows, 4), shards(rows, 5)
+    assert first == again
+    assert {s for i, s in grown.items() if s != first[i]} == {4}
+    more = shards([*rows, *[(5000 + i, f"new {i}", "x") for i in range(100)]], 5)
+    assert sum(more[i] != grown[i] for i in grown) < 0.1 * len(rows)
+    assert sorted(r.version for r in spark.read.parquet(f"{scratch}/map").select("version").distinct().collect()) == [1, 2, 3, 4]
+
+
+def test_numbers_of_a_very_long_text_and_its_copies(spark):
+    rows = [(1, "long " * 300_000, None), (1, "long " * 300_000, None), *[(i, "short", None) for i in range(50)]]
+    out = assign_shards(spark.createDataFrame(rows, SCHEMA), shards=2).collect()
+    for shard in {r.shard for r in out}:
+        assert sorted(r.slot for r in out if r.shard == shard) == list(range(sum(r.shard == shard for r in out)))
+
+
 def test_empty_table(spark):
     assert assign_shards(spark.createDataFrame([], SCHEMA)).count() == 0
