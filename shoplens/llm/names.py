@@ -20,6 +20,10 @@ NAME_LISTS = tuple(tuple(text.split()) for text in (
     stefan wolfgang andreas markus matthias lukas felix jonas tobias sebastian pierre françois michel philippe
     nicolas antoine julien rené josé juan carlos miguel antonio francisco javier manuel pedro pablo diego luis
     fernando""",
+    """priya ananya deepika lakshmi sunita kavita mei xiu ying olga tatiana svetlana irina natalia yuki sakura haruka
+    fatima aisha zainab leila agnieszka katarzyna małgorzata ngozi amina""",
+    """rahul amit raj vijay arjun sanjay ming wei jian hiroshi takeshi kenji sergei dmitri vladimir igor mikhail ivan
+    ahmed mohammed ali omar hassan yusuf krzysztof tomasz piotr emeka kwame""",
     "alex robin kim sascha taylor jordan morgan casey dominique claude jamie",
     "анна мария елена ольга наталья татьяна ирина светлана екатерина юлия людмила галина софия дарья",
     "александр сергей владимир дмитрий алексей андрей иван николай михаил павел игорь олег юрий виктор",

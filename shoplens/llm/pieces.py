@@ -118,13 +118,13 @@ class PieceCodec:
             return self.stretches.get(word, ())
         if word[-2:] not in self.touching and word[:-1] in self.stretches:  # a known word and a stop
             return self.stretches[word[:-1]] + self._stretch(word[-1])
-        out: tuple[int, ...] = ()
+        out: list[int] = []
         start = 0
         for i in range(1, len(word)):
             if word[i - 1:i + 1] not in self.touching:  # no piece spans this place
                 out += self._stretch(word[start:i])
                 start = i
-        return out + self._stretch(word[start:])
+        return (*out, *self._stretch(word[start:]))
 
     def split(self, text: str) -> list[str]:
         """A text as words, each with the spaces before it; joined they give the text."""

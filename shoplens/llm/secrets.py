@@ -34,7 +34,8 @@ _ARMOUR = re.compile(rf"-----BEGIN ([A-Z0-9 ]*)PRIVATE KEY-----((?:{_BREAK}*[A-Z
 #: ``-----BEGIN `` in base64, and what may follow on more lines.
 _ENCODED_ARMOUR = re.compile(rf"LS0tLS1CRUdJTi(?:[A-Za-z0-9+/]|{_BREAK})++")
 _ENCRYPTED = re.compile(r"Proc-Type:\s*4,\s*ENCRYPTED")
-_SIGNED = re.compile(r"eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
+#: Three dotted runs of token characters.  A match never starts inside a run, so long runs are read once.
+_DOTTED = re.compile(r"(?<![A-Za-z0-9_-])[A-Za-z0-9_-]++\.[A-Za-z0-9_-]++\.[A-Za-z0-9_-]*+")
 
 INTEGER, OCTETS, OBJECT_ID, SEQUENCE = 0x02, 0x04, 0x06, 0x30
 #: Object ids of encryption by password (PKCS#5 and PKCS#12); digests share the layout, not these.
@@ -145,7 +146,10 @@ def find_secrets(text: str | None) -> list[Span]:
             found.append(("key", *m.span()))
     found += [("key", *span) for span in armoured_keys(text) + encoded_armoured_keys(text)]
     if "eyJ" in text:
-        found += [("jwt", *m.span()) for m in _SIGNED.finditer(text) if is_signed_token(m[0])]
+        for m in _DOTTED.finditer(text):
+            at = m[0].find("eyJ", 0, m[0].index("."))  # a label may stand before the token
+            if at >= 0 and is_signed_token(m[0][at:]):
+                found.append(("jwt", m.start() + at, m.end()))
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
 

@@ -38,14 +38,21 @@ _LINKS = re.compile(_LINK)
 #: Endings that mark the gender of a name.
 _ENDING = re.compile(r"(?<=..)(?:ск(?:ая|ий)|[оеё]ва?|ина?|[sc]k[ai]|[oe]va?)$|(?<=.)[aeiouyаеиоуыэюяαεηιουω]$|$")
 
+#: A match never starts inside a run of its characters, so long runs are read once.
+_EMAIL = re.compile(r"(?<![\w.%+-])[\w.%+-]++@[\w-]++(?:\.[\w-]++)+")
 _FINDER = re.compile(rf"""
-    (?P<email>[\w.%+-]+@[\w-]+(?:\.[\w-]+)+)
-  | (?<![\w.])(?P<ip>(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){{3}}(?:25[0-5]|2[0-4]\d|1?\d?\d))(?![\w]|\.\d)
+    (?<![\w.])(?P<ip>(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){{3}}(?:25[0-5]|2[0-4]\d|1?\d?\d))(?![\w]|\.\d)
   | \b(?P<iban>[A-Z]{{2}}\d{{2}}(?:\x20?[A-Z0-9]{{4}}){{2,7}}(?:\x20?[A-Z0-9]{{1,3}})?)\b
   | (?<![\w.])(?P<number>\+?\(?\d(?:[\x20().-]{{0,2}}\d){{8,18}})(?!\w)
   | (?=[MSDPHFГгΚκا])(?<!\w)(?:{_TITLES})\b\.?[\x20\xa0](?:(?:{_TITLES})\b\.?[\x20\xa0])*
     (?P<name>(?:{_LINK}){{0,3}}(?:{_PART}(?:[\x20\xa0](?:{_LINK}){{0,3}}{_PART}){{0,4}}|{_PLAIN}(?:[\x20\xa0](?:{_LINK})?{_PLAIN})?))
 """, re.VERBOSE)
+#: Digits that are no phone, card or account number: dates, decimal fractions, and amounts in thousands.
+_PLAIN_NUMBER = re.compile(r"""
+    \d{4}([-./])\d{1,2}\1\d{1,2}(?!\d).* | \d{1,2}([-./])\d{1,2}\2\d{4}(?!\d).*
+  | (?:0|[1-9]\d*)\.\d+
+  | [1-9]\d?(?:[\x20.]\d{3}){2,} | [1-9]\d{0,2}(?:[\x20.]\d{3})+(?<=000)
+""", re.VERBOSE | re.DOTALL)
 
 
 def permuted(value: int, size: int, key: bytes, back: bool = False) -> int:
@@ -142,7 +149,12 @@ def _untitled(text: str) -> Iterator[tuple[int, int]]:
 
 def find_personal_data(text: str) -> list[tuple[int, int, str]]:
     """Start, end and kind of every entity, in order; names count wherever a part of them stands."""
-    found = [(*m.span(m.lastgroup), m.lastgroup) for m in _FINDER.finditer(text)]
+    mails = [m.span() for m in _EMAIL.finditer(text)] if "@" in text else []
+    found = [(start, end, "email") for start, end in mails]
+    for start, end in zip([0, *[end for _, end in mails]], [*[start for start, _ in mails], len(text)]):
+        found += [(*m.span(m.lastgroup), m.lastgroup) for m in _FINDER.finditer(text, start, end)
+                  if m.lastgroup != "number" or not _PLAIN_NUMBER.fullmatch(m["number"])]
+    found.sort()
 
     def add(spans: Iterator[tuple[int, int]]) -> None:
         at, new = 0, []

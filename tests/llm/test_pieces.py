@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import random
+import time
 
 import pytest
 from sentencepiece import SentencePieceProcessor
@@ -34,6 +35,17 @@ def test_ids_and_text_equal_the_library(model):
                                      hashlib.sha256(library.decode(ids).encode()).hexdigest()), text
 
 
+def test_long_texts_without_spaces(model):
+    own, library = PieceCodec(model), SentencePieceProcessor(model_proto=model)
+    start = time.perf_counter()
+    for text in ("漢字かな交じり文" * 125_000, "\n".join(f"word{i % 700}" for i in range(130_000)), "ab" * 500_000):
+        found = own.encode(text)
+        assert own.decode(found) == text
+    assert time.perf_counter() - start < 60
+    for text in ("漢字かな交じり文" * 2_000, "\n".join(f"word{i % 700}" for i in range(4_000))):
+        assert own.encode(text) == library.encode(text)
+
+
 def test_any_ids_decode_as_in_the_library(model):
     own, library, rng = PieceCodec(model), SentencePieceProcessor(model_proto=model), random.Random(1)
     for _ in range(500):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import json
+import time
 
 from shoplens.llm.secrets import find_secrets, is_private_key, redact_secrets, redacted, scan_secrets
 
@@ -64,6 +65,13 @@ def test_patterns():
     assert find_secrets(None) == find_secrets("") == []
 
 
+def test_long_runs_take_time_in_proportion():
+    start = time.perf_counter()
+    for text in ("eyJ" * 400_000, "eyJ-" * 300_000, "eyJ." * 300_000, "token " * 200_000, "-----BEGIN " * 100_000, "0a" * 500_000):
+        find_secrets(text)
+    assert time.perf_counter() - start < 30
+
+
 def test_tables_with_odd_rows(spark):
     rows = [(1, "password=hunter2hunter2 rest", "a"), (2, None, "b"), (3, "", None), (3, "x " * 200000, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, spans string")

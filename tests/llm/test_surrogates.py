@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import time
 
 from shoplens.llm.names import NAME_LISTS
 from shoplens.llm.surrogates import _valid_card, permuted, replace_personal_data, replaced, same_layout
@@ -52,6 +53,25 @@ def test_every_script_is_replaced():
     assert all(same_layout(str(i), KEY) != str(i) for i in range(10))
 
 
+def test_ordinary_numbers_stay():
+    for text in ("2024-01-10 12:30:45", "10.01.2024 12:30", "3.141592653589793", "1 000 000 000", "250 000 000", "12.345.678.900"):
+        assert replaced(f"on {text} it", KEY) == (f"on {text} it", 0)
+    for text in ("+1 (743) 555-3824", "612 345 678", "030 1234567", "4785380592391139", "4111 1111 1111 1111"):  # made up
+        assert replaced(f"on {text} it", KEY)[1] == 1
+
+
+def test_names_from_many_places():
+    for name in ("Priya Sharma", "Ming Chen", "Olga Petrova"):  # made up
+        assert replaced(f"Then {name} spoke.", KEY)[1] == 1
+
+
+def test_long_runs_take_time_in_proportion():
+    start = time.perf_counter()
+    for text in ("a" * 1_000_000, "a.b" * 300_000, "@a" * 300_000, "Ab" * 300_000, "12" * 300_000):
+        replaced(text, KEY)
+    assert time.perf_counter() - start < 30
+
+
 def test_tables_with_odd_rows(spark):
     docs = spark.createDataFrame([(1, None, "a"), (2, "", "b"), (3, "a@b.org", "c"), (3, "a@b.org", "c")],
                                  "doc_id long, text string, n_entities string")
