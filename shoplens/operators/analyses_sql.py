@@ -76,14 +76,3 @@ SELECT customer_id, {money_sql('v')} AS revenue, {money_sql('cum')} AS cumulativ
        {ratio_sql('cum * 100', 'total', 2)} AS cumulative_percent
 FROM c
 """)
-
-BOUGHT_TOGETHER_SQL = on_loaded("""
-SELECT a.product_id AS product_a_id, b.product_id AS product_b_id,
-       pa.product_name AS product_a, pb.product_name AS product_b, count(*) AS times_bought_together
-FROM l_items a JOIN l_items b ON a.order_id = b.order_id AND a.product_id < b.product_id
-JOIN l_products pa ON pa.product_id = a.product_id
-JOIN l_products pb ON pb.product_id = b.product_id
-GROUP BY 1, 2, 3, 4
-ORDER BY times_bought_together DESC, product_a_id, product_b_id
-LIMIT 50
-""")

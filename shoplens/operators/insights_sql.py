@@ -75,3 +75,30 @@ SQL_OVER_LOADED_TABLES_SQL = on_loaded(f"""
         GROUP BY customer_type, region_code)
 SELECT customer_type, region_code, n, c, {money_sql('u')} FROM g
 """)
+
+SALES_CUBE_SQL = on_loaded(f"""
+, f AS (SELECT strftime(o.order_date, '%Y-%m') AS month, o.region_code, p.category, l.order_id, l.quantity, l.rev_u,
+               CASE WHEN o.customer_id <> 'UNKNOWN' THEN o.customer_id END AS customer_id
+        FROM l_lines l JOIN l_orders o USING (order_id) JOIN l_products p USING (product_id))
+, g AS (SELECT month, region_code, category, count(DISTINCT order_id) AS n, count(DISTINCT customer_id) AS c,
+               CAST(sum(quantity) AS BIGINT) AS units, CAST(sum(rev_u) AS HUGEINT) AS u
+        FROM f GROUP BY CUBE (month, region_code, category))
+SELECT month, region_code, category, n, c, units, {money_sql('u')} FROM g
+""")
+
+REVENUE_CHANGE_DRIVERS_SQL = on_loaded(f"""
+, f AS (SELECT p.category, l.product_id, o.order_date >= TIMESTAMP '2025-03-01' AS now, l.quantity, l.rev_u
+        FROM l_lines l JOIN l_orders o USING (order_id) JOIN l_products p USING (product_id)
+        WHERE o.order_date >= TIMESTAMP '2025-01-29' AND o.order_date < TIMESTAMP '2025-04-01')
+, g AS (SELECT category, product_id, CAST(coalesce(sum(quantity) FILTER (WHERE now), 0) AS HUGEINT) AS q1,
+               CAST(coalesce(sum(quantity) FILTER (WHERE NOT now), 0) AS HUGEINT) AS q0,
+               CAST(coalesce(sum(rev_u) FILTER (WHERE now), 0) AS HUGEINT) AS r1,
+               CAST(coalesce(sum(rev_u) FILTER (WHERE NOT now), 0) AS HUGEINT) AS r0
+        FROM f GROUP BY ALL)
+, e AS (SELECT *, q1 > 0 AND q0 > 0 AS both, r0 / 100000.0 AS old, r1 / 100000.0 AS new FROM g)
+SELECT category, {money_sql('sum(r0)')}, {money_sql('sum(r1)')},
+       round(sum(CASE WHEN both THEN old / q0 * (q1 - q0) ELSE 0 END), 2),
+       round(sum(CASE WHEN both THEN q1 * (new / q1 - old / q0) ELSE 0 END), 2),
+       round(sum(CASE WHEN both THEN 0 ELSE new - old END), 2)
+FROM e GROUP BY category
+""")

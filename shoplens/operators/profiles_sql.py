@@ -1,50 +1,9 @@
-"""DuckDB statements of the combined customer, category and month views, for tests."""
+"""DuckDB statements of the combined category and month views, for tests."""
 
 from __future__ import annotations
 
-from shoplens.operators.analyses_sql import _CUSTOMER_VALUE
 from shoplens.sqltext import money_sql, on_loaded, ratio_sql
 
-_EMAIL_VALID = ("(c.email IS NOT NULL AND position('@' IN c.email) > 1 "
-                "AND length(substr(c.email, position('@' IN c.email) + 1)) > 0 "
-                "AND position('.' IN substr(c.email, position('@' IN c.email) + 1)) > 0)")
-
-_TILES = """
-, tiles AS (SELECT customer_id, v,
-                   CASE ntile(4) OVER (ORDER BY v DESC, customer_id) WHEN 1 THEN 'Platinum' WHEN 2 THEN 'Gold'
-                        WHEN 3 THEN 'Silver' ELSE 'Bronze' END AS quartile_label FROM cv)
-"""
-
-_RISK = """
-, ko AS (SELECT customer_id, date_diff('second', lag(order_date) OVER (PARTITION BY customer_id ORDER BY order_date, order_id), order_date) AS gap_s
-         FROM l_orders WHERE customer_id <> 'UNKNOWN')
-, risk AS (SELECT customer_id, CASE WHEN avg(gap_s) > 30 * 86400 THEN 'At Risk' ELSE 'Active' END AS risk_flag
-           FROM ko WHERE gap_s IS NOT NULL GROUP BY customer_id)
-"""
-
-_SHIFT = """
-, shift AS (SELECT DISTINCT o.customer_id,
-                   first_value(p.category) OVER w AS first_category, last_value(p.category) OVER w AS last_category
-            FROM l_orders o JOIN l_items l USING (order_id) JOIN l_products p USING (product_id)
-            WHERE o.customer_id <> 'UNKNOWN'
-            WINDOW w AS (PARTITION BY o.customer_id ORDER BY o.order_date, o.order_id, l.item_id
-                         ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING))
-"""
-
-CUSTOMER_PROFILE_SQL = on_loaded(_CUSTOMER_VALUE + _TILES + _RISK + _SHIFT + f"""
-, oc AS (SELECT customer_id, count(*) AS n FROM l_orders GROUP BY customer_id)
-SELECT c.customer_id, c.customer_type, strftime(c.registration_date, '%Y-%m') AS cohort_month,
-       coalesce(oc.n, 0) AS order_count, {money_sql('cv.v')} AS lifetime_revenue,
-       tiles.quartile_label, risk.risk_flag, shift.first_category, shift.last_category,
-       {_EMAIL_VALID} AS email_valid
-FROM l_customers c
-LEFT JOIN oc ON oc.customer_id = CAST(c.customer_id AS VARCHAR)
-LEFT JOIN cv ON cv.customer_id = CAST(c.customer_id AS VARCHAR)
-LEFT JOIN tiles ON tiles.customer_id = CAST(c.customer_id AS VARCHAR)
-LEFT JOIN risk ON risk.customer_id = CAST(c.customer_id AS VARCHAR)
-LEFT JOIN shift ON shift.customer_id = CAST(c.customer_id AS VARCHAR)
-""")
-
 CATEGORY_SCORECARD_SQL = on_loaded(f"""
 , pc AS (SELECT category, count(*) AS product_count FROM l_products GROUP BY category)
 , lc AS (SELECT p.category, sum(l.rev_u) AS u,
@@ -73,9 +32,3 @@ SELECT month, count(*) AS order_count, {money_sql('coalesce(sum(u), 0)')} AS rev
 FROM ou LEFT JOIN yoy USING (y, m)
 GROUP BY month
 """)
-
-CUSTOMER_RISK_BY_QUARTILE_SQL = on_loaded(_CUSTOMER_VALUE + _TILES + _RISK + """
-SELECT quartile_label, coalesce(risk.risk_flag, 'Single Order') AS risk_flag, count(*) AS customer_count
-FROM tiles LEFT JOIN risk USING (customer_id)
-GROUP BY 1, 2
-""")

@@ -20,7 +20,10 @@ LINE_COLUMNS = LOADED_TABLES["order_items"].fieldNames()
 
 
 class OrderChanges(NamedTuple):
-    """New and changed rows of a batch, rows set aside, and lines that still lack their order."""
+    """New and changed rows of a batch, rows set aside, and lines that still lack their order.
+
+    All but the rows set aside carry the ``change_id`` they came with.
+    """
 
     orders: DataFrame
     order_items: DataFrame
@@ -44,28 +47,31 @@ def merge_order_batch(loaded_orders: DataFrame, batch_orders: DataFrame, batch_i
     """
     checked = L.checked_orders(batch_orders.withColumn("key_conflict", F.lit(False)))
     newest = (checked.groupBy("order_id")
-              .agg(F.max_by(F.struct(*[c for c in ORDER_COLUMNS if c != "order_id"], "rule"),
+              .agg(F.max_by(F.struct(*[c for c in ORDER_COLUMNS if c != "order_id"], "rule", "change_id"),
                             F.struct(F.col("rule").isNull(), "change_id")).alias("row"))
               .select("order_id", "row.*"))
-    new_orders = newest.filter("rule is null").select(*ORDER_COLUMNS)
+    new_orders = newest.filter("rule is null").select(*ORDER_COLUMNS, "change_id")
     broken = (checked.filter("rule is not null")
               .select(F.lit("orders").alias("table_name"), F.col("order_id").alias("row_key"), "rule").distinct())
 
-    lines = (batch_items.select("change_id", *LINE_COLUMNS)
-             .unionByName(waiting.select(F.lit(0).cast("long").alias("change_id"), *LINE_COLUMNS))
+    lines = (batch_items.select("change_id", *LINE_COLUMNS, F.lit(1).alias("new"))
+             .unionByName(waiting.select("change_id", *LINE_COLUMNS, F.lit(0).alias("new")))
              .groupBy("item_id")
-             .agg(F.max_by(F.struct(*[c for c in LINE_COLUMNS if c != "item_id"]), "change_id").alias("row"))
+             .agg(F.max_by(F.struct(*[c for c in LINE_COLUMNS if c != "item_id"], "change_id"), F.struct("change_id", "new")).alias("row"))
              .select("item_id", "row.*"))
     # Only the orders that these lines name are looked up among the stored ones.
     stored = loaded_orders.select("order_id").join(lines.select("order_id").distinct(), "order_id", "left_semi")
     placed = stored.unionByName(new_orders.select("order_id")).distinct()
-    return OrderChanges(new_orders, lines.join(placed, "order_id", "left_semi").select(*LINE_COLUMNS), broken,
-                        lines.join(placed, "order_id", "left_anti").select(*LINE_COLUMNS))
+    return OrderChanges(new_orders, lines.join(placed, "order_id", "left_semi").select(*LINE_COLUMNS, "change_id"), broken,
+                        lines.join(placed, "order_id", "left_anti").select(*LINE_COLUMNS, "change_id"))
 
 
 def with_changes(base: DataFrame, changes: DataFrame, key: str) -> DataFrame:
-    """``base`` with each changed row in its newest form; ``changes`` also has ``version``."""
+    """``base`` with each changed row in its newest form; ``changes`` also has ``change_id, version``.
+
+    The highest change counts, whichever version it arrived in.
+    """
     others = [c for c in base.columns if c != key]
-    newest = (changes.groupBy(key).agg(F.max_by(F.struct(*others), "version").alias("row"))
+    newest = (changes.groupBy(key).agg(F.max_by(F.struct(*others), F.struct("change_id", "version")).alias("row"))
               .select(key, "row.*").select(*base.columns))
     return base.join(newest.select(key), key, "left_anti").select(*base.columns).unionByName(newest)

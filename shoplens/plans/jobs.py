@@ -22,13 +22,16 @@ from shoplens.operators import cleaning as C
 from shoplens.operators import insights as I
 from shoplens.operators import loading as L
 from shoplens.operators import quality as QC
+from shoplens.operators.cube import sales_cube as cube
+from shoplens.operators.messy import damaged_values, orphan_lines, with_defects
 from shoplens.operators.upsert import merge_order_batch, unplaced_lines, with_changes
 from shoplens.schemas import DEFAULT_AS_OF, LOADED_TABLES, RAW_TABLES, TABLE_KEYS
-from shoplens.session import job_folder
+from shoplens.session import job_folder, run_folder
 from shoplens.sources.csv import read_csv, write_csv
 from shoplens.sources.raw import (read_order_batches, read_order_item_batches, read_raw_csv_tables, read_raw_table,
                                   read_raw_tables)
-from shoplens.sources.store import read_shop_tables, read_table, stored_row_counts, write_shop_tables, write_table
+from shoplens.sources.store import (current_folder, read_shop_tables, read_table, replace_tables, stored_row_counts,
+                                    write_shop_tables, write_table)
 from shoplens.tables import ShopTables
 
 
@@ -38,9 +41,9 @@ def store_loaded_tables(spark: SparkSession, raw: ShopTables, folder: str,
                         on_violation: str = "quarantine") -> str:
     """Check, load and store the raw tables below ``folder``; return the tables folder.
 
-    ``folder/tables/<table>`` holds the loaded rows, ``folder/quarantined/<table>`` the raw
-    rows set aside with the rule they break, and ``folder/quarantine`` a list of them as
-    ``table_name, row_key, rule``.  The checked tables (every distinct
+    ``folder/tables`` holds the loaded tables, replaced as a whole once all are written;
+    ``folder/quarantined/<table>`` holds the raw rows set aside with the rule they break, and
+    ``folder/quarantine`` a list of them as ``table_name, row_key, rule``.  The checked tables (every distinct
     row with the rule it breaks) are cached while both are written, so each raw
     table is read and checked once; a lost cache block is recomputed from the raw
     files.  With ``on_violation='fail'`` the job stops with ``ValueError`` before
@@ -60,9 +63,8 @@ def store_loaded_tables(spark: SparkSession, raw: ShopTables, folder: str,
             broken = [n for n, df in checked.items() if df.filter(F.col("rule").isNotNull()).limit(1).count()]
             if broken:
                 raise ValueError(f"rows break table rules in {broken}")
-        for name, df in checked.items():
-            write_table(df.filter(F.col("rule").isNull()).select(*LOADED_TABLES[name].fieldNames()),
-                        f"{folder}/tables/{name}")
+        write_shop_tables(ShopTables(**{name: df.filter(F.col("rule").isNull()) for name, df in checked.items()}),
+                          f"{folder}/tables")
         quarantine = None
         for name, df in checked.items():
             write_table(set_aside(raw.as_dict()[name], df, TABLE_KEYS[name]), f"{folder}/quarantined/{name}")
@@ -90,6 +92,47 @@ def load_csv_lines(spark: SparkSession, csv_dir: str, folder: str) -> DataFrame:
     return I.loaded_lines(read_shop_tables(spark, tables))
 
 
+def load_csv_exports(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Hand the raw tables over as headered CSV files, load those alone and return the loaded lines.
+
+    The files list their columns in reverse, as the load finds columns by name.  An empty text has
+    no form of its own in such files and is exported as an absent one.
+    """
+    exports = run_folder(spark, "csv-exports")
+    for name, df in read_raw_tables(spark, raw_dir).as_dict().items():
+        fields = [F.nullif(F.col(f.name), F.lit("")).alias(f.name) if isinstance(f.dataType, T.StringType) else F.col(f.name)
+                  for f in reversed(df.schema.fields)]
+        write_csv(df.select(*fields), f"{exports}/{name}.csv")
+    return load_csv_lines(spark, exports, job_folder(spark, "load_csv_exports", raw_dir))
+
+
+def messy_shop_export(spark: SparkSession, raw_dir: str, seed: int = 42, rates: dict[str, float] | None = None) -> DataFrame:
+    """Write a messy CSV export of the loaded shop and return every damaged value.
+
+    Defects hit random values, the same ones for the same ``seed``, at the shares in
+    :data:`shoplens.operators.messy.RATES` or ``rates``; eight lines of missing orders are added.
+    The files ``<table>.csv`` in the job's folder replace earlier ones.
+    """
+    folder, work = job_folder(spark, "messy_shop_export", raw_dir), run_folder(spark, "messy")
+    tables = L.loaded_tables(read_raw_tables(spark, raw_dir)).as_dict()
+    tables["orders"] = tables["orders"].withColumn("order_date", F.date_format("order_date", "yyyy-MM-dd HH:mm:ss"))
+    report = []
+    for name, df in tables.items():
+        with_defects(df, name, seed, rates).write.parquet(f"{work}/{name}")
+        messy = read_table(spark, f"{work}/{name}")
+        export = messy.drop("defects")
+        write_csv(export.unionByName(orphan_lines(export, seed=seed)) if name == "order_items" else export, f"{folder}/{name}.csv")
+        report.append(damaged_values(messy, name))
+    return reduce(DataFrame.unionByName, report)
+
+
+def sales_cube(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Rebuild the stored sales cube, which dashboards can read all the while, and return it."""
+    root = job_folder(spark, "sales_cube", raw_dir)
+    replace_tables({"cube": cube(L.loaded_tables(read_raw_tables(spark, raw_dir)))}, root)
+    return read_table(spark, f"{current_folder(spark, root)}/cube")
+
+
 #: Orders, customers and revenue per customer type and region.
 SALES_BY_TYPE_AND_REGION = """
 WITH order_revenue AS (
@@ -205,9 +248,9 @@ def run_pipeline(spark: SparkSession, raw_dir: str, out_dir: str, as_of: str = D
     return run_analyses(spark, read_shop_tables(spark, tables_dir), out_dir, analyses)
 
 
-def refresh_shop_analytics(spark: SparkSession, raw_dir: str) -> DataFrame:
+def refresh_shop_analytics(spark: SparkSession, raw_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Entry job: load the raw tables, run all sixteen analyses and store each result."""
-    return run_pipeline(spark, raw_dir, job_folder(spark, "refresh_shop_analytics", raw_dir))
+    return run_pipeline(spark, raw_dir, job_folder(spark, "refresh_shop_analytics", raw_dir), as_of)
 
 
 # ---------------------------------------------------------------- CSV export
@@ -261,7 +304,8 @@ def read_version(spark: SparkSession, root: str, version: int) -> ShopTables:
         return base
     changed = {}
     for name in ("orders", "order_items"):
-        changes = [read_table(spark, f"{root}/v{n}/{name}", LOADED_TABLES[name]).withColumn("version", F.lit(n))
+        schema = T.StructType([*LOADED_TABLES[name], T.StructField("change_id", T.LongType())])
+        changes = [read_table(spark, f"{root}/v{n}/{name}", schema).withColumn("version", F.lit(n))
                    for n in range(1, version + 1)]
         changed[name] = with_changes(base.as_dict()[name], reduce(DataFrame.unionByName, changes), TABLE_KEYS[name])
     return ShopTables(base.customers, base.products, **changed)
@@ -275,7 +319,7 @@ def start_versions(spark: SparkSession, root: str, raw: ShopTables) -> None:
     """Load the raw export as version 0 of the tables below ``root``."""
     write_shop_tables(L.loaded_tables(raw), f"{root}/base")
     loaded_items = read_shop_tables(spark, f"{root}/base").order_items
-    write_table(unplaced_lines(raw.order_items, loaded_items), f"{root}/v0/waiting")
+    write_table(unplaced_lines(raw.order_items, loaded_items).withColumn("change_id", F.lit(0).cast("long")), f"{root}/v0/waiting")
     _commit(spark, root, 0)
 
 
@@ -292,7 +336,8 @@ def upsert_order_batch(spark: SparkSession, root: str, batch_orders: DataFrame,
     target = version + 1
     changes = merge_order_batch(read_version(spark, root, version).orders, batch_orders, batch_items,
                                 read_table(spark, f"{root}/v{version}/waiting"))
-    for name, df in changes._asdict().items():
+    taken = [df.select(F.lit(name).alias("table_name"), "change_id") for name, df in (("orders", batch_orders), ("order_items", batch_items))]
+    for name, df in {**changes._asdict(), "taken": taken[0].unionByName(taken[1]).distinct()}.items():
         write_table(df, f"{root}/v{target}/{name}")
     _commit(spark, root, target)
     return read_version(spark, root, target)
@@ -301,14 +346,19 @@ def upsert_order_batch(spark: SparkSession, root: str, batch_orders: DataFrame,
 def incremental_order_upsert(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Loaded orders after the export and every batch that followed it.
 
-    Batches are numbered from 1 and merged in turn.  Those merged by an earlier run are not
-    read again, so a rerun continues after a stop or takes in only what has arrived since.
+    Batches are merged in turn.  Every version lists the changes it took in, so a rerun continues
+    after a stop and takes in whatever has arrived since, late rows of earlier batches included.
     """
     root = job_folder(spark, "incremental_order_upsert", raw_dir)
     if current_version(spark, root) is None:
         start_versions(spark, root, read_raw_tables(spark, raw_dir))
     orders, items = read_order_batches(spark, raw_dir), read_order_item_batches(spark, raw_dir)
-    newest = orders.select("batch_no").unionByName(items.select("batch_no")).agg(F.max("batch_no")).collect()[0][0]
-    for batch in range(current_version(spark, root) + 1, (newest or 0) + 1):
+    versions = range(1, current_version(spark, root) + 1)
+    if versions:
+        taken = read_table(spark, [f"{root}/v{n}/taken" for n in versions], "table_name string, change_id long")
+        orders, items = (df.join(taken.filter(F.col("table_name") == name), "change_id", "left_anti").select(*df.columns)
+                         for name, df in (("orders", orders), ("order_items", items)))
+    found = orders.select("batch_no").unionByName(items.select("batch_no")).distinct().orderBy("batch_no").collect()
+    for batch, in found:
         upsert_order_batch(spark, root, orders.filter(F.col("batch_no") == batch), items.filter(F.col("batch_no") == batch))
     return read_version(spark, root, current_version(spark, root)).orders

@@ -26,13 +26,15 @@ from shoplens.operators import loading as L
 from shoplens.operators import profiles as P
 from shoplens.operators import quality as QC
 from shoplens.operators import reports as R
+from shoplens.operators import sales_changes as SC
 from shoplens.operators.loading import loaded_tables
 from shoplens.plans.jobs import (clean_raw_shop_data, deduplicate_raw_orders, export_csv_roundtrip,
-                                 incremental_order_upsert, load_shop_tables, refresh_shop_analytics,
-                                 sql_over_loaded_tables, table_row_counts)
+                                 incremental_order_upsert, load_csv_exports, load_shop_tables, messy_shop_export,
+                                 refresh_shop_analytics, sales_cube, sql_over_loaded_tables, table_row_counts)
 from shoplens.schemas import DEFAULT_AS_OF
 from shoplens.session import job_folder
-from shoplens.sources.raw import read_order_batches, read_raw_table, read_raw_tables, read_report_requests
+from shoplens.sources.raw import (read_order_batches, read_order_item_batches, read_raw_table, read_raw_tables,
+                                  read_report_requests)
 from shoplens.sources.store import read_table, write_table
 from shoplens.streaming import jobs as S
 from shoplens.tables import ShopTables
@@ -237,10 +239,11 @@ def period_summary(spark: SparkSession, raw_dir: str, start: str = REPORT_START,
     return R.period_summary(loaded(spark, raw_dir), start, end)
 
 
-def period_top_products(spark: SparkSession, raw_dir: str, start: str = REPORT_START, end: str = REPORT_END) -> DataFrame:
+def period_top_products(spark: SparkSession, raw_dir: str, start: str = REPORT_START, end: str = REPORT_END,
+                        n: int = 3) -> DataFrame:
     """``rank, product_id, product_name, revenue`` of the n best products of the range. Runs on the
     loaded tables built from the raw exports."""
-    return R.period_top_products(loaded(spark, raw_dir), start, end)
+    return R.period_top_products(loaded(spark, raw_dir), start, end, n)
 
 
 def period_comparison(spark: SparkSession, raw_dir: str, start: str = REPORT_START, end: str = REPORT_END) -> DataFrame:
@@ -495,3 +498,14 @@ def repeat_purchase_rate(spark: SparkSession, raw_dir: str, days: tuple[int, ...
 def order_version_history(spark: SparkSession, raw_dir: str) -> DataFrame:
     """All versions of each order, from the raw export and the batches after it."""
     return H.order_version_history(read_raw_table(spark, raw_dir, "orders"), read_order_batches(spark, raw_dir))
+
+
+def revenue_change_drivers(spark: SparkSession, raw_dir: str, start: str = REPORT_START, end: str = REPORT_END) -> DataFrame:
+    """Why each category's revenue changed against the previous range: volume, prices or product range."""
+    return SC.revenue_change_drivers(loaded(spark, raw_dir), start, end)
+
+
+def monthly_restatements(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Months whose order count or revenue each later batch changes, before and after."""
+    return SC.monthly_restatements(read_raw_tables(spark, raw_dir), read_order_batches(spark, raw_dir),
+                                   read_order_item_batches(spark, raw_dir))

@@ -1,8 +1,18 @@
-"""Stored (loaded) tables: Parquet folders that each job run replaces."""
+"""Stored (loaded) tables: Parquet folders that each job run replaces.
+
+Sets of tables that others read meanwhile are replaced as a whole.  A new generation goes to a
+folder of its own, and a small mark written last makes it the current one.  Readers see all of
+the old tables or all of the new ones, also while a job writes or after it stopped half-way.
+Earlier generations stay until their owner deletes them, so readers that began earlier can finish.
+"""
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoplens.schemas import LOADED_TABLES
 from shoplens.tables import ShopTables
@@ -19,33 +29,60 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     writer.parquet(path)
 
 
-def read_table(spark: SparkSession, path: str, schema=None) -> DataFrame:
+def read_table(spark: SparkSession, path: str | list[str], schema=None) -> DataFrame:
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(path)
+    return reader.parquet(*([path] if isinstance(path, str) else path))
+
+
+def _current(spark: SparkSession, root: str) -> tuple[int, str | None]:
+    """Number and folder name of the current generation below ``root``; 0 and None without one."""
+    try:
+        marks = spark.read.schema("generation int, folder string").option("recursiveFileLookup", "true").parquet(f"{root}/current")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return 0, None
+    generation, folder = marks.agg(F.max("generation"), F.max_by("folder", F.struct("generation", "folder"))).first()
+    return generation or 0, folder
+
+
+def replace_tables(frames: dict[str, DataFrame], root: str) -> None:
+    """Replace all tables below ``root`` at once; ``frames`` may read the current ones."""
+    spark = next(iter(frames.values())).sparkSession
+    generation, folder = _current(spark, root)[0] + 1, uuid.uuid4().hex
+    for name, df in frames.items():
+        df.write.parquet(f"{root}/generations/{folder}/{name}")
+    mark = spark.createDataFrame([(generation, folder)], "generation int, folder string")
+    mark.coalesce(1).write.parquet(f"{root}/current/{folder}")
+
+
+def current_folder(spark: SparkSession, root: str) -> str:
+    """The folder that holds the current tables below ``root``, one sub-folder each."""
+    folder = _current(spark, root)[1]
+    if folder is None:
+        raise FileNotFoundError(f"no complete tables below {root}")
+    return f"{root}/generations/{folder}"
 
 
 def write_shop_tables(tables: ShopTables, folder: str) -> None:
-    """Write the four loaded tables below ``folder`` (one sub-folder each)."""
-    for name, df in tables.as_dict().items():
-        write_table(df.select(*LOADED_TABLES[name].fieldNames()), f"{folder}/{name}")
+    """Replace the four loaded tables below ``folder`` at once."""
+    replace_tables({name: df.select(*LOADED_TABLES[name].fieldNames()) for name, df in tables.as_dict().items()}, folder)
 
 
 def read_shop_tables(spark: SparkSession, folder: str) -> ShopTables:
     """The four loaded tables stored below ``folder``."""
-    return ShopTables(**{name: read_table(spark, f"{folder}/{name}", schema)
+    current = current_folder(spark, folder)
+    return ShopTables(**{name: read_table(spark, f"{current}/{name}", schema)
                          for name, schema in LOADED_TABLES.items()})
 
 
 def stored_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     """``table_name, row_count`` counted from the stored tables themselves."""
-    from pyspark.sql import functions as F
-
-    parts = [read_table(spark, f"{folder}/{name}", schema)
-             .agg(F.count(F.lit(1)).alias("row_count"))
+    parts = [df.agg(F.count(F.lit(1)).alias("row_count"))
              .select(F.lit(name).alias("table_name"), "row_count")
-             for name, schema in LOADED_TABLES.items()]
+             for name, df in read_shop_tables(spark, folder).as_dict().items()]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

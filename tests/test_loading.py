@@ -39,7 +39,7 @@ def test_dedupe_text_orders(spark):
 def test_pipeline_reports_every_analysis(spark, scratch):
     from shop_fixture import raw_shop, write_raw
     from shoplens.plans.jobs import run_pipeline
-    from shoplens.sources.store import read_table
+    from shoplens.sources.store import read_shop_tables, read_table
 
     write_raw(spark, raw_shop(spark), f"{scratch}/raw")
     report = {r.analysis: (r.row_count, r.error) for r in
@@ -48,7 +48,7 @@ def test_pipeline_reports_every_analysis(spark, scratch):
     assert report["revenue_by_category"] == (2, None)
     assert report["monthly_order_counts"] == (4, None)
     assert read_table(spark, f"{scratch}/out/analyses/top_customers").count() == 3
-    assert read_table(spark, f"{scratch}/out/tables/order_items").count() == 7
+    assert read_shop_tables(spark, f"{scratch}/out/tables").order_items.count() == 7
 
 
 def test_discount_modes(spark):

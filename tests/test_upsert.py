@@ -12,7 +12,7 @@ from shoplens.plans import jobs
 from shoplens.schemas import RAW_ORDER_BATCHES, RAW_ORDER_ITEM_BATCHES
 from shoplens.sources.raw import read_order_batches, read_order_item_batches, read_raw_tables
 
-from shop_fixture import raw_shop
+from shop_fixture import raw_shop, write_raw
 
 
 def _order(number, status="PLACED", change=1):
@@ -73,6 +73,24 @@ def test_stop_before_commit_keeps_the_last_version(spark, scratch, monkeypatch):
     assert {200, 201} <= set(orders) and {20, 21} <= set(lines)
 
 
+def test_late_rows_of_a_merged_batch_arrive(spark, scratch):
+    raw = raw_shop(spark)
+    write_raw(spark, raw, scratch)
+    store = lambda orders, lines: (
+        spark.createDataFrame(orders, RAW_ORDER_BATCHES).write.mode("overwrite").parquet(f"{scratch}/shop_order_batches.parquet"),
+        spark.createDataFrame(lines, RAW_ORDER_ITEM_BATCHES).write.mode("overwrite").parquet(f"{scratch}/shop_order_item_batches.parquet"))
+    status = lambda: {r.order_id: r.status for r in jobs.incremental_order_upsert(spark, scratch).collect()}
+    store([_order(200, "SHIPPED", 5)], [])
+    assert status()[200] == "SHIPPED"
+    store([_order(200, "SHIPPED", 5), _order(200, "PLACED", 2), _order(201, "PLACED", 3)], [_line(20, 200)])
+    found = status()
+    assert found[201] == "PLACED" and found[200] == "SHIPPED"  # an older change stays older, however late it comes
+    root = jobs.job_folder(spark, "incremental_order_upsert", scratch)
+    version = jobs.current_version(spark, root)
+    assert 20 in {r.item_id for r in jobs.read_version(spark, root, version).order_items.collect()}
+    assert status() == found and jobs.current_version(spark, root) == version
+
+
 def test_all_batches_give_each_order_its_newest_usable_row(spark, data_root):
     folder = f"{data_root}/sf0.001"
     got = {r.order_id: tuple(r) for r in jobs.incremental_order_upsert(spark, folder).collect()}
