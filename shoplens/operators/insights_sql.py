@@ -95,10 +95,10 @@ REVENUE_CHANGE_DRIVERS_SQL = on_loaded(f"""
                CAST(coalesce(sum(rev_u) FILTER (WHERE now), 0) AS HUGEINT) AS r1,
                CAST(coalesce(sum(rev_u) FILTER (WHERE NOT now), 0) AS HUGEINT) AS r0
         FROM f GROUP BY ALL)
-, e AS (SELECT *, q1 > 0 AND q0 > 0 AS both, r0 / 100000.0 AS old, r1 / 100000.0 AS new FROM g)
+, e AS (SELECT *, q1 > 0 AND q0 > 0 AS lasting, r0 / 100000.0 AS old, r1 / 100000.0 AS new FROM g)
 SELECT category, {money_sql('sum(r0)')}, {money_sql('sum(r1)')},
-       round(sum(CASE WHEN both THEN old / q0 * (q1 - q0) ELSE 0 END), 2),
-       round(sum(CASE WHEN both THEN q1 * (new / q1 - old / q0) ELSE 0 END), 2),
-       round(sum(CASE WHEN both THEN 0 ELSE new - old END), 2)
+       round(sum(CASE WHEN lasting THEN old / q0 * (q1 - q0) ELSE 0 END), 2),
+       round(sum(CASE WHEN lasting THEN q1 * (new / q1 - old / q0) ELSE 0 END), 2),
+       round(sum(CASE WHEN lasting THEN 0 ELSE new - old END), 2)
 FROM e GROUP BY category
 """)

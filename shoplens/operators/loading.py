@@ -1,10 +1,8 @@
 """The load: dedupe exact copies, set aside rows that break table rules, keep the rest.
 
-Exact copies collapse with a hash ``distinct`` (partial aggregation merges copies
-map-side, so a row sent many times is reduced before it is shuffled).  Keys that
-still occur on two distinct rows conflict; they are found with a per-key count
-over the distinct rows and marked with a join that adaptive execution broadcasts
-while the set of conflicting keys is small.
+Exact copies collapse in one aggregate per key, which merges copies before they are shuffled.
+It keeps the smallest and the largest row of a key; where they differ, the key conflicts.  All
+rows of a conflicting key are only fetched by those who need them.
 """
 
 from __future__ import annotations
@@ -49,20 +47,19 @@ def _distinct_by_key_fixed_width(df: DataFrame, key: str) -> DataFrame:
 
 
 def distinct_by_key(df: DataFrame, key: str) -> DataFrame:
-    """The distinct rows of ``df`` plus ``key_conflict``: the key carries two or more of them.
+    """One row per key of ``df`` plus ``key_conflict``: the key carries two or more distinct rows.
 
-    Tables whose columns are all fixed-width (order lines) need a single hash
-    aggregate on the key; a conflicting key then yields one row (its contents are
-    not used).  Other tables use a hash ``distinct`` and a per-key count; a
-    conflicting key keeps each of its distinct rows.
+    Of a conflicting key the smallest and the largest row are returned, or a single one with
+    contents of no use if all columns are fixed-width.
     """
     if all(_fixed_width(f) for f in df.schema.fields):
         return _distinct_by_key_fixed_width(df, key)
-    rows = df.distinct()
-    conflicts = (rows.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-                 .filter(F.col("_n") > 1).select(key, F.lit(True).alias("key_conflict")))
-    return (rows.join(conflicts, key, "left")
-            .select(*df.columns, F.coalesce(F.col("key_conflict"), F.lit(False)).alias("key_conflict")))
+    row = F.struct(*[c for c in df.columns if c != key])
+    ends = df.groupBy(key).agg(F.min(row).alias("_first"), F.max(row).alias("_last"))
+    conflict = ~F.col("_first").eqNullSafe(F.col("_last"))
+    rows = F.explode(F.when(conflict, F.array("_first", "_last")).otherwise(F.array("_first")))
+    return ends.select(key, conflict.alias("key_conflict"), rows.alias("_row")).select(key, "_row.*", "key_conflict").select(
+        *df.columns, "key_conflict")
 
 
 def _first_rule(*checks: tuple[F.Column, str]) -> F.Column:
@@ -87,11 +84,7 @@ def checked_orders(orders: DataFrame) -> DataFrame:
 
 
 def order_rules(raw_orders: DataFrame) -> DataFrame:
-    """Distinct raw orders, cleaned, with the first rule each breaks (or NULL).
-
-    A conflicting order id keeps one row per distinct raw row, all marked
-    ``duplicate_key``.
-    """
+    """One row per raw order (two if its rows conflict), cleaned, with the first rule it breaks (or NULL)."""
     return checked_orders(distinct_by_key(raw_orders, "order_id"))
 
 
@@ -168,11 +161,6 @@ def load_quarantine(raw: ShopTables) -> DataFrame:
     return out
 
 
-def quarantined_rows(raw: ShopTables) -> dict[str, DataFrame]:
-    """The set-aside rows of each table with their rule, for writing beside the load."""
-    return {name: df.filter(F.col("rule").isNotNull()) for name, df in checked_tables(raw).items()}
-
-
 def deduplicate_raw_orders(raw_orders: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(kept, conflicting)``: copies collapse; ids arriving with different rows are set aside.
 
@@ -181,5 +169,6 @@ def deduplicate_raw_orders(raw_orders: DataFrame) -> tuple[DataFrame, DataFrame]
     """
     per_key = distinct_by_key(raw_orders, "order_id")
     kept = per_key.filter(~F.col("key_conflict")).drop("key_conflict")
-    conflicting = per_key.filter(F.col("key_conflict")).drop("key_conflict")
+    keys = per_key.filter(F.col("key_conflict")).select("order_id")
+    conflicting = raw_orders.join(keys, "order_id", "left_semi").distinct()
     return kept, conflicting

@@ -13,7 +13,7 @@ from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -21,7 +21,6 @@ from shoplens.operators import analyses as A
 from shoplens.operators import cleaning as C
 from shoplens.operators import insights as I
 from shoplens.operators import loading as L
-from shoplens.operators import quality as QC
 from shoplens.operators.cube import sales_cube as cube
 from shoplens.operators.messy import damaged_values, orphan_lines, with_defects
 from shoplens.operators.upsert import merge_order_batch, unplaced_lines, with_changes
@@ -184,14 +183,35 @@ def cleaned_tables(raw: ShopTables) -> ShopTables:
 
 
 def clean_raw_shop_data(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Write cleaned tables, side tables of invalid emails and orphans, and the quality report."""
-    folder = job_folder(spark, "clean_raw_shop_data", raw_dir)
-    raw = read_raw_tables(spark, raw_dir)
-    for name, df in cleaned_tables(raw).as_dict().items():
-        write_table(df, f"{folder}/cleaned/{name}")
-    write_table(C.invalid_emails(raw.customers).select("customer_id"), f"{folder}/invalid_email_customers")
-    write_table(C.orphan_items(raw.orders, raw.order_items).select("item_id"), f"{folder}/orphan_items")
-    write_table(QC.quality_report(raw).coalesce(1), f"{folder}/quality_report")
+    """Write cleaned tables, side tables of invalid emails and orphans, and the quality report.
+
+    Each raw table is read and repaired once: the report's figures are counted while the tables
+    are written.
+    """
+    folder, raw, found = job_folder(spark, "clean_raw_shop_data", raw_dir), read_raw_tables(spark, raw_dir), []
+
+    def write(df: DataFrame, table: str, path: str, **metrics: Column) -> None:
+        """Write the columns of the loaded ``table`` and note its ``metrics``."""
+        counted = Observation()
+        columns = [c for c in LOADED_TABLES[table].fieldNames() if c in df.columns]
+        write_table(df.observe(counted, *[m.alias(name) for name, m in metrics.items()]).select(*columns), f"{folder}/{path}")
+        found.extend((table, name, counted.get[name]) for name in metrics)
+
+    rows = F.count(F.lit(1))
+    write(C.clean_orders(raw.orders), "orders", "cleaned/orders", dates_fixed=F.count_if("date_fixed"),
+          dates_unparseable=F.count_if(F.col("order_date").isNull()), customers_filled=F.count_if("customer_filled"), row_count=rows)
+    write(C.clean_products(raw.products), "products", "cleaned/products", names_changed=F.count_if("name_changed"), row_count=rows)
+    write(raw.customers, "customers", "cleaned/customers", row_count=rows)
+    customers, orders = (read_table(spark, f"{folder}/cleaned/{name}") for name in ("customers", "orders"))
+    write(C.invalid_emails(customers).select("customer_id"), "customers", "invalid_email_customers", invalid_emails=rows)
+    known = orders.select("order_id").distinct().withColumn("known", F.lit(True))
+    lines = raw.order_items.join(known, "order_id", "left").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write(lines.filter("known"), "order_items", "cleaned/order_items", row_count=rows)
+        write(lines.filter("known is null").select("item_id"), "order_items", "orphan_items", orphans_dropped=rows)
+    finally:
+        lines.unpersist()
+    write_table(spark.createDataFrame(found, "table_name string, metric string, value long").coalesce(1), f"{folder}/quality_report")
     return read_table(spark, f"{folder}/quality_report")
 
 

@@ -42,6 +42,11 @@ def _run(writer, checkpoint: str) -> None:
     query.awaitTermination()
 
 
+def _digits(moment: str) -> str:
+    """A moment as part of a folder name: a stream's progress holds for one moment only."""
+    return "".join(c for c in moment if c.isdigit())
+
+
 def _stateful_store(spark: SparkSession) -> None:
     """Keep large streaming state in RocksDB unless the session chose a store already."""
     key = "spark.sql.streaming.stateStore.providerClass"
@@ -85,7 +90,7 @@ def future_order_stream(orders: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFr
 def stream_future_order_alerts(spark: SparkSession, raw_dir: str, as_of: str = DEFAULT_AS_OF,
                                max_files_per_trigger: int | None = None) -> DataFrame:
     """Append an alert for every arriving order dated after ``as_of`` (fixed for the run)."""
-    folder = job_folder(spark, "stream_future_order_alerts", raw_dir)
+    folder = job_folder(spark, f"stream_future_order_alerts-{_digits(as_of)}", raw_dir)
     stream = future_order_stream(read_arriving(spark, raw_dir, "orders", max_files_per_trigger), as_of)
     _run(stream.writeStream.format("parquet").option("path", f"{folder}/alerts").outputMode("append"),
          f"{folder}/checkpoint")
@@ -127,7 +132,8 @@ def _latest(updates: DataFrame, keys: list[str], values: list[str]) -> DataFrame
 def stream_hourly_order_counts(spark: SparkSession, raw_dir: str, as_of: str = DEFAULT_AS_OF,
                                max_files_per_trigger: int | None = None) -> DataFrame:
     """Orders per hour of order time, updated as rows arrive up to 120 days late."""
-    folder = job_folder(spark, "stream_hourly_order_counts", raw_dir)
+    _stateful_store(spark)
+    folder = job_folder(spark, f"stream_hourly_order_counts-{_digits(as_of)}", raw_dir)
     stream = hourly_order_stream(read_arriving(spark, raw_dir, "orders", max_files_per_trigger), as_of)
 
     def store(batch: DataFrame, batch_id: int) -> None:

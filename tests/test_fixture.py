@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 from decimal import Decimal
 
 import pytest
@@ -169,3 +170,15 @@ def test_period_reports_clip_buckets(t):
     assert [(r.bucket_start, r.bucket_end, r.total_orders) for r in monthly] == [
         (dt.date(2024, 1, 15), dt.date(2024, 1, 31), 1), (dt.date(2024, 2, 1), dt.date(2024, 2, 29), 1),
         (dt.date(2024, 3, 1), dt.date(2024, 3, 31), 1)]
+
+
+def test_distinct_customers_of_many_ranges(spark):
+    """Every range of a few weeks against counting customers in plain Python."""
+    rng = random.Random(4)
+    day = lambda i: dt.date(2025, 1, 1) + dt.timedelta(days=i)
+    visits = [(rng.choice(["UNKNOWN", *map(str, range(30))]), rng.randrange(25)) for _ in range(160)]
+    orders = spark.createDataFrame([(c, day(d)) for c, d in visits], "customer_id string, day date")
+    asked = [(a, b) for a in range(-2, 27) for b in range(a, 28)]
+    ranges = spark.createDataFrame([(day(a), day(b)) for a, b in asked] * 2, "start_date date, end_date date")
+    got = {(r.start_date, r.end_date): r.unique_customers for r in R.range_customers(orders, ranges).collect()}
+    assert got == {(day(a), day(b)): len({c for c, d in visits if a <= d <= b}) for a, b in asked}
