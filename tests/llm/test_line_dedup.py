@@ -35,3 +35,12 @@ def test_lines_of_many_documents_go(spark):
 
 def test_empty_table(spark):
     assert drop_frequent_lines(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_later_documents_meet_the_stored_runs(spark, scratch):
+    docs = lambda ids: spark.createDataFrame([(i, f"own {i}\nshared", i, "x") for i in ids], "doc_id long, text string, row_key long, dropped string")
+    clean = lambda ids: {r.doc_id: (r.text, r.row_key, r.dropped) for r in
+                         drop_frequent_lines(docs(ids), min_docs=10, batches=3, runs_folder=f"{scratch}/runs").collect()}
+    assert clean(range(6)) == {i: (f"own {i}\nshared", i, "x") for i in range(6)}
+    assert clean(range(10, 14)) == {i: (f"own {i}", i, "x") for i in range(10, 14)}  # ten in all
+    assert clean(range(20, 21)) == {20: ("own 20", 20, "x")}
