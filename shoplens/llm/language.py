@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm.batches import with_computed
+from shoplens.llm.batches import bound_batches, with_computed
 from shoplens.llm.words import TextSlice, text_slices
 
 #: Bytes of context at most.
@@ -121,6 +121,7 @@ def train(docs: DataFrame, order: int = ORDER, max_bytes: int = TRAINING_BYTES)
                                                       pa.array(keys.astype(np.int64)), pa.array(n.astype(np.int64))],
                                                      ["lang", "gram", "n"])
 
+    bound_batches(docs.sparkSession)
     known = docs.select("lang", "text").filter("lang is not null and text is not null")
     found = (_sampled(known, max_bytes).select("lang", "text").mapInArrow(count, "lang string, gram long, n long")
              .groupBy("lang", "gram").agg(F.sum("n").alias("n")).toArrow())

@@ -40,7 +40,7 @@ _POWERS: list[np.ndarray] = []
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the hash base and of its inverse up to n, kept for the next slice."""
     if not _POWERS or len(_POWERS[0]) < n:
-        size = max(n, 2 * SLICE_BYTES)
+        size = max(n, SLICE_BYTES) * 5 // 4
         _POWERS[:] = [np.cumprod(np.concatenate([np.ones(1, np.uint64), np.full(size, base)]))
                       for base in (_BASE, _BASE_INVERSE)]
     return _POWERS[0], _POWERS[1]
