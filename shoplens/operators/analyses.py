@@ -9,7 +9,8 @@ exact decimal until it is rounded on output.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions import (as_timestamp, line_revenue, money, month_key, percent_change,
@@ -17,6 +18,7 @@ from shoplens.functions import (as_timestamp, line_revenue, money, month_key, pe
 from shoplens.functions.money import REVENUE_SUM_TYPE
 from shoplens.operators.ordering import ordered_positions, tile_of
 from shoplens.schemas import DEFAULT_AS_OF, UNKNOWN_CUSTOMER
+from shoplens.session import run_folder
 from shoplens.tables import ShopTables
 
 QUARTILE_LABELS = ("Platinum", "Gold", "Silver", "Bronze")
@@ -158,37 +160,40 @@ def product_rank_in_category(t: ShopTables) -> DataFrame:
                          F.col("dense_rank").cast("int").alias("rank_in_category"))
 
 
-def customer_risk_flags(t: ShopTables, days: int = 30) -> DataFrame:
-    """``customer_id, risk_flag`` for known customers with two or more orders.
+def _risk_flag(first: str, last: str, orders: str, days: int) -> Column:
+    """Whether the mean gap of a customer's orders exceeds ``days``.
 
-    The mean of a customer's consecutive gaps telescopes to (last - first) / (n - 1),
-    so the flag is one partial aggregate compared exactly in whole seconds.
+    The mean of consecutive gaps telescopes to (last - first) / (orders - 1), compared exactly
+    in whole seconds.
     """
+    at_risk = seconds_between(first, last) > F.lit(days * 86400) * (F.col(orders) - 1)
+    return F.when(at_risk, F.lit("At Risk")).otherwise(F.lit("Active"))
+
+
+def customer_risk_flags(t: ShopTables, days: int = 30) -> DataFrame:
+    """``customer_id, risk_flag`` for known customers with two or more orders."""
     span = (known_orders(t).groupBy("customer_id")
             .agg(F.count(F.lit(1)).alias("n"),
                  F.min("order_date").alias("first"), F.max("order_date").alias("last"))
             .filter(F.col("n") >= 2))
-    seconds = seconds_between("first", "last")
-    return span.select("customer_id",
-                       F.when(seconds > F.lit(days * 86400) * (F.col("n") - 1), F.lit("At Risk"))
-                        .otherwise(F.lit("Active")).alias("risk_flag"))
+    return span.select("customer_id", _risk_flag("first", "last", "n", days).alias("risk_flag"))
 
 
 def order_gap_risk(t: ShopTables, days: int = 30) -> DataFrame:
     """Gaps between each known customer's consecutive orders and the customer's risk flag.
 
-    The mean of a customer's gaps telescopes to (last - first) / (orders - 1), so the
-    flag is one partial aggregate; the previous date per order comes from the
-    distributed ordering, which splits even an account holding a third of all orders.
+    The distributed ordering gives each order the date before it and its customer's order count,
+    first and last date.  It splits even an account holding a third of all orders, and nothing is
+    joined by customer.
     """
     orders = known_orders(t).select("customer_id", "order_id", "order_date")
-    flags = customer_risk_flags(t, days)
-    multi = orders.join(flags, "customer_id")  # the flag travels with each order
-    ranked = ordered_positions(multi, [F.col("order_date").asc(), F.col("order_id").asc()],
-                               ["customer_id"], previous=["order_date"])
+    ranked = ordered_positions(orders, [F.col("order_date").asc(), F.col("order_id").asc()],
+                               ["customer_id"], previous=["order_date"], ends=["order_date"])
     gap_seconds = seconds_between("previous_order_date", "order_date")
-    return ranked.select("customer_id", "order_id", "order_date", "previous_order_date",
-                         rounded_ratio(gap_seconds, F.lit(86400), 1).alias("days_gap"), "risk_flag")
+    return ranked.filter(F.col("group_size") >= 2).select(
+        "customer_id", "order_id", "order_date", "previous_order_date",
+        rounded_ratio(gap_seconds, F.lit(86400), 1).alias("days_gap"),
+        _risk_flag("first_order_date", "last_order_date", "group_size", days).alias("risk_flag"))
 
 
 def monthly_spend_bands(t: ShopTables, high: int = 10000, medium: int = 5000) -> DataFrame:
@@ -290,24 +295,62 @@ def cohort_retention(t: ShopTables, max_offset: int = 3) -> DataFrame:
                     percent_of("active_customers", "cohort_size").alias("retention_rate_percent")))
 
 
-def bought_together(t: ShopTables, n: int = 50) -> DataFrame:
-    """The n product pairs most often on the same order, counting pairs of lines.
-
-    Lines are first reduced to (order, product, line count); a pair of products in an
-    order then contributes count_a x count_b, which equals the number of line pairs
-    without emitting them.  Unknown products are left out of the counted pairs, which hold a
-    best seller once per partner instead of once per line.
-    """
-    per_order = t.order_items.groupBy("order_id", "product_id").agg(F.count(F.lit(1)).alias("c"))
+def _pair_counts(per_order: DataFrame, products: DataFrame) -> DataFrame:
+    """Pairs of lines per two known products, from ``order_id, product_id, c`` (lines)."""
     a = per_order.select("order_id", F.col("product_id").alias("product_a_id"), F.col("c").alias("ca"))
     b = per_order.select("order_id", F.col("product_id").alias("product_b_id"), F.col("c").alias("cb"))
     pairs = (a.join(b, "order_id").filter(F.col("product_a_id") < F.col("product_b_id"))
              .groupBy("product_a_id", "product_b_id")
              .agg(F.sum(F.col("ca") * F.col("cb")).cast("bigint").alias("times_bought_together")))
-    known = t.products.select("product_id")
     for side in ("product_a_id", "product_b_id"):
-        pairs = pairs.join(known.withColumnRenamed("product_id", side), side, "left_semi")
-    top = pairs.orderBy(F.col("times_bought_together").desc(), "product_a_id", "product_b_id").limit(n)
+        pairs = pairs.join(products.select(F.col("product_id").alias(side)), side, "left_semi")
+    return pairs
+
+
+def products_in_reach(pairs: DataFrame, large: DataFrame, n: int) -> DataFrame:
+    """``product_id`` of products that may still be in one of the n most frequent pairs.
+
+    ``pairs`` counts the pairs of all ordinary orders and ``large`` holds the lines per product of
+    the others, with the ``most`` lines that any product has in the order.  The n-th count of
+    ``pairs`` is a lower bound for the n-th count overall.  No pair of a product can exceed the
+    product's best count in ``pairs`` plus its lines in large orders times ``most``.
+    """
+    best = pairs.orderBy(F.col("times_bought_together").desc()).limit(n).agg(
+        F.count(F.lit(1)), F.min("times_bought_together")).first()
+    needed = best[1] if best[0] == n else 0
+    count = F.col("times_bought_together")
+    so_far = (pairs.select(F.explode(F.array("product_a_id", "product_b_id")).alias("product_id"), count)
+              .groupBy("product_id").agg(F.max(count).alias("best")))
+    more = large.groupBy("product_id").agg(F.sum(F.col("c") * F.col("most")).alias("more"))
+    return (more.join(so_far, "product_id", "left")
+            .filter(F.col("more") + F.coalesce("best", F.lit(0)) >= needed).select("product_id"))
+
+
+def bought_together(t: ShopTables, n: int = 50, large_order: int = 30) -> DataFrame:
+    """The n product pairs most often on the same order, counting pairs of lines.
+
+    Lines are first reduced to (order, product, line count); a pair of products in an
+    order then contributes count_a x count_b, which equals the number of line pairs
+    without emitting them.  Pairs grow with the square of an order, so orders of more than
+    ``large_order`` products come second, and only with products that can still reach the n best.
+    The result is the same for any ``large_order``.
+    """
+    spark = t.order_items.sparkSession
+    folder = run_folder(spark, "bought-together")
+    order = Window.partitionBy("order_id")
+    per_order = (t.order_items.groupBy("order_id", "product_id").agg(F.count(F.lit(1)).alias("c"))
+                 .withColumn("products", F.count(F.lit(1)).over(order)).withColumn("most", F.max("c").over(order))
+                 .persist(StorageLevel.MEMORY_AND_DISK))
+    try:
+        _pair_counts(per_order.filter(F.col("products") <= large_order), t.products).write.parquet(f"{folder}/pairs")
+        per_order.filter(F.col("products") > large_order).write.parquet(f"{folder}/large")
+    finally:
+        per_order.unpersist()
+    pairs, large = (spark.read.parquet(f"{folder}/{name}") for name in ("pairs", "large"))
+    more = _pair_counts(large.join(products_in_reach(pairs, large, n), "product_id", "left_semi"), t.products)
+    top = (pairs.unionByName(more).groupBy("product_a_id", "product_b_id")
+           .agg(F.sum("times_bought_together").alias("times_bought_together"))
+           .orderBy(F.col("times_bought_together").desc(), "product_a_id", "product_b_id").limit(n))
     names = t.products.select("product_id", "product_name")
     na = names.select(F.col("product_id").alias("product_a_id"), F.col("product_name").alias("product_a"))
     nb = names.select(F.col("product_id").alias("product_b_id"), F.col("product_name").alias("product_b"))

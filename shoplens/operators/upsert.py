@@ -66,12 +66,14 @@ def merge_order_batch(loaded_orders: DataFrame, batch_orders: DataFrame, batch_i
                         lines.join(placed, "order_id", "left_anti").select(*LINE_COLUMNS, "change_id"))
 
 
-def with_changes(base: DataFrame, changes: DataFrame, key: str) -> DataFrame:
-    """``base`` with each changed row in its newest form; ``changes`` also has ``change_id, version``.
+def newest_changes(changes: DataFrame, key: str) -> DataFrame:
+    """The newest of each row's ``changes``: the highest ``change_id``, whichever ``version`` it arrived in."""
+    others = [c for c in changes.columns if c != key]
+    return (changes.groupBy(key).agg(F.max_by(F.struct(*others), F.struct("change_id", "version")).alias("row"))
+            .select(key, "row.*").select(*changes.columns))
 
-    The highest change counts, whichever version it arrived in.
-    """
-    others = [c for c in base.columns if c != key]
-    newest = (changes.groupBy(key).agg(F.max_by(F.struct(*others), F.struct("change_id", "version")).alias("row"))
-              .select(key, "row.*").select(*base.columns))
+
+def with_changes(base: DataFrame, changes: DataFrame, key: str) -> DataFrame:
+    """``base`` with each changed row in its newest form; ``changes`` also has ``change_id, version``."""
+    newest = newest_changes(changes, key).select(*base.columns)
     return base.join(newest.select(key), key, "left_anti").select(*base.columns).unionByName(newest)

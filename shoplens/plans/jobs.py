@@ -21,9 +21,10 @@ from shoplens.operators import analyses as A
 from shoplens.operators import cleaning as C
 from shoplens.operators import insights as I
 from shoplens.operators import loading as L
+from shoplens.operators import reports as R
 from shoplens.operators.cube import sales_cube as cube
 from shoplens.operators.messy import damaged_values, orphan_lines, with_defects
-from shoplens.operators.upsert import merge_order_batch, unplaced_lines, with_changes
+from shoplens.operators.upsert import merge_order_batch, newest_changes, unplaced_lines, with_changes
 from shoplens.schemas import DEFAULT_AS_OF, LOADED_TABLES, RAW_TABLES, TABLE_KEYS
 from shoplens.session import job_folder, run_folder
 from shoplens.sources.csv import read_csv, write_csv
@@ -273,6 +274,14 @@ def refresh_shop_analytics(spark: SparkSession, raw_dir: str, as_of: str = DEFAU
     return run_pipeline(spark, raw_dir, job_folder(spark, "refresh_shop_analytics", raw_dir), as_of)
 
 
+def stored_period_report(spark: SparkSession, tables_dir: str, report_type: str, start: str, end: str,
+                         n: int = 3) -> DataFrame:
+    """The period report over loaded tables, reading only the months of the range and of the one before it."""
+    first, last = R.as_date(start), R.as_date(end)
+    tables = read_shop_tables(spark, tables_dir, R.previous_range(first, last)[0], last)
+    return R.period_report(tables, report_type, first, last, n)
+
+
 # ---------------------------------------------------------------- CSV export
 
 def export_csv(spark: SparkSession, tables: ShopTables, folder: str) -> ShopTables:
@@ -317,17 +326,38 @@ def current_version(spark: SparkSession, root: str) -> int | None:
     return marks.agg(F.max("version")).collect()[0][0]
 
 
+#: Every so many versions, the changes of all versions so far are stored as one table as well.
+FOLD_EVERY = 8
+
+CHANGE_KEYS = {"orders": "order_id", "order_items": "item_id"}
+
+
+def _changes_since_load(spark: SparkSession, root: str, name: str, version: int) -> DataFrame:
+    """Changed rows of ``name`` up to ``version``, from the last folded table and the versions after it."""
+    change = [*LOADED_TABLES[name], T.StructField("change_id", T.LongType())]
+    folded = version - version % FOLD_EVERY
+    parts = [read_table(spark, f"{root}/v{n}/{name}", T.StructType(change)).withColumn("version", F.lit(n))
+             for n in range(folded + 1, version + 1)]
+    if folded:
+        parts.append(read_table(spark, f"{root}/v{folded}/folded/{name}", T.StructType([*change, T.StructField("version", T.IntegerType())])))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _fold(spark: SparkSession, root: str, version: int) -> None:
+    """Store the newest change of each row up to ``version``, whose own changes are written already."""
+    for name, key in CHANGE_KEYS.items():
+        own = read_table(spark, f"{root}/v{version}/{name}").withColumn("version", F.lit(version))
+        earlier = _changes_since_load(spark, root, name, version - 1) if version > 1 else own.limit(0)
+        write_table(newest_changes(earlier.unionByName(own), key), f"{root}/v{version}/folded/{name}")
+
+
 def read_version(spark: SparkSession, root: str, version: int) -> ShopTables:
     """The tables as of one version: the first load with the changes of every batch since."""
     base = read_shop_tables(spark, f"{root}/base")
     if not version:
         return base
-    changed = {}
-    for name in ("orders", "order_items"):
-        schema = T.StructType([*LOADED_TABLES[name], T.StructField("change_id", T.LongType())])
-        changes = [read_table(spark, f"{root}/v{n}/{name}", schema).withColumn("version", F.lit(n))
-                   for n in range(1, version + 1)]
-        changed[name] = with_changes(base.as_dict()[name], reduce(DataFrame.unionByName, changes), TABLE_KEYS[name])
+    changed = {name: with_changes(base.as_dict()[name], _changes_since_load(spark, root, name, version), key)
+               for name, key in CHANGE_KEYS.items()}
     return ShopTables(base.customers, base.products, **changed)
 
 
@@ -347,7 +377,8 @@ def upsert_order_batch(spark: SparkSession, root: str, batch_orders: DataFrame,
     """Merge the next raw batch into the versioned tables below ``root``.
 
     Version ``n + 1`` stores the new and changed rows alone, and gets a marker of its own once
-    they are written; markers are never replaced.  A stop at any point therefore leaves version
+    they are written; markers are never replaced.  Every :data:`FOLD_EVERY` versions the changes so
+    far are folded into one table, so a reader opens a bounded number of them.  A stop at any point therefore leaves version
     ``n`` current, and a rerun writes version ``n + 1`` again.
     """
     version = current_version(spark, root)
@@ -359,6 +390,8 @@ def upsert_order_batch(spark: SparkSession, root: str, batch_orders: DataFrame,
     taken = [df.select(F.lit(name).alias("table_name"), "change_id") for name, df in (("orders", batch_orders), ("order_items", batch_items))]
     for name, df in {**changes._asdict(), "taken": taken[0].unionByName(taken[1]).distinct()}.items():
         write_table(df, f"{root}/v{target}/{name}")
+    if target % FOLD_EVERY == 0:
+        _fold(spark, root, target)
     _commit(spark, root, target)
     return read_version(spark, root, target)
 

@@ -107,3 +107,18 @@ def test_all_batches_give_each_order_its_newest_usable_row(spark, data_root):
     for r in sorted(read_order_item_batches(spark, folder).collect(), key=lambda r: r.change_id):
         newest[r.item_id] = tuple(r)[2:]
     assert {r.item_id: tuple(r) for r in merged} == {i: row for i, row in newest.items() if row[1] in expected}
+
+
+def test_folded_versions_read_the_same(spark, scratch, monkeypatch):
+    seen = []
+    for every in (100, 2, 1):
+        monkeypatch.setattr(jobs, "FOLD_EVERY", every)
+        root = f"{scratch}/{every}"
+        jobs.start_versions(spark, root, raw_shop(spark))
+        seen.append([_merge(spark, root, [_order(200, status, change), _order(200 + change, "PLACED", change)],
+                            [_line(20, 200, change, change)])
+                     for change, status in ((3, "SHIPPED"), (2, "PLACED"), (5, "DELIVERED"))])
+    assert seen[0] == seen[1] == seen[2]
+    orders, lines = seen[0][-1]
+    assert orders[200] == "DELIVERED" and {202, 203, 205} <= set(orders) and lines[20] == 5
+    assert seen[0][1][0][200] == "SHIPPED"  # the older change came later
