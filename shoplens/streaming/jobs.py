@@ -18,7 +18,7 @@ folder named by ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -171,12 +171,31 @@ def _with_order_day(orders: DataFrame) -> DataFrame:
     return parsed.withColumn("order_day", F.to_date("_order_ts")).drop("_order_ts")
 
 
+#: Order numbers per folder of stored orders and lines.  Numbers ascend roughly with time, so a
+#: batch touches few of these ranges.
+ORDERS_PER_RANGE = 10_000_000
+
+
+def _order_range() -> Column:
+    return F.floor(F.col("order_id") / F.lit(ORDERS_PER_RANGE)).cast("long")
+
+
+def _ranges_of(orders: DataFrame) -> list[int]:
+    """Ranges that hold the ``order_id`` values: at most one number per :data:`ORDERS_PER_RANGE` orders."""
+    return sorted(r[0] for r in orders.select(_order_range()).distinct().collect())
+
+
+def _within_ranges(stored: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Stored rows in the ranges of the ``wanted`` orders; folders of other ranges are not read."""
+    return stored.filter(F.col("order_range").isin(_ranges_of(wanted)))
+
+
 class _Bronze:
     """Raw rows of every batch so far, stored per batch under ``folder/bronze``.
 
-    Orders also keep their parsed order day and are partitioned by it, so a later
-    batch finds the orders of given days by partition pruning instead of
-    re-reading and re-parsing every stored order.
+    Orders and lines are partitioned by range of order numbers, so a batch reads the ranges it
+    touches instead of all that is stored.  Orders also keep their parsed order day and are
+    partitioned by it, so the orders of given days are found without re-parsing any.
     """
 
     def __init__(self, spark: SparkSession, folder: str, tables: list[str]):
@@ -184,10 +203,12 @@ class _Bronze:
 
     @staticmethod
     def _schema(name: str) -> T.StructType:
-        schema = RAW_TABLES[name][1]
+        fields = list(RAW_TABLES[name][1].fields)
+        if name in ("orders", "order_items"):
+            fields.append(T.StructField("order_range", T.LongType()))
         if name == "orders":
-            return T.StructType(schema.fields + [T.StructField("order_day", T.DateType())])
-        return schema
+            fields.append(T.StructField("order_day", T.DateType()))
+        return T.StructType(fields)
 
     def store(self, batch: DataFrame, batch_id: int) -> dict[str, DataFrame]:
         new = {}
@@ -195,7 +216,10 @@ class _Bronze:
             path = f"{self.folder}/bronze/{name}/batch={batch_id}"
             rows = part_of(batch, name)
             if name == "orders":
-                write_table(_with_order_day(rows), path, partition_by=["order_day"])
+                write_table(_with_order_day(rows).withColumn("order_range", _order_range()), path,
+                            partition_by=["order_range", "order_day"])
+            elif name == "order_items":
+                write_table(rows.withColumn("order_range", _order_range()), path, partition_by=["order_range"])
             else:
                 write_table(rows, path)
             new[name] = read_table(self.spark, path, self._schema(name))
@@ -225,17 +249,22 @@ def _touched_days(orders_upto: DataFrame, new: dict[str, DataFrame]) -> DataFram
     """Order days whose result may change: days of every stored version of an order id
     that arrived in this batch or whose lines did."""
     ids = new["orders"].select("order_id").unionByName(new["order_items"].select("order_id")).distinct()
-    return (orders_upto.join(ids, "order_id", "left_semi").select("order_day")
+    return (_within_ranges(orders_upto, ids).join(ids, "order_id", "left_semi").select("order_day")
             .filter(F.col("order_day").isNotNull()).distinct())
 
 
 def _loaded_on_days(orders_upto: DataFrame, items_upto: DataFrame, days: DataFrame):
-    """Loaded orders and lines (load rules applied) of the orders dated on ``days``."""
-    on_days = (orders_upto.join(F.broadcast(days), "order_day", "left_semi")
-               .select("order_id").distinct())
-    versions = orders_upto.join(on_days, "order_id", "left_semi").drop("order_day")
+    """Loaded orders and lines (load rules applied) of the orders dated on ``days``.
+
+    The days come to the driver, at most one value per calendar day, and so select folders.
+    """
+    wanted = [r[0] for r in days.collect()]
+    on_days = orders_upto.filter(F.col("order_day").isin(wanted)).select("order_id").distinct()
+    touched = F.col("order_range").isin(_ranges_of(on_days))
+    versions = orders_upto.filter(touched).join(on_days, "order_id", "left_semi").select(*RAW_ORDER_COLUMNS)
     orders = L.order_rules(versions)
-    items = L.item_rules(items_upto.join(on_days, "order_id", "left_semi"), orders)
+    lines = items_upto.filter(touched).join(on_days, "order_id", "left_semi").select(*RAW_ORDER_ITEMS.fieldNames())
+    items = L.item_rules(lines, orders)
     loaded_orders = orders.filter(F.col("rule").isNull()).drop("rule")
     loaded_items = items.filter(F.col("rule").isNull()).drop("rule")
     return loaded_orders, loaded_items
@@ -316,8 +345,8 @@ def daily_summary_stream(spark: SparkSession, raw_dir: str,
 def _pending_orphans(spark: SparkSession, folder: str, bronze: _Bronze, new: dict[str, DataFrame],
                      batch_id: int) -> DataFrame:
     """Lines whose order has not arrived by this batch, updated from the previous batch."""
-    order_ids = bronze.upto("orders", batch_id).select("order_id").distinct()
-    fresh = new["order_items"].join(order_ids, "order_id", "left_anti")
+    order_ids = _within_ranges(bronze.upto("orders", batch_id), new["order_items"]).select("order_id").distinct()
+    fresh = new["order_items"].join(order_ids, "order_id", "left_anti").select(*RAW_ORDER_ITEMS.fieldNames())
     if batch_id == 0:
         return fresh
     before = read_table(spark, f"{folder}/pending/batch={batch_id - 1}", RAW_ORDER_ITEMS)
@@ -332,8 +361,9 @@ def _orphans_left(spark: SparkSession, folder: str, bronze: _Bronze) -> DataFram
     """
     pending = read_batches(spark, f"{folder}/pending", RAW_ORDER_ITEMS)
     newest = pending.agg(F.max("batch")).scalar()
-    arrived = read_batches(spark, f"{folder}/bronze/orders", bronze._schema("orders")).select("order_id").distinct()
-    return (pending.filter(F.col("batch") == newest).join(arrived, "order_id", "left_anti")
+    last = pending.filter(F.col("batch") == newest)
+    orders = read_batches(spark, f"{folder}/bronze/orders", bronze._schema("orders"))
+    return (last.join(_within_ranges(orders, last).select("order_id").distinct(), "order_id", "left_anti")
             .select(*RAW_ORDER_ITEMS.fieldNames()))
 
 
@@ -360,7 +390,7 @@ def quality_count_stream(spark: SparkSession, raw_dir: str,
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         new = bronze.store(batch, batch_id)
-        parsed = with_parsed_order_date(new["orders"].drop("order_day"), "order_date", "order_ts", "date_fixed")
+        parsed = with_parsed_order_date(new["orders"].drop("order_day", "order_range"), "order_date", "order_ts", "date_fixed")
         names = clean_product_name("product_name")
         counts = [
             parsed.agg(F.count_if(F.col("date_fixed")).alias("v")).select(

@@ -8,6 +8,8 @@ statement of the job over the whole tables.
 
 from __future__ import annotations
 
+import re
+
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -49,6 +51,12 @@ def _normal(rows):
     return sorted((tuple(round(v, 6) if isinstance(v, float) else v for v in r) for r in rows), key=repr)
 
 
+@pytest.fixture(autouse=True)
+def several_ranges(monkeypatch):
+    """Ranges small enough that the stored orders of these tests fill several."""
+    monkeypatch.setattr(S, "ORDERS_PER_RANGE", 400)
+
+
 JOBS = {
     "stream_clean_orders": S.stream_clean_orders,
     "stream_future_order_alerts": S.stream_future_order_alerts,
@@ -87,3 +95,15 @@ def test_no_orphans_once_the_last_order_has_arrived(spark, data_root, scratch):
     assert len(S.stream_orphan_items(spark, scratch).collect()) == 200
     _write_part(orders, scratch, "shop_orders", 1)
     assert S.stream_orphan_items(spark, scratch).collect() == []
+
+
+def test_a_batch_reads_the_ranges_it_touches(spark, scratch):
+    bronze = S._Bronze(spark, scratch, ["order_items"])
+    lines = [(i, order, 1, 1, None, None) for i, order in enumerate((5, 399, 400, 9000))]
+    batch = spark.createDataFrame(lines, S.RAW_ORDER_ITEMS)
+    with_range = batch.withColumn("order_range", S._order_range())
+    with_range.write.partitionBy("order_range").parquet(f"{scratch}/bronze/order_items/batch=0")
+    found = S._within_ranges(bronze.upto("order_items", 0), spark.createDataFrame([(399,), (9100,)], "order_id long"))
+    assert sorted(r.order_id for r in found.collect()) == [5, 399, 9000]
+    folders = found._jdf.queryExecution().executedPlan().toString().split("PartitionFilters: ")[1]
+    assert re.search(r"order_range#\d+L? IN \(0,22\)", folders)
