@@ -29,14 +29,14 @@ from shoplens.session import run_folder
 from shoplens.tables import ShopTables
 
 
-def _stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once to the shared folder, for fits that read it many times."""
     folder = run_folder(df.sparkSession, name)
     df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
-def _days_between(earlier, later) -> F.Column:
+def days_between(earlier, later) -> F.Column:
     return seconds_between(earlier, later) / F.lit(86400.0)
 
 
@@ -60,7 +60,7 @@ def customer_features(t: ShopTables, until: str | None = None) -> DataFrame:
                 F.count(F.lit(1)).alias("order_count"),
                 F.min("order_date").alias("first_order"), F.max("order_date").alias("last_order")))
     mean_gap = F.when(F.col("order_count") > 1,
-                      _days_between(F.col("first_order"), F.col("last_order")) / (F.col("order_count") - 1))
+                      days_between(F.col("first_order"), F.col("last_order")) / (F.col("order_count") - 1))
     return (agg.join(returns, "customer_id", "left")
             .select("customer_id", F.col("revenue").cast("double").alias("revenue"), "order_count",
                     "first_order", "last_order", mean_gap.alias("mean_gap_days"),
@@ -74,7 +74,7 @@ def customer_spend_segments(t: ShopTables, k: int = 4, seed: int = 7) -> DataFra
     Features are log-scaled where long-tailed and standardised; KMeans (k-means||)
     finds ``k`` segments, numbered 1..k by descending mean revenue.
     """
-    feats = _stored(customer_features(t), "segment-features")
+    feats = stored(customer_features(t), "segment-features")
     longest = feats.agg(F.max("mean_gap_days")).scalar()
     prepared = feats.select(
         "*",
@@ -108,8 +108,8 @@ def _churn_frame(t: ShopTables, cutoff: dt.datetime, horizon_days: int) -> DataF
              .select("customer_id").distinct().withColumn("ordered_again", F.lit(1)))
     return (feats.join(later, "customer_id", "left")
             .select("customer_id",
-                    _days_between(F.col("last_order"), cut).alias("recency_days"),
-                    _days_between(F.col("first_order"), cut).alias("tenure_days"),
+                    days_between(F.col("last_order"), cut).alias("recency_days"),
+                    days_between(F.col("first_order"), cut).alias("tenure_days"),
                     F.col("order_count").cast("double").alias("order_count"),
                     F.col("revenue"), F.col("return_share"),
                     F.coalesce(F.col("mean_gap_days"), F.lit(-1.0)).alias("mean_gap_days"),
@@ -119,7 +119,7 @@ def _churn_frame(t: ShopTables, cutoff: dt.datetime, horizon_days: int) -> DataF
 _CHURN_INPUTS = ["recency_days", "tenure_days", "order_count", "revenue", "return_share", "mean_gap_days"]
 
 
-def _logistic(inputs: list[str], categorical: list[str] | None = None) -> Pipeline:
+def logistic(inputs: list[str], categorical: list[str] | None = None) -> Pipeline:
     categorical = categorical or []
     stages = []
     for c in categorical:
@@ -142,10 +142,10 @@ def churn_risk_model(t: ShopTables, as_of: str = DEFAULT_AS_OF, horizon_days: in
     """
     now = dt.datetime.fromisoformat(as_of)
     horizon = dt.timedelta(days=horizon_days)
-    t = ShopTables(t.customers, t.products, _stored(known_orders(t), "churn-orders"), _stored(t.order_items, "churn-lines"))
-    train = _stored(_churn_frame(t, now - 2 * horizon, horizon_days), "churn-features")
+    t = ShopTables(t.customers, t.products, stored(known_orders(t), "churn-orders"), stored(t.order_items, "churn-lines"))
+    train = stored(_churn_frame(t, now - 2 * horizon, horizon_days), "churn-features")
     check = _churn_frame(t, now - horizon, horizon_days)
-    model = _logistic(_CHURN_INPUTS).fit(train)
+    model = logistic(_CHURN_INPUTS).fit(train)
     auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction") \
         .evaluate(model.transform(check))
     current = _churn_frame(t, now, horizon_days).drop("label").withColumn("label", F.lit(0.0))
@@ -180,8 +180,8 @@ def return_risk_model(t: ShopTables, as_of: str = DEFAULT_AS_OF, holdout_days: i
     held out to check it (``holdout_auc``).  Every line is scored.
     """
     cutoff = as_timestamp((dt.datetime.fromisoformat(as_of) - dt.timedelta(days=holdout_days)).isoformat(sep=" "))
-    lines = _stored(_line_frame(t), "return-features")
-    model = _logistic(["log_price", "discount", "log_cost", "month"], ["category", "region_code"]) \
+    lines = stored(_line_frame(t), "return-features")
+    model = logistic(["log_price", "discount", "log_cost", "month"], ["category", "region_code"]) \
         .fit(lines.filter(F.col("order_date") < cutoff))
     held = model.transform(lines.filter(F.col("order_date") >= cutoff))
     auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(held)
@@ -224,7 +224,7 @@ def monthly_revenue_forecast(t: ShopTables, as_of: str = DEFAULT_AS_OF, horizon:
     per_product = (t.order_items.select("order_id", "product_id", line_revenue().alias("revenue")).join(orders, "order_id")
                    .groupBy("region_code", "product_id", "m")
                    .agg(F.sum("revenue").cast(REVENUE_SUM_TYPE).alias("revenue"), F.count(F.lit(1)).alias("lines")))
-    monthly = _stored(per_product.join(t.products.select("product_id", "category"), "product_id")
+    monthly = stored(per_product.join(t.products.select("product_id", "category"), "product_id")
                       .groupBy("region_code", "category", "m")
                       .agg(F.sum("revenue").cast("double").alias("revenue"), F.sum("lines").alias("lines")), "monthly-revenue")
     lines = dict(monthly.groupBy("m").agg(F.sum("lines")).collect())  # one row per calendar month

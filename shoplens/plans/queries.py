@@ -27,14 +27,15 @@ from shoplens.operators import profiles as P
 from shoplens.operators import quality as QC
 from shoplens.operators import reports as R
 from shoplens.operators import sales_changes as SC
+from shoplens.operators import sales_models as SM
 from shoplens.operators.loading import loaded_tables
 from shoplens.plans.jobs import (clean_raw_shop_data, deduplicate_raw_orders, export_csv_roundtrip,
                                  incremental_order_upsert, load_csv_exports, load_shop_tables, messy_shop_export,
                                  refresh_shop_analytics, sales_cube, sql_over_loaded_tables, table_row_counts)
 from shoplens.schemas import DEFAULT_AS_OF
 from shoplens.session import job_folder
-from shoplens.sources.raw import (read_order_batches, read_order_item_batches, read_raw_table, read_raw_tables,
-                                  read_report_requests)
+from shoplens.sources.raw import (read_club_purchases, read_order_batches, read_order_item_batches, read_raw_table,
+                                  read_raw_tables, read_report_requests, read_sales_ledger)
 from shoplens.sources.store import read_table, write_table
 from shoplens.streaming import jobs as S
 from shoplens.tables import ShopTables
@@ -459,6 +460,26 @@ def product_recommendations(spark: SparkSession, raw_dir: str, k: int = 1, n: in
     return MD.product_recommendations(loaded(spark, raw_dir), k=k, n=n)
 
 
+def ledger_return_risk(spark: SparkSession, raw_dir: str, as_of: str = SM.LEDGER_END, holdout_days: int = 180) -> DataFrame:
+    """Chance that a line of the sales ledger is sent back, from what was sold, how and when."""
+    return SM.ledger_return_risk(read_sales_ledger(spark, raw_dir), loaded(spark, raw_dir).products, as_of, holdout_days)
+
+
+def account_churn_risk(spark: SparkSession, raw_dir: str, as_of: str = SM.LEDGER_END, horizon_days: int = 90) -> DataFrame:
+    """Chance that an account of the sales ledger buys nothing more in the ``horizon_days`` after ``as_of``."""
+    return SM.account_churn_risk(read_sales_ledger(spark, raw_dir), as_of, horizon_days)
+
+
+def seasonal_revenue_forecast(spark: SparkSession, raw_dir: str, as_of: str = SM.LEDGER_END, horizon: int = 3) -> DataFrame:
+    """Revenue of the months after the sales ledger per region and category, with trend and seasons."""
+    return SM.seasonal_revenue_forecast(read_sales_ledger(spark, raw_dir), loaded(spark, raw_dir).products, as_of, horizon)
+
+
+def club_recommendations(spark: SparkSession, raw_dir: str, n: int = 10) -> DataFrame:
+    """``n`` products for each club member, from what members of like taste buy."""
+    return SM.club_recommendations(read_club_purchases(spark, raw_dir), loaded(spark, raw_dir).products, n)
+
+
 # ---------------------------------------------------------------- further sales views
 
 def rfm_scores(spark: SparkSession, raw_dir: str, as_of: str = DEFAULT_AS_OF, tiles: int = 5) -> DataFrame:

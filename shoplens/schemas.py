@@ -57,6 +57,24 @@ RAW_REPORT_REQUESTS = T.StructType([
     T.StructField("requested_at", T.TimestampNTZType()),
 ])
 
+RAW_SALES_LEDGER = T.StructType([
+    T.StructField("sale_id", T.LongType()),
+    T.StructField("account_id", T.LongType()),
+    T.StructField("sold_at", T.TimestampNTZType()),
+    T.StructField("region_code", T.StringType()),
+    T.StructField("product_id", T.LongType()),
+    T.StructField("quantity", T.IntegerType()),
+    T.StructField("unit_price", T.DecimalType(12, 2)),
+    T.StructField("discount_percent", T.DecimalType(4, 1)),
+])
+
+RAW_CLUB_PURCHASES = T.StructType([
+    T.StructField("purchase_id", T.LongType()),
+    T.StructField("customer_id", T.LongType()),
+    T.StructField("product_id", T.LongType()),
+    T.StructField("bought_at", T.TimestampNTZType()),
+])
+
 #: Loaded orders carry a parsed timestamp instead of the raw text.
 LOADED_ORDERS = T.StructType([
     T.StructField("order_id", T.LongType()),

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.schemas import RAW_ORDER_BATCHES, RAW_ORDER_ITEM_BATCHES, RAW_REPORT_REQUESTS, RAW_TABLES
+from shoplens.schemas import (RAW_CLUB_PURCHASES, RAW_ORDER_BATCHES, RAW_ORDER_ITEM_BATCHES, RAW_REPORT_REQUESTS,
+                              RAW_SALES_LEDGER, RAW_TABLES)
 from shoplens.tables import ShopTables
 
 
@@ -41,6 +42,16 @@ def read_order_item_batches(spark: SparkSession, raw_dir: str) -> DataFrame:
     return spark.read.schema(RAW_ORDER_ITEM_BATCHES).parquet(f"{raw_dir.rstrip('/')}/shop_order_item_batches.parquet")
 
 
+def read_sales_ledger(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Lines sold in the years before the export, as stored."""
+    return spark.read.schema(RAW_SALES_LEDGER).parquet(f"{raw_dir.rstrip('/')}/shop_sales_ledger.parquet")
+
+
+def read_club_purchases(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Products bought by club members, as stored."""
+    return spark.read.schema(RAW_CLUB_PURCHASES).parquet(f"{raw_dir.rstrip('/')}/shop_club_purchases.parquet")
+
+
 def read_raw_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
     """A raw export delivered as a headered CSV file or folder, its columns found by name.
 
