@@ -108,6 +108,12 @@ def test_category_shift(t):
         ("1", "Home", "Clothing", "Yes"), ("2", "Home", "Clothing", "Yes"), ("3", "Home", "Home", "No")]
 
 
+def test_category_shift_does_not_copy_products(t, capsys):
+    A.category_shift(t).explain()
+    plan = capsys.readouterr().out
+    assert "Join" in plan and "explode([0" not in plan
+
+
 def test_cumulative(t):
     assert rows(A.cumulative_customer_revenue(t), "cumulative_percent") == [
         ("1", 10090.0, 10090.0, 69.63), ("3", -600.0, 14490.0, 100.0), ("2", 5000.0, 15090.0, 104.14)]
