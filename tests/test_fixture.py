@@ -111,7 +111,8 @@ def test_category_shift(t):
 def test_category_shift_does_not_copy_products(t, capsys):
     A.category_shift(t).explain()
     plan = capsys.readouterr().out
-    assert "Join" in plan and "explode([0" not in plan
+    # the load takes conflicting rows apart; no other step makes rows
+    assert plan.count("explode(") == plan.count("explode(CASE WHEN NOT") > 0
 
 
 def test_cumulative(t):
