@@ -7,6 +7,7 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from shoplens.operators import models as MD
@@ -115,3 +116,12 @@ def test_return_risk_scores_every_line(tables):
     scored = MD.return_risk_model(tables)
     assert scored.count() == tables.order_items.count()
     assert scored.filter((F.col("return_probability") < 0) | (F.col("return_probability") > 1)).count() == 0
+
+
+def test_models_score_in_a_session_that_observed_metrics(spark):
+    rows = spark.createDataFrame([(float(i), float(i > 5)) for i in range(10)], "x double, label double")
+    seen = Observation()
+    rows.observe(seen, F.count(F.lit(1)).alias("n")).collect()
+    assert seen.get == {"n": 10}
+    got = MD.fitted(MD.logistic(["x"]), rows).transform(rows).filter("prediction = label").count()
+    assert got == 10
