@@ -157,6 +157,11 @@ def test_period_comparison(t):
     assert second == {"orders": -66.67, "revenue": -100.0, "customers": -66.67}
 
 
+def test_period_comparison_reads_the_tables_once(t, capsys):
+    R.period_comparison(t, "2025-03-01", "2025-03-31").explain()
+    assert capsys.readouterr().out.count("Union") == 1  # that of counting customers
+
+
 def test_period_report(t):
     row = R.period_report(t, " Monthly\n", "2024-02-01", "2024-03-02").collect()[0]
     assert (row.report_type, row.total_orders, row.top_products) == ("monthly", 1, [])
