@@ -34,8 +34,11 @@ def customer_profile(t: ShopTables) -> DataFrame:
                                          F.col("value").alias("lifetime_revenue"), "quartile_label")
     risk = customer_risk_flags(t).select(F.col("customer_id").alias("key"), "risk_flag")
     shift = category_shift(t).select(F.col("customer_id").alias("key"), "first_category", "last_category")
-    joined = (customers.join(counts, "key", "left")
-              .join(tiles, "key", "left").join(risk, "key", "left").join(shift, "key", "left"))
+    # Narrow rows shuffle into few bytes, and Spark then sends whole tables of customers through the
+    # driver.  All sides are dealt by the same key, so merging them costs no further shuffle.
+    joined = customers
+    for part in (counts, tiles, risk, shift):
+        joined = joined.join(part.hint("merge"), "key", "left")
     return joined.select(
         "customer_id", "customer_type", "cohort_month",
         F.coalesce(F.col("order_count"), F.lit(0)).cast("bigint").alias("order_count"),

@@ -37,3 +37,22 @@ def test_filters_reach_the_scan(spark, data_root, scratch):
     df = R.period_summary(read_shop_tables(spark, tables), "2025-03-01", "2025-03-31")
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(order_date), GreaterThanOrEqual(order_date" in plan
+
+
+def test_customer_profile_broadcasts_no_table_of_customers_or_products(spark):
+    from shop_fixture import raw_shop
+    from shoplens.operators import profiles as P
+    from shoplens.operators.loading import loaded_tables
+
+    plan = P.customer_profile(loaded_tables(raw_shop(spark)))._jdf.queryExecution().executedPlan().toString()
+    joins = [line for line in plan.splitlines() if "BroadcastHashJoin" in line]
+    assert not [line for line in joins if "[key#" in line or "[product_id#" in line]
+
+
+def test_a_filter_on_loaded_orders_parses_dates_once(spark):
+    from shop_fixture import raw_shop
+    from shoplens.operators.loading import order_rules
+
+    rules = order_rules(raw_shop(spark).orders)
+    parses = [df._jdf.queryExecution().optimizedPlan().toString().count("RLIKE") for df in (rules, rules.filter("rule is null"))]
+    assert parses[0] == parses[1] > 0
