@@ -56,3 +56,13 @@ def test_a_filter_on_loaded_orders_parses_dates_once(spark):
     rules = order_rules(raw_shop(spark).orders)
     parses = [df._jdf.queryExecution().optimizedPlan().toString().count("RLIKE") for df in (rules, rules.filter("rule is null"))]
     assert parses[0] == parses[1] > 0
+
+
+def test_revenue_of_ranges_and_products_is_never_shuffled(spark):
+    from shop_fixture import raw_shop
+    from shoplens.operators import reports as R
+    from shoplens.operators.loading import loaded_tables
+
+    ranges = spark.sql("select 'a' range_id, date'2024-01-01' start_date, date'2024-01-31' end_date")
+    plan = R.range_product_revenue(loaded_tables(raw_shop(spark)), ranges)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange hashpartitioning(product_id#" in plan and "Exchange hashpartitioning(range_id#" not in plan
