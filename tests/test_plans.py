@@ -66,3 +66,9 @@ def test_revenue_of_ranges_and_products_is_never_shuffled(spark):
     ranges = spark.sql("select 'a' range_id, date'2024-01-01' start_date, date'2024-01-31' end_date")
     plan = R.range_product_revenue(loaded_tables(raw_shop(spark)), ranges)._jdf.queryExecution().executedPlan().toString()
     assert "Exchange hashpartitioning(product_id#" in plan and "Exchange hashpartitioning(range_id#" not in plan
+
+
+@pytest.mark.parametrize("name", ["period_summary", "period_report", "period_reports", "monthly_revenue_forecast"])
+def test_reports_read_orders_loaded_once(spark, data_root, name):
+    read = getattr(Q, name)(spark, f"{data_root}/sf0.001").inputFiles()
+    assert read and not [f for f in read if "shop_orders" in f or "shop_order_items" in f]
