@@ -9,6 +9,7 @@ reuse are cached (memory and disk) or written once as staging tables.
 from __future__ import annotations
 
 import traceback
+from dataclasses import replace
 from functools import reduce
 
 from pyspark import StorageLevel
@@ -24,9 +25,10 @@ from shoplens.operators import loading as L
 from shoplens.operators import reports as R
 from shoplens.operators.cube import sales_cube as cube
 from shoplens.operators.messy import damaged_values, orphan_lines, with_defects
+from shoplens.operators.models import stored
 from shoplens.operators.upsert import merge_order_batch, newest_changes, unplaced_lines, with_changes
 from shoplens.schemas import DEFAULT_AS_OF, LOADED_TABLES, RAW_TABLES, TABLE_KEYS
-from shoplens.session import job_folder, run_folder
+from shoplens.session import brief_shuffles, job_folder, run_folder
 from shoplens.sources.csv import read_csv, write_csv
 from shoplens.sources.raw import (read_order_batches, read_order_item_batches, read_raw_csv_tables, read_raw_table,
                                   read_raw_tables)
@@ -37,6 +39,16 @@ from shoplens.tables import ShopTables
 
 # ---------------------------------------------------------------- load
 
+def loaded_once(spark: SparkSession, raw_dir: str) -> ShopTables:
+    """The loaded tables for jobs that read orders and lines several times: both are checked once and kept."""
+    raw = read_raw_tables(spark, raw_dir)
+    with brief_shuffles(spark):
+        checked = stored(L.order_rules(raw.orders), "loaded-orders")
+        lines = L.item_rules(raw.order_items, checked).filter("rule is null").drop("rule")
+        return replace(L.loaded_tables(raw), orders=checked.filter("rule is null").drop("rule"),
+                       order_items=stored(lines.select(*LOADED_TABLES["order_items"].fieldNames()), "loaded-lines"))
+
+
 def store_loaded_tables(spark: SparkSession, raw: ShopTables, folder: str,
                         on_violation: str = "quarantine") -> str:
     """Check, load and store the raw tables below ``folder``; return the tables folder.
@@ -129,7 +141,7 @@ def messy_shop_export(spark: SparkSession, raw_dir: str, seed: int = 42, rates:
 def sales_cube(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Rebuild the stored sales cube, which dashboards can read all the while, and return it."""
     root = job_folder(spark, "sales_cube", raw_dir)
-    replace_tables({"cube": cube(L.loaded_tables(read_raw_tables(spark, raw_dir)))}, root)
+    replace_tables({"cube": cube(loaded_once(spark, raw_dir))}, root)
     return read_table(spark, f"{current_folder(spark, root)}/cube")
 
 

@@ -45,6 +45,11 @@ def test_sales_cube(t):
     assert sales_cube(ShopTables(t.customers, t.products, t.orders.limit(0), t.order_items)).count() == 0
 
 
+def test_sales_cube_repeats_no_customer_before_a_shuffle(t):
+    plan = sales_cube(t)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Expand" not in plan and "RepartitionByExpression [customer" in plan
+
+
 def test_drivers(t):
     # January 2024 against the 31 days before it, then February and March 2024 against the 60 days before
     january = {r.category: tuple(r)[1:] for r in revenue_change_drivers(t, "2024-01-01", "2024-01-31").collect()}
