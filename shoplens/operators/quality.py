@@ -110,6 +110,10 @@ def _duplicate_keys(df: DataFrame, table: str) -> DataFrame:
                     F.lit(key).alias("column_name"), F.col(key).alias("row_key")))
 
 
+#: Keys that one task compares at a time, so that its memory does not grow with the tables.
+KEYS_PER_TASK = 250_000
+
+
 def constraint_violations(raw: ShopTables) -> DataFrame:
     """``table_name, rule, column_name, row_key`` for every broken table rule.
 
@@ -120,6 +124,8 @@ def constraint_violations(raw: ShopTables) -> DataFrame:
     products = clean_products(raw.products)
     orders = clean_orders(raw.orders)
     items = raw.order_items
+    tasks = 1 + max(items.count(), raw.orders.count()) // KEYS_PER_TASK
+    order_ids = raw.orders.select("order_id").repartition(tasks, "order_id")
 
     def not_null(cols):
         return [(F.col(c).isNull(), "not_null", c) for c in cols]
@@ -140,9 +146,9 @@ def constraint_violations(raw: ShopTables) -> DataFrame:
                               "discount_percent"])),
         _duplicate_keys(customers, "customers"),
         _duplicate_keys(raw.products, "products"),
-        _duplicate_keys(raw.orders, "orders"),
-        _duplicate_keys(items, "order_items"),
-        items.join(raw.orders.select("order_id").distinct(), "order_id", "left_anti")
+        _duplicate_keys(order_ids, "orders"),
+        _duplicate_keys(items.select("item_id").repartition(tasks, "item_id"), "order_items"),
+        items.select("item_id", "order_id").repartition(tasks, "order_id").join(order_ids.distinct(), "order_id", "left_anti")
              .select(F.lit("order_items").alias("table_name"), F.lit("foreign_key").alias("rule"),
                      F.lit("order_id").alias("column_name"), F.col("item_id").alias("row_key")),
         items.join(raw.products.select("product_id").distinct(), "product_id", "left_anti")

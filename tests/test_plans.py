@@ -72,3 +72,14 @@ def test_revenue_of_ranges_and_products_is_never_shuffled(spark):
 def test_reports_read_orders_loaded_once(spark, data_root, name):
     read = getattr(Q, name)(spark, f"{data_root}/sf0.001").inputFiles()
     assert read and not [f for f in read if "shop_orders" in f or "shop_order_items" in f]
+
+
+def test_constraint_checks_compare_a_bounded_number_of_keys_per_task(spark, monkeypatch):
+    from shop_fixture import raw_shop
+    from shoplens.operators import quality as QC
+
+    monkeypatch.setattr(QC, "KEYS_PER_TASK", 2)
+    found = QC.constraint_violations(raw_shop(spark))  # eight lines
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "RepartitionByExpression [item_id" in plan and "RepartitionByExpression [order_id" in plan and "], 5" in plan
+    assert ("order_items", "foreign_key", "order_id", 7) in {tuple(r) for r in found.collect()}
