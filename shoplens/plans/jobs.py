@@ -28,7 +28,7 @@ from shoplens.operators.messy import damaged_values, orphan_lines, with_defects
 from shoplens.operators.models import stored
 from shoplens.operators.upsert import merge_order_batch, newest_changes, unplaced_lines, with_changes
 from shoplens.schemas import DEFAULT_AS_OF, LOADED_TABLES, RAW_TABLES, TABLE_KEYS
-from shoplens.session import brief_shuffles, job_folder, run_folder
+from shoplens.session import brief_shuffles, job_folder, partitions_for, run_folder
 from shoplens.sources.csv import read_csv, write_csv
 from shoplens.sources.raw import (read_order_batches, read_order_item_batches, read_raw_csv_tables, read_raw_table,
                                   read_raw_tables)
@@ -63,31 +63,32 @@ def store_loaded_tables(spark: SparkSession, raw: ShopTables, folder: str,
     """
     if on_violation not in ("quarantine", "fail"):
         raise ValueError("on_violation must be 'quarantine' or 'fail'")
-    orders = L.order_rules(raw.orders).persist(StorageLevel.MEMORY_AND_DISK)
-    checked = {
-        "customers": L.customer_rules(raw.customers).persist(StorageLevel.MEMORY_AND_DISK),
-        "products": L.product_rules(raw.products).persist(StorageLevel.MEMORY_AND_DISK),
-        "orders": orders,
-        "order_items": L.item_rules(raw.order_items, orders).persist(StorageLevel.MEMORY_AND_DISK),
-    }
-    try:
-        if on_violation == "fail":
-            broken = [n for n, df in checked.items() if df.filter(F.col("rule").isNotNull()).limit(1).count()]
-            if broken:
-                raise ValueError(f"rows break table rules in {broken}")
-        write_shop_tables(ShopTables(**{name: df.filter(F.col("rule").isNull()) for name, df in checked.items()}),
-                          f"{folder}/tables")
-        quarantine = None
-        for name, df in checked.items():
-            write_table(set_aside(raw.as_dict()[name], df, TABLE_KEYS[name]), f"{folder}/quarantined/{name}")
-            part = (df.filter(F.col("rule").isNotNull())
-                      .select(F.lit(name).alias("table_name"), F.col(TABLE_KEYS[name]).alias("row_key"), "rule")
-                      .distinct())
-            quarantine = part if quarantine is None else quarantine.unionByName(part)
-        write_table(quarantine, f"{folder}/quarantine")
-    finally:
-        for df in checked.values():
-            df.unpersist()
+    with partitions_for(spark, raw.order_items.count()):
+        orders = L.order_rules(raw.orders).persist(StorageLevel.MEMORY_AND_DISK)
+        checked = {
+            "customers": L.customer_rules(raw.customers).persist(StorageLevel.MEMORY_AND_DISK),
+            "products": L.product_rules(raw.products).persist(StorageLevel.MEMORY_AND_DISK),
+            "orders": orders,
+            "order_items": L.item_rules(raw.order_items, orders).persist(StorageLevel.MEMORY_AND_DISK),
+        }
+        try:
+            if on_violation == "fail":
+                broken = [n for n, df in checked.items() if df.filter(F.col("rule").isNotNull()).limit(1).count()]
+                if broken:
+                    raise ValueError(f"rows break table rules in {broken}")
+            write_shop_tables(ShopTables(**{name: df.filter(F.col("rule").isNull()) for name, df in checked.items()}),
+                              f"{folder}/tables")
+            quarantine = None
+            for name, df in checked.items():
+                write_table(set_aside(raw.as_dict()[name], df, TABLE_KEYS[name]), f"{folder}/quarantined/{name}")
+                part = (df.filter(F.col("rule").isNotNull())
+                          .select(F.lit(name).alias("table_name"), F.col(TABLE_KEYS[name]).alias("row_key"), "rule")
+                          .distinct())
+                quarantine = part if quarantine is None else quarantine.unionByName(part)
+            write_table(quarantine, f"{folder}/quarantine")
+        finally:
+            for df in checked.values():
+                df.unpersist()
     return f"{folder}/tables"
 
 

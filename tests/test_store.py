@@ -11,7 +11,8 @@ from shop_fixture import raw_shop
 from shoplens.operators import analyses as A
 from shoplens.operators import reports as R
 from shoplens.operators.loading import loaded_tables
-from shoplens.plans.jobs import stored_period_report
+from shoplens.plans.jobs import store_loaded_tables, stored_period_report
+from shoplens.session import LINES_PER_PARTITION, partitions_for, shuffle_partitions
 from shoplens.sources.store import read_shop_tables, write_shop_tables
 
 
@@ -57,6 +58,26 @@ def test_a_report_reads_the_months_it_needs(spark, stored):
                 == R.period_report(whole, "monthly", start, end).collect())
 
 
+def test_a_load_has_buckets_for_its_size_not_for_the_session(spark, scratch):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    try:
+        tables = store_loaded_tables(spark, raw_shop(spark), scratch)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "64"
+        assert read_shop_tables(spark, tables).orders.hint("merge").join(
+            read_shop_tables(spark, tables).order_items, "order_id").rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_partitions_grow_with_the_lines(spark):
+    before, cores = shuffle_partitions(spark), spark.sparkContext.defaultParallelism
+    for lines, expected in ((0, cores), (100 * LINES_PER_PARTITION, 100), (100 * LINES_PER_PARTITION + 1, 101)):
+        with partitions_for(spark, lines):
+            assert shuffle_partitions(spark) == expected
+    assert shuffle_partitions(spark) == before
+
+
 def test_nothing_stored_yet(spark, scratch):
     with pytest.raises(FileNotFoundError):
         read_shop_tables(spark, scratch)
