@@ -8,4 +8,4 @@ to the driver except bounded parameters (quantile boundaries, one-row totals).
 """
 
 __all__ = ["__version__"]
-__version__ = "0.6.0"
+__version__ = "0.7.0"

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplens.functions import (as_timestamp, clean_product_name, email_is_valid, from_epoch_seconds,
-                                is_blank, line_revenue, money, seconds_between, with_parsed_order_date)
+                                is_blank, line_revenue, money, month_key, seconds_between, with_parsed_order_date)
 from shoplens.functions.dates import EPOCH_TEXT
 from shoplens.functions.money import REVENUE_SUM_TYPE
 from shoplens.operators import loading as L
@@ -194,8 +194,9 @@ class _Bronze:
     """Raw rows of every batch so far, stored per batch under ``folder/bronze``.
 
     Orders and lines are partitioned by range of order numbers, so a batch reads the ranges it
-    touches instead of all that is stored.  Orders also keep their parsed order day and are
-    partitioned by it, so the orders of given days are found without re-parsing any.
+    touches instead of all that is stored.  Orders also keep their parsed order day, are partitioned
+    by its month and sorted by day, so the orders of given days are found without re-parsing any.
+    A folder per day would give a large batch hundreds of small files per task.
     """
 
     def __init__(self, spark: SparkSession, folder: str, tables: list[str]):
@@ -207,7 +208,7 @@ class _Bronze:
         if name in ("orders", "order_items"):
             fields.append(T.StructField("order_range", T.LongType()))
         if name == "orders":
-            fields.append(T.StructField("order_day", T.DateType()))
+            fields += [T.StructField("order_day", T.DateType()), T.StructField("order_month", T.StringType())]
         return T.StructType(fields)
 
     def store(self, batch: DataFrame, batch_id: int) -> dict[str, DataFrame]:
@@ -216,8 +217,9 @@ class _Bronze:
             path = f"{self.folder}/bronze/{name}/batch={batch_id}"
             rows = part_of(batch, name)
             if name == "orders":
-                write_table(_with_order_day(rows).withColumn("order_range", _order_range()), path,
-                            partition_by=["order_range", "order_day"])
+                days = _with_order_day(rows).withColumn("order_range", _order_range()).withColumn("order_month", month_key("order_day"))
+                write_table(days.sortWithinPartitions("order_range", "order_month", "order_day"), path,
+                            partition_by=["order_range", "order_month"])
             elif name == "order_items":
                 write_table(rows.withColumn("order_range", _order_range()), path, partition_by=["order_range"])
             else:
@@ -256,10 +258,12 @@ def _touched_days(orders_upto: DataFrame, new: dict[str, DataFrame]) -> DataFram
 def _loaded_on_days(orders_upto: DataFrame, items_upto: DataFrame, days: DataFrame):
     """Loaded orders and lines (load rules applied) of the orders dated on ``days``.
 
-    The days come to the driver, at most one value per calendar day, and so select folders.
+    The days come to the driver, at most one value per calendar day, and their months select folders.
     """
     wanted = [r[0] for r in days.collect()]
-    on_days = orders_upto.filter(F.col("order_day").isin(wanted)).select("order_id").distinct()
+    months = sorted({f"{day.year:04d}-{day.month:02d}" for day in wanted})
+    on_days = (orders_upto.filter(F.col("order_month").isin(months) & F.col("order_day").isin(wanted))
+               .select("order_id").distinct())
     touched = F.col("order_range").isin(_ranges_of(on_days))
     versions = orders_upto.filter(touched).join(on_days, "order_id", "left_semi").select(*RAW_ORDER_COLUMNS)
     orders = L.order_rules(versions)
@@ -390,7 +394,7 @@ def quality_count_stream(spark: SparkSession, raw_dir: str,
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         new = bronze.store(batch, batch_id)
-        parsed = with_parsed_order_date(new["orders"].drop("order_day", "order_range"), "order_date", "order_ts", "date_fixed")
+        parsed = with_parsed_order_date(new["orders"].drop("order_day", "order_month", "order_range"), "order_date", "order_ts", "date_fixed")
         names = clean_product_name("product_name")
         counts = [
             parsed.agg(F.count_if(F.col("date_fixed")).alias("v")).select(

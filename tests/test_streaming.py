@@ -8,12 +8,14 @@ statement of the job over the whole tables.
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from shoplens.streaming import jobs as S
 from shoplens.streaming import jobs_sql
@@ -97,6 +99,19 @@ def test_no_orphans_once_the_last_order_has_arrived(spark, data_root, scratch):
     assert S.stream_orphan_items(spark, scratch).collect() == []
 
 
+def test_stored_orders_have_a_folder_per_month_not_per_day(spark, scratch):
+    bronze = S._Bronze(spark, scratch, ["orders"])
+    # orders made up for the test, one of them with a date that cannot be read
+    rows = [(i, "1", f"2024-{1 + i % 2:02d}-{1 + i % 28:02d} 10:00:00", "PLACED", "N") for i in range(56)] + [(56, "1", "soon", "PLACED", "N")]
+    batch = spark.createDataFrame(rows, S.RAW_TABLES["orders"][1]).coalesce(1)
+    new = bronze.store(batch.select(F.lit("orders").alias("source"), F.struct(*batch.columns).alias("orders")), 0)["orders"]
+    assert len(new.inputFiles()) == 3
+    assert new.filter("order_day is null").count() == 1
+    day = spark.createDataFrame([(dt.date(2024, 2, 4),)], "order_day date")
+    orders, _ = S._loaded_on_days(bronze.upto("orders", 0), spark.createDataFrame([], S._Bronze._schema("order_items")), day)
+    assert sorted(r.order_id for r in orders.collect()) == [3, 31]
+
+
 def test_a_batch_reads_the_ranges_it_touches(spark, scratch):
     bronze = S._Bronze(spark, scratch, ["order_items"])
     lines = [(i, order, 1, 1, None, None) for i, order in enumerate((5, 399, 400, 9000))]
