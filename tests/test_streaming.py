@@ -112,6 +112,19 @@ def test_stored_orders_have_a_folder_per_month_not_per_day(spark, scratch):
     assert sorted(r.order_id for r in orders.collect()) == [3, 31]
 
 
+@pytest.mark.parametrize("name", ["stream_daily_summary"])
+def test_a_stream_over_many_days_stores_few_files(spark, scratch, name):
+    # orders made up for the test: one on each of fifty days of two months
+    days = [dt.date(2024, 1, 10) + dt.timedelta(i) for i in range(50)]
+    rows = {"orders": [(i, "1", f"{day} 10:00:00", "PLACED", "N") for i, day in enumerate(days)],
+            "order_items": [(i, i, 1, 1, None, None) for i in range(50)], "customers": [], "products": []}
+    for table, (stem, schema) in S.RAW_TABLES.items():
+        spark.createDataFrame(rows[table], schema).coalesce(1).write.parquet(f"{scratch}/raw/{stem}.parquet")
+    assert JOBS[name](spark, f"{scratch}/raw").count() == {"stream_daily_summary": 50, "stream_quality_counts": 6}[name]
+    stored = S.read_batches(spark, f"{S.job_folder(spark, name, f'{scratch}/raw')}/bronze/orders", S._Bronze._schema("orders"))
+    assert stored.count() == 50 and len(stored.inputFiles()) == 2
+
+
 def test_a_batch_reads_the_ranges_it_touches(spark, scratch):
     bronze = S._Bronze(spark, scratch, ["order_items"])
     lines = [(i, order, 1, 1, None, None) for i, order in enumerate((5, 399, 400, 9000))]
