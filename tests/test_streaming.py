@@ -112,7 +112,7 @@ def test_stored_orders_have_a_folder_per_month_not_per_day(spark, scratch):
     assert sorted(r.order_id for r in orders.collect()) == [3, 31]
 
 
-@pytest.mark.parametrize("name", ["stream_daily_summary"])
+@pytest.mark.parametrize("name", ["stream_daily_summary", "stream_quality_counts"])
 def test_a_stream_over_many_days_stores_few_files(spark, scratch, name):
     # orders made up for the test: one on each of fifty days of two months
     days = [dt.date(2024, 1, 10) + dt.timedelta(i) for i in range(50)]
