@@ -297,6 +297,12 @@ def stored_period_report(spark: SparkSession, tables_dir: str, report_type: str,
 
 # ---------------------------------------------------------------- CSV export
 
+def rows_that_differ(one: DataFrame, other: DataFrame) -> DataFrame:
+    """Distinct rows that the two frames do not hold equally often; each row is shuffled once."""
+    signed = one.withColumn("_times", F.lit(1)).unionByName(other.withColumn("_times", F.lit(-1)))
+    return signed.groupBy(*one.columns).agg(F.sum("_times").alias("_times")).filter("_times != 0").drop("_times")
+
+
 def export_csv(spark: SparkSession, tables: ShopTables, folder: str) -> ShopTables:
     """Write each table as a headered CSV folder and read it back with the fixed schema.
 
@@ -307,9 +313,7 @@ def export_csv(spark: SparkSession, tables: ShopTables, folder: str) -> ShopTabl
         path = f"{folder}/{name}"
         write_csv(df, path)
         again = read_csv(spark, path, LOADED_TABLES[name])
-        missing = df.exceptAll(again).limit(1).count()
-        extra = again.exceptAll(df).limit(1).count()
-        if missing or extra:
+        if rows_that_differ(df, again).limit(1).count():
             raise ValueError(f"{name} did not read back unchanged from {path}")
         back[name] = again
     return ShopTables(**back)

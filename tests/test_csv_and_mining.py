@@ -16,6 +16,7 @@ from shoplens.operators import mining as M
 from shoplens.operators.analyses import customer_values
 from shoplens.operators.loading import loaded_tables
 from shoplens.plans import queries as Q
+from shoplens.plans.jobs import rows_that_differ
 from shoplens.schemas import LOADED_ORDERS, RAW_ORDER_ITEMS
 from shoplens.sources.csv import read_csv, write_csv
 from shoplens.tables import ShopTables
@@ -36,6 +37,16 @@ def test_csv_round_trip_keeps_odd_text(spark, scratch):
         assert fh.readline().strip() == "order_id,customer_id,order_date,status,region_code"
 
 
+def test_tables_that_differ_are_found_in_one_shuffle(spark):
+    # rows made up for the test: copies, an empty and an absent text
+    frame = lambda rows: spark.createDataFrame(rows, "id long, name string")
+    rows = [(1, "a"), (1, "a"), (2, None), (3, "")]
+    assert rows_that_differ(frame(rows), frame(rows[::-1])).collect() == []
+    found = rows_that_differ(frame(rows), frame([(1, "a"), (2, None), (3, None), (4, "d")]))
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert sorted(found.collect(), key=repr) == sorted([(1, "a"), (3, ""), (3, None), (4, "d")], key=repr)
+
+
 def test_frequent_itemsets_brute_force(spark):
     baskets = {1: [1, 2, 3], 2: [1, 2, 3], 3: [1, 2], 4: [2, 3, 4], 5: [1, 2, 3, 4], 6: [5], 7: [1, 3]}
     lines = [(i * 10 + j, o, p, 1, Decimal("1.00"), Decimal("0.0"))
