@@ -19,6 +19,14 @@ from shoplens.tables import ShopTables
 from shop_fixture import raw_shop
 
 
+def test_a_fit_spreads_many_rows_over_more_tasks(spark, monkeypatch):
+    rows, cores = spark.range(1000).coalesce(1), spark.sparkContext.defaultParallelism
+    assert MD.in_fit_tasks(rows).rdd.getNumPartitions() == 1
+    monkeypatch.setattr(MD, "ROWS_PER_FIT_TASK", 1000 // (2 * cores))
+    spread = MD.in_fit_tasks(rows)
+    assert spread.rdd.getNumPartitions() == 2 * cores and spread.distinct().count() == 1000
+
+
 def _monthly_sales(spark, sales):
     """A shop with one order per month; ``sales`` has made-up amounts by month."""
     orders = [(i + 1, "1", f"{m}-15 12:00:00", "DELIVERED", "METRO") for i, m in enumerate(sales)]
